@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 # A number line, once a leading byte-order mark and surrounding spaces,
 # tabs and carriage returns are removed: a decimal with optional sign,
 # fraction and exponent, or a signed NaN / Infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)\z"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 # A strict 32-bit integer line: optional sign and ASCII digits only.
 STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-BOM = "﻿"
+BOM = "\ufeff"
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -26,18 +25,30 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def drop_trailing_cr(line: Column | str) -> Column:
+    """The line without one trailing carriage return (CRLF files)."""
+    line = _c(line)
+    return F.when(F.endswith(line, F.lit("\r")), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def drop_leading_bom(text: Column | str) -> Column:
+    """The text without a byte-order mark at its very start."""
+    text = _c(text)
+    return F.when(F.startswith(text, F.lit(BOM)), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def clean_number_text(line: Column | str) -> Column:
-    """Drop a leading byte-order mark, then surrounding spaces, tabs and CRs."""
-    no_bom = F.regexp_replace(_c(line), "^" + BOM, "")
-    return F.regexp_replace(no_bom, r"^[ \t\r]+|[ \t\r]+\z", "")
+    """Drop a leading byte-order mark, then surrounding spaces, tabs and CRs.
+
+    Built from prefix and trim functions (linear, no regular expression),
+    since the cleaned text is referenced by every parse step.
+    """
+    return F.trim(drop_leading_bom(line), F.lit(" \t\r"))
 
 
 def is_number_text(clean: Column | str) -> Column:
     """True when cleaned text is a valid number (NaN and infinities included)."""
-    clean = _c(clean)
-    return F.coalesce(
-        clean.rlike(DECIMAL_PATTERN) | clean.rlike(SPECIAL_PATTERN), F.lit(False)
-    )
+    return F.coalesce(_c(clean).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def number_value(clean: Column | str) -> Column:
@@ -56,18 +67,19 @@ def float32_value(clean: Column | str) -> Column:
 
 
 def is_finite(x: Column | str) -> Column:
-    """True for a non-null value that is neither NaN nor infinite."""
-    x = _c(x)
-    return F.coalesce(
-        ~F.isnan(x) & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))),
-        F.lit(False),
-    )
+    """True for a non-null value that is neither NaN nor infinite.
+
+    Spark orders NaN above every number, so one comparison of the
+    magnitude against infinity excludes NaN and both infinities while
+    referencing ``x`` once (it is often a wide parse expression).
+    """
+    return F.coalesce(F.abs(_c(x)) < F.lit(float("inf")), F.lit(False))
 
 
 def unsigned_zero(x: Column | str) -> Column:
-    """Map -0.0 to 0.0 so that both print and group alike."""
-    x = _c(x)
-    return F.when(x == 0, F.lit(0.0)).otherwise(x)
+    """Map -0.0 to 0.0 (IEEE addition of +0 does exactly that), so that
+    both print and group alike; other values are unchanged."""
+    return _c(x) + F.lit(0)
 
 
 def strict_integer(line: Column | str, line_no: Column | str | None = None) -> tuple[Column, Column]:
@@ -78,11 +90,11 @@ def strict_integer(line: Column | str, line_no: Column | str | None = None) -> t
     is given). Padding, decimals, exponents and out-of-range values make
     the line invalid.
     """
-    text = F.regexp_replace(_c(line), r"\r\z", "")
+    text = drop_trailing_cr(line)
     if line_no is None:
-        text = F.regexp_replace(text, "^" + BOM, "")
+        text = drop_leading_bom(text)
     else:
-        text = F.when(_c(line_no) == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
+        text = F.when(_c(line_no) == 1, drop_leading_bom(text)).otherwise(text)
     shaped = F.coalesce(text.rlike(STRICT_INTEGER_PATTERN), F.lit(False))
     value = F.when(shaped, text.try_cast("int"))
     return value, value.isNotNull()

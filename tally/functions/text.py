@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tally.functions.numbers import drop_trailing_cr
+
 # Word separators: space, tab and newline only. Every other character,
 # other kinds of whitespace and punctuation included, belongs to a word.
 WORD_PATTERN = r"[^ \t\n]+"
@@ -18,9 +20,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def drop_trailing_cr(line: Column | str) -> Column:
-    """The line without one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_c(line), r"\r\z", "")
 
 
 def words_of(text: Column | str) -> Column:
@@ -42,7 +41,7 @@ def edge_fields(line: Column | str) -> tuple[Column, Column, Column]:
     fields are ignored. A line with fewer than two fields is not an edge;
     a doubled or leading space gives an empty name, which is a name.
     """
-    body = F.regexp_replace(drop_trailing_cr(line), r" +\z", "")
+    body = F.rtrim(drop_trailing_cr(line), F.lit(" "))
     fields = F.split(body, " ", -1)
     valid = F.coalesce(F.size(fields) >= 2, F.lit(False))
     src = F.when(valid, F.get(fields, 0))

@@ -65,17 +65,17 @@ def min_max(
 
 
 def _attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str], keep_all: bool) -> DataFrame:
-    """Join each row to its group's (lo, hi). Null group keys match each other."""
-    b = bounds.select(*[F.col(k).alias(f"__b_{k}") for k in by], F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
+    """Join each row to its group's (lo, hi).
+
+    Rows whose group has no bounds (including a null group key) get null
+    bounds when ``keep_all``, else are dropped.
+    """
+    b = bounds.select(*by, F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
     how = "left" if keep_all else "inner"
     if not by:
         # One row of bounds: a nested-loop join against a broadcast single row.
         return df.join(F.broadcast(b), on=F.lit(True), how=how)
-    cond = None
-    for k in by:
-        c = df[k].eqNullSafe(F.col(f"__b_{k}"))
-        cond = c if cond is None else cond & c
-    return df.join(b, on=cond, how=how).drop(*[f"__b_{k}" for k in by])
+    return df.join(b, on=list(by), how=how)
 
 
 def assign_bars(

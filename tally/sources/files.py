@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import clean_number_text, is_finite, is_number_text, strict_integer
+from tally.functions.numbers import clean_number_text, drop_trailing_cr, is_finite, is_number_text, strict_integer
 from tally.functions.text import edge_fields
 
 ON_ERROR = ("fail", "drop")
@@ -85,7 +85,7 @@ def bounds_from_line(line: Column) -> tuple[Column, Column, Column]:
 
 
 def _bounds_texts(line: Column) -> tuple[Column, Column, Column]:
-    body = F.regexp_replace(line, r"\r\z", "")
+    body = drop_trailing_cr(line)
     tab = F.instr(body, "\t")
     fields = F.split(F.substring(body, tab + 1, 1 << 30), " ", -1)
     return clean_number_text(F.get(fields, 0)), clean_number_text(F.get(fields, 1)), tab > 0
