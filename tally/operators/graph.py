@@ -16,7 +16,7 @@ the table naming them is broadcast with that proven bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import checkpoint_dir
@@ -96,23 +96,26 @@ def neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     )
 
 
-def two_hop_paths(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
+def two_hop_join(
+    first: DataFrame,
+    second: DataFrame,
     hot_rows: int = 200_000,
     max_hot: int = 1000,
     max_salts: int = 256,
 ) -> DataFrame:
-    """Distinct two-hop paths (person, mid, fof) with walks = c(person→mid) · c(mid→fof).
+    """Paths (person, mid, fof, walks) joining collapsed edges A→B of
+    ``first`` with B→C of ``second`` (both src, dst, c).
 
-    A skew-safe self-join of the collapsed edge list on the middle node;
-    see the module notes for how hot middle nodes are split.
+    walks = c(A→B) · c(B→C). Middle nodes with more than ``hot_rows``
+    rows on one side (and more than 1/``max_hot`` of all rows) are
+    salted: the larger side is spread by the far end's hash and the
+    smaller side copied to each salt.
     """
-    m = edge_multiplicity(edges, src, dst)
-    rin = m.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("rin"))
-    rout = m.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("rout"))
-    total = m.agg(F.count(F.lit(1)).alias("total"))
+    rin = first.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("rin"))
+    rout = second.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("rout"))
+    total = first.select(F.lit(1).alias("__one")).unionByName(second.select(F.lit(1).alias("__one"))).agg(
+        F.count(F.lit(1)).alias("total")
+    )
     sides = rin.join(rout, "node", "full").select(
         "node", F.coalesce("rin", F.lit(0)).alias("rin"), F.coalesce("rout", F.lit(0)).alias("rout")
     )
@@ -128,7 +131,7 @@ def two_hop_paths(
     )
     hot = F.broadcast(hot)  # at most 2 * max_hot rows, by construction
 
-    def salted(side: DataFrame, far: str, split_here: F.Column) -> DataFrame:
+    def salted(side: DataFrame, far: str, split_here: Column) -> DataFrame:
         tagged = side.join(hot, "mid", "left")
         all_salts = F.sequence(F.lit(0), F.col("salts") - 1)
         own_salt = F.array(F.pmod(F.xxhash64(far), F.col("salts")).cast("int"))
@@ -139,15 +142,25 @@ def two_hop_paths(
         )
         return tagged.withColumn("salt", F.explode(salt)).drop("split_in", "salts")
 
-    a = salted(m.select(F.col("src").alias("person"), F.col("dst").alias("mid"), F.col("c").alias("c1")),
+    a = salted(first.select(F.col("src").alias("person"), F.col("dst").alias("mid"), F.col("c").alias("c1")),
                "person", F.col("split_in"))
-    b = salted(m.select(F.col("src").alias("mid"), F.col("dst").alias("fof"), F.col("c").alias("c2")),
+    b = salted(second.select(F.col("src").alias("mid"), F.col("dst").alias("fof"), F.col("c").alias("c2")),
                "fof", ~F.col("split_in"))
     return a.join(b, ["mid", "salt"]).select(
         "person", "mid", "fof", (F.col("c1") * F.col("c2")).cast("bigint").alias("walks")
     )
 
 
+def two_hop_paths(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> DataFrame:
+    """Distinct two-hop paths (person, mid, fof) with walks = c(person→mid) · c(mid→fof).
+
+    A skew-safe self-join of the collapsed edge list on the middle node;
+    see the module notes for how hot middle nodes are split.
+    """
+    m = edge_multiplicity(edges, src, dst)
+    return two_hop_join(m, m, **skew)
+
+
 def friends_of_friends(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> DataFrame:
     """Every directed two-hop walk A→B→C as one row (person A, fof C).
 
