@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.session import checkpoint_dir
+from tally.session import checkpoint_dir, materialize
 
 
 def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -209,7 +209,7 @@ def hop_distances(
 
     Breadth-first search as repeated joins: each round joins the newest
     frontier to the distinct edge list and keeps the ends not yet seen.
-    The edge list and every frontier are checkpointed to the session's
+    The edge list and every frontier are written to the session's
     checkpoint folder, which cuts the lineage between rounds and lets a
     lost executor be recovered from files rather than recomputed. The
     loop runs one small action per round (is the new frontier empty?);
@@ -217,7 +217,7 @@ def hop_distances(
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = _edges(edges, src, dst).distinct().checkpoint(eager=True)
+    e = materialize(_edges(edges, src, dst).distinct(), "bfs-edges")
     node_type = e.schema["src"].dataType
     frontier = spark.range(1).select(F.lit(start).cast(node_type).alias("node"))
     visited = frontier.select("node", F.lit(0).alias("hops"))
@@ -229,10 +229,11 @@ def hop_distances(
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(visited.select("node"), "node", "left_anti")
-        ).checkpoint(eager=True)
+        )
+        reached = materialize(reached, f"bfs-frontier-{hops}")
         if reached.isEmpty():
             break
-        # Every part of ``visited`` is a checkpointed frontier, so its
+        # Every part of ``visited`` is a written frontier, so its
         # plan is a union of file scans that never recomputes a round.
         visited = visited.unionByName(reached.select("node", F.lit(hops).alias("hops")))
         frontier = reached

@@ -4,9 +4,9 @@
 task. Here the rows are range-partitioned and sorted in parallel; each
 row's id encodes (partition, place in partition); per-partition counts
 (one row per partition) give each partition's offset; and the position
-is offset + place. The sorted frame is checkpointed first, so the
-partition boundaries drawn by sampling are fixed once and the offsets
-always describe the same partitions.
+is offset + place. The sorted frame is written to the checkpoint folder
+first, so the partition boundaries drawn by sampling are fixed once and
+the offsets always describe the same partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.session import checkpoint_dir
+from tally.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -25,10 +25,9 @@ def sorted_positions(df: DataFrame, order: list[Column], pos: str = "pos", parti
     Ties must not occur in ``order`` for positions to be reproducible.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = materialize(ranged.withColumn("__id", F.monotonically_increasing_id()), "sorted")
     part = F.shiftrightunsigned(F.col("__id"), _LOCAL_BITS)
     local = F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__cnt"))

@@ -17,12 +17,13 @@ which is settled over one summary row per block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import words_of
+from tally.session import materialize
 
 
 def _c(col: Column | str) -> Column:
@@ -86,6 +87,73 @@ def top_words(counts: DataFrame, k: int, word: str = "word", n: str = "n") -> Da
     return top.select(rank.cast("int").alias("rank"), word, n)
 
 
+def runs_in_array(words: Column, key: Callable[[Column], Column] | None = None) -> Column:
+    """Array of (word, start_pos, n) runs of adjacent equal words in ``words``.
+
+    Computed inside the row with array functions, each lambda touching
+    only its own elements (a lambda that referred to a whole array would
+    re-evaluate it per element): break flags compare the keys with the
+    keys shifted by one, the starts are the flagged positions, and each
+    run ends where the next one starts. ``key`` maps a word to what is
+    compared (default: the word itself); a run reports its first word.
+    """
+    size = F.size(words)
+    keys = F.transform(words, key) if key is not None else words
+    shifted = F.concat(F.array(F.lit(None).cast("string")), F.slice(keys, 1, F.greatest(size - 1, F.lit(0))))
+    breaks = F.zip_with(keys, shifted, lambda a, b: ~a.eqNullSafe(b))
+    flagged = F.transform(
+        F.zip_with(words, breaks, lambda w, b: F.struct(w.alias("word"), b.alias("brk"))),
+        lambda e, i: F.struct(e["word"].alias("word"), e["brk"].alias("brk"), i.alias("idx")),
+    )
+    firsts = F.filter(flagged, lambda e: e["brk"])
+    starts = F.transform(firsts, lambda e: e["idx"])
+    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(size))
+    runs = F.zip_with(
+        firsts,
+        ends,
+        lambda e, end: F.struct(
+            e["word"].alias("word"), e["idx"].cast("bigint").alias("start_pos"), (end - e["idx"]).cast("bigint").alias("n")
+        ),
+    )
+    return F.when(size > 0, runs).otherwise(F.array().cast("array<struct<word:string,start_pos:bigint,n:bigint>>"))
+
+
+def count_runs_per_row(df: DataFrame, text: Column | str, keep: Sequence[str] = (),
+                       key: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Runs of adjacent equal words of each row's ``text``: (keep…, word, start_pos, n).
+
+    For inputs that hold a whole word stream per row: no shuffle, no sort.
+    """
+    staged = df.select(*keep, words_of(text).alias("__words"))
+    return staged.select(*keep, F.inline(runs_in_array(F.col("__words"), key)))
+
+
+def _block_runs(items: Column) -> Column:
+    """Runs of an array of (p, k, w) sorted by gap-free positions p.
+
+    Returns (word, k, start, n) structs; every lambda touches only its own
+    elements, so the work is linear in the block.
+    """
+    size = F.size(items)
+    keys = F.transform(items, lambda e: e["k"])
+    shifted = F.concat(F.array(F.lit(None).cast("string")), F.slice(keys, 1, F.greatest(size - 1, F.lit(0))))
+    breaks = F.zip_with(keys, shifted, lambda a, b: ~a.eqNullSafe(b))
+    firsts = F.filter(
+        F.zip_with(items, breaks, lambda e, b: F.struct(e["p"].alias("p"), e["k"].alias("k"), e["w"].alias("w"),
+                                                          b.alias("b"))),
+        lambda e: e["b"],
+    )
+    starts = F.transform(firsts, lambda e: e["p"])
+    stop = F.element_at(items, -1)["p"] + 1
+    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(stop))
+    return F.zip_with(
+        firsts,
+        ends,
+        lambda e, end: F.struct(e["w"].alias("word"), e["k"].alias("k"), e["p"].alias("start"),
+                                (end - e["p"]).alias("n")),
+    )
+
+
 def count_runs(
     words: DataFrame,
     by: Sequence[str],
@@ -100,47 +168,63 @@ def count_runs(
     are equal when their ``key`` is (default: the word itself); the word
     reported for a run is its first. 'a a b a' gives (a, 0, 2), (b, 2, 1),
     (a, 3, 1).
+
+    Words are gathered into blocks of ``block_words`` positions (one
+    shuffle; a block is one row) and runs are found inside each block
+    with array functions. The blocks are written once to the session's
+    checkpoint folder, since two results read them: runs inside a block
+    are complete as found, and only each block's first and last run take
+    part in stitching runs across block boundaries, which works on one
+    summary row per block.
     """
     by = list(by)
     k = _c(word) if key is None else key
-    w = words.select(*by, F.col(pos).alias("__p"), F.col(word).alias("__word"), k.alias("__k"))
-    w = w.withColumn("__blk", F.floor(F.col("__p") / F.lit(block_words)))
-    in_block = Window.partitionBy(*by, "__blk").orderBy("__p")
-    brk = F.coalesce((F.col("__k") != F.lag("__k").over(in_block)).cast("int"), F.lit(1))
-    w = w.withColumn("__brk", brk).withColumn("__g", F.sum("__brk").over(in_block))
-    local = w.groupBy(*by, "__blk", "__g").agg(
-        F.min_by("__word", "__p").alias("__word"),
-        F.min("__k").alias("__k"),
-        F.min("__p").alias("__start"),
-        F.count(F.lit(1)).alias("__n"),
-    )
-    # One summary row per block: its first and last local run.
-    blocks = local.groupBy(*by, "__blk").agg(
-        F.count(F.lit(1)).alias("__runs"),
-        F.min_by(F.struct("__k", "__start"), "__g").alias("__first"),
-        F.max_by(F.struct("__k", "__start"), "__g").alias("__last"),
+    w = words.select(*by, F.col(pos).cast("bigint").alias("p"), k.cast("string").alias("k"), F.col(word).alias("w"))
+    blocks = w.groupBy(*by, F.floor(F.col("p") / F.lit(block_words)).alias("__blk")).agg(
+        F.array_sort(F.collect_list(F.struct("p", "k", "w"))).alias("__items")
     )
+    blocks = blocks.select(*by, "__blk", _block_runs(F.col("__items")).alias("__runs"))
+    blocks = materialize(blocks.select(*by, "__blk", F.size("__runs").alias("__nruns"), "__runs"), "runs")
+
+    # One summary row per block settles which first runs continue the
+    # previous block's last run, through blocks made of a single run.
     seq = Window.partitionBy(*by).orderBy("__blk")
+    summary = blocks.select(
+        *by,
+        "__blk",
+        "__nruns",
+        F.element_at("__runs", 1).alias("__first"),
+        F.element_at("__runs", -1).alias("__last"),
+    )
     prev_last = F.lag("__last").over(seq)
     joins_prev = F.coalesce(
-        (F.col("__first.__k") == prev_last["__k"]) & (F.lag("__blk").over(seq) == F.col("__blk") - 1), F.lit(False)
+        (F.col("__first.k") == prev_last["k"]) & (F.lag("__blk").over(seq) == F.col("__blk") - 1), F.lit(False)
     )
-    prev_single = F.coalesce(F.lag("__runs").over(seq) == 1, F.lit(False))
-    blocks = blocks.select(
+    prev_single = F.coalesce(F.lag("__nruns").over(seq) == 1, F.lit(False))
+    summary = summary.select(
         *by,
+        "__nruns",
+        "__first",
+        "__last",
+        (~(joins_prev & prev_single)).cast("int").alias("__head"),
+        F.when(joins_prev, prev_last["start"]).otherwise(F.col("__first.start")).alias("__anchor"),
         "__blk",
-        joins_prev.alias("__joins"),
-        prev_single.alias("__prev_single"),
-        F.when(joins_prev, prev_last["__start"]).otherwise(F.col("__first.__start")).alias("__anchor"),
     )
-    head = (~(F.col("__joins") & F.col("__prev_single"))).cast("int")
-    blocks = blocks.withColumn("__chain", F.sum(head).over(seq.rowsBetween(Window.unboundedPreceding, 0)))
-    chain = Window.partitionBy(*by, "__chain")
-    blocks = blocks.select(*by, "__blk", F.min("__anchor").over(chain).alias("__first_start"))
-    runs = local.join(blocks, [*by, "__blk"]).withColumn(
-        "__gstart", F.when(F.col("__g") == 1, F.col("__first_start")).otherwise(F.col("__start"))
+    summary = summary.withColumn(
+        "__chain", F.sum("__head").over(seq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return runs.groupBy(*by, "__gstart").agg(
-        F.min_by("__word", "__start").alias(word),
-        F.sum("__n").cast("bigint").alias("n"),
-    ).select(*by, word, F.col("__gstart").cast("bigint").alias("start_pos"), "n")
+    summary = summary.withColumn("__gfirst", F.min("__anchor").over(Window.partitionBy(*by, "__chain")))
+
+    # Edge runs (first and last of each block) are merged by global start.
+    first = summary.select(*by, F.col("__gfirst").alias("__g"), F.col("__first").alias("__r"))
+    last = summary.where(F.col("__nruns") > 1).select(*by, F.col("__last.start").alias("__g"), F.col("__last").alias("__r"))
+    edges = first.unionByName(last).groupBy(*by, "__g").agg(
+        F.min_by(F.col("__r.word"), F.col("__r.start")).alias(word),
+        F.sum(F.col("__r.n")).cast("bigint").alias("n"),
+    ).select(*by, word, F.col("__g").cast("bigint").alias("start_pos"), "n")
+
+    # Runs strictly inside a block are complete as found.
+    interior = blocks.where(F.col("__nruns") > 2).select(
+        *by, F.inline(F.slice("__runs", 2, F.col("__nruns") - 2))
+    ).select(*by, F.col("word").alias(word), F.col("start").cast("bigint").alias("start_pos"), F.col("n").cast("bigint"))
+    return interior.unionByName(edges)

@@ -26,6 +26,7 @@ from tally.sources.tables import (
     parse_numbers,
     saved_bounds,
 )
+from tally.session import materialize
 from tally.sources.writers import bounds_line, check_not_input
 
 
@@ -388,7 +389,7 @@ def refresh_histograms(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -
         seen = spark.read.parquet(manifest_path)
     except Exception:
         seen = spark.createDataFrame([], "dataset string, file string")
-    fresh = refreshed_datasets(number_lines, seen).checkpoint(eager=True)
+    fresh = materialize(refreshed_datasets(number_lines, seen), "refreshed")
     if fresh.isEmpty():
         return fresh
     subset = number_lines.join(fresh, "dataset", "left_semi")

@@ -94,8 +94,7 @@ def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_count_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of adjacent equal words in each shared document."""
-    words = split_words(load_table(spark, folder, "documents"), "text", keep=("doc_id",))
-    return count_runs(words, by=["doc_id"])
+    return wordops.count_runs_per_row(load_table(spark, folder, "documents"), "text", keep=("doc_id",))
 
 
 def documents_word_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ splits skewed shuffle partitions when it does not.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,3 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage of a result that several later steps read: it is
+    computed once, stored column-wise in the shared folder (so a lost
+    executor costs a re-read, not a recomputation), and each reader scans
+    only the columns it needs. Unlike an RDD checkpoint, the input is not
+    computed a second time to write it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tally-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

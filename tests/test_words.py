@@ -111,3 +111,18 @@ def test_word_count_is_independent_of_partitioning(spark):
     one = Counter({r.word: r.n for r in word_count(split_words(d.coalesce(1), "text")).collect()})
     many = Counter({r.word: r.n for r in word_count(split_words(d.repartition(7), "text")).collect()})
     assert one == many == Counter(" ".join(texts).split())
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "1", "1.0"]), max_size=30), min_size=1, max_size=4))
+def test_runs_inside_rows_match_brute_force(spark, streams):
+    from tally.operators.words import count_runs_per_row
+
+    d = docs(spark, [" ".join(seq) for seq in streams])
+    got = sorted(tuple(r) for r in count_runs_per_row(d, "text", keep=("doc_id",)).collect())
+    exp = sorted((i, w, s, n) for i, seq in enumerate(streams) for (w, s, n) in brute_runs(seq))
+    assert got == exp
+    merged = count_runs_per_row(d, "text", keep=("doc_id",), key=awk_compare_key)
+    norm = [["1" if w in ("1", "1.0") else w for w in seq] for seq in streams]
+    assert sorted((r.doc_id, r.start_pos, r.n) for r in merged.collect()) == sorted(
+        (i, s, n) for i, seq in enumerate(norm) for (_w, s, n) in brute_runs(seq))
