@@ -111,14 +111,12 @@ def two_hop_join(
     salted: the larger side is spread by the far end's hash and the
     smaller side copied to each salt.
     """
-    rin = first.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("rin"))
-    rout = second.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("rout"))
-    total = first.select(F.lit(1).alias("__one")).unionByName(second.select(F.lit(1).alias("__one"))).agg(
-        F.count(F.lit(1)).alias("total")
-    )
-    sides = rin.join(rout, "node", "full").select(
-        "node", F.coalesce("rin", F.lit(0)).alias("rin"), F.coalesce("rout", F.lit(0)).alias("rout")
+    # Rows each node has on either side of the join, in one aggregate.
+    ends = first.select(F.col("dst").alias("node"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
+        second.select(F.col("src").alias("node"), F.lit(0).alias("i"), F.lit(1).alias("o"))
     )
+    sides = ends.groupBy("node").agg(F.sum("i").alias("rin"), F.sum("o").alias("rout"))
+    total = sides.agg((F.sum("rin") + F.sum("rout")).alias("total"))
     big = F.greatest("rin", "rout")
     hot = (
         sides.crossJoin(F.broadcast(total))

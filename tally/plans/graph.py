@@ -81,6 +81,22 @@ def friends_of_friends_job(spark: SparkSession, folder: str) -> DataFrame:
     return g.fof_walk_counts(_follow(spark, folder))
 
 
+def suggestions(edges: DataFrame) -> DataFrame:
+    """Friends of friends a person does not follow yet: (person, fof, walks).
+
+    The person themself is left out. The anti-join is keyed on the
+    (person, fof) pair, so a hub spreads over many keys.
+    """
+    known = edges.select(F.col("src").alias("person"), F.col("dst").alias("fof")).distinct()
+    walks = g.fof_walk_counts(edges)
+    return walks.where(F.col("person") != F.col("fof")).join(known, ["person", "fof"], "left_anti")
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person, handles two hops away that they do not follow yet, with walk counts."""
+    return suggestions(_follow(spark, folder))
+
+
 def parse_follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every follow line split into follower and followed, or marked bad."""
     return parse_follows(load_table(spark, folder, "follow_lines"))
@@ -177,5 +193,8 @@ b AS (SELECT min(x) AS lo, max(x) AS hi FROM d)
 SELECT least(CASE WHEN x = hi THEN 9 ELSE floor((x - lo) * 10 / (hi - lo)) END, 9)::BIGINT AS bar, count(*) AS n
 FROM d, b GROUP BY 1""",
     "parse_follow_lines": f"""WITH {FOLLOW_EDGES_SQL} SELECT line_id, src, dst, valid FROM pf""",
+    "follow_suggestions": f"""WITH {FOLLOW_EDGES_SQL}
+SELECT a.src AS person, b.dst AS fof, count(*) AS walks FROM edges a JOIN edges b ON a.dst = b.src
+WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.src = a.src AND e.dst = b.dst) GROUP BY ALL""",
     "follow_line_quarantine": f"""WITH {FOLLOW_EDGES_SQL} SELECT line_id, file, line_no, line FROM pf WHERE NOT valid""",
 }

@@ -177,6 +177,33 @@ def utc_day(df: DataFrame, ts: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def bounds_coverage(number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:
+    """Per dataset with accepted saved bounds: how its values fall against them.
+
+    dataset, saved lo and hi, the values' own finite min and max, and the
+    finite values below, inside and above the saved range (bad lines
+    skipped). One pass over the lines joined to the per-dataset bounds.
+    """
+    v = number_values(number_lines).where(~F.col("bad") & is_finite("x")).select("dataset", "x")
+    b = accepted_bounds(bound_lines).select("dataset", "lo", "hi")
+    j = v.join(b, "dataset")
+    agg = j.groupBy("dataset").agg(
+        F.first("lo").alias("saved_lo"),
+        F.first("hi").alias("saved_hi"),
+        F.min("x").alias("own_lo"),
+        F.max("x").alias("own_hi"),
+        F.count(F.when(F.col("x") < F.col("lo"), 1)).alias("below"),
+        F.count(F.when((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")), 1)).alias("inside"),
+        F.count(F.when(F.col("x") > F.col("hi"), 1)).alias("above"),
+    )
+    return agg
+
+
+def saved_bounds_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How each dataset's values fall below, inside and above its saved bounds."""
+    return bounds_coverage(load_table(spark, folder, "number_lines"), load_table(spark, folder, "bound_lines"))
+
+
 # ------------------------------------------------------------ line loaders
 
 
@@ -546,6 +573,11 @@ ORACLE_SQL = {
 SELECT dataset, min(x) FILTER (WHERE isfinite(x)) AS lo, max(x) FILTER (WHERE isfinite(x)) AS hi
 FROM v GROUP BY dataset HAVING NOT bool_or(bad) AND count(*) FILTER (WHERE isfinite(x)) > 0""",
     "calc_numbers": _saved_sql("", fail_on_bad=True),
+    "saved_bounds_coverage": f"""WITH {NUMBER_VALUES_SQL}, {SAVED_BOUNDS_SQL}
+SELECT dataset, min(lo) AS saved_lo, min(hi) AS saved_hi, min(x) AS own_lo, max(x) AS own_hi,
+       count(*) FILTER (WHERE x < lo) AS below, count(*) FILTER (WHERE x >= lo AND x <= hi) AS inside,
+       count(*) FILTER (WHERE x > hi) AS above
+FROM v JOIN sb USING (dataset) WHERE NOT bad AND isfinite(x) GROUP BY dataset""",
     "daily_saved_bounds_histograms": _saved_sql(", CAST(landed_at AS DATE) AS day", fail_on_bad=False),
     "merged_file_histograms": "SELECT dataset, bar, sum(n)::BIGINT AS n, count(*) AS files FROM ("
     + _saved_sql(", file", fail_on_bad=False)
