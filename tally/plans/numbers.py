@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import bar_index, bar_index_float32, clean_number_text, is_finite
+from tally.functions.numbers import bar_index, bar_index_float32, clean_number_text, is_finite, strict_integer
 from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max
 from tally.sources.tables import (
     accepted_bounds,
@@ -432,35 +432,95 @@ def refresh_histograms(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -
 # ------------------------------------------------------------- job runners
 
 
+def _write_dataset_lines(lines: DataFrame, path: str, order: list[str] | None = None) -> None:
+    """Write (dataset, line, order…) as text, one folder per dataset, replacing ``path``.
+
+    Lines of a dataset are range-partitioned and sorted on ``order``, so
+    a dataset's files, read in name order, hold its lines in that order;
+    a large dataset still spreads over many tasks.
+    """
+    if order:
+        lines = lines.repartitionByRange("dataset", *order).sortWithinPartitions("dataset", *order)
+    lines.select("dataset", "line").write.mode("overwrite").partitionBy("dataset").text(path)
+
+
+def _bar_lines(bars: DataFrame, key: str = "dataset") -> DataFrame:
+    return bars.select(
+        F.col(key).alias("dataset"), "bar", F.concat_ws("\t", F.col("bar").cast("string"), F.col("n").cast("string")).alias("line")
+    )
+
+
+def run_num_min_max(number_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Save each clean dataset's bounds line as the only line of ``out_dir``/dataset=<name>.
+
+    Replaces ``out_dir`` (refusing one that holds the input) and returns
+    the datasets that failed, with their first bad line.
+    """
+    check_not_input(number_lines, out_dir)
+    _write_dataset_lines(bounds_lines(number_lines), out_dir)
+    return dataset_checks(number_lines).where(F.col("bad_lines") > 0)
+
+
 def run_histogram_flow(number_lines: DataFrame, out_dir: str, n_bars: int = 5, precision: str = "double") -> DataFrame:
     """Run the histogram job and save its outputs under ``out_dir``.
 
-    Writes ``bounds/`` (dataset, line), ``bars/`` (dataset, line
-    bar<TAB>n in ascending bar order within each dataset's partition)
-    and ``failed/`` (datasets with bad lines and their first bad line).
-    Every folder is replaced, so a rerun after a stop leaves the same
-    output. Returns the failure report.
+    Writes ``bounds/dataset=<name>`` (the one line 1<TAB>lo<SPACE>hi),
+    ``bars/dataset=<name>`` (bar<TAB>n lines in ascending bar order) and
+    ``failed/`` (datasets with bad lines and their first bad line). Every
+    folder is replaced, so a rerun after a stop leaves the same output; a
+    folder holding the input is refused. Returns the failure report.
     """
     check_not_input(number_lines, out_dir)
     root = out_dir.rstrip("/")
     b = dataset_bounds(number_lines, precision)
-    b.select("dataset", bounds_line(F.col("lo"), F.col("hi")).alias("line")).write.mode("overwrite").partitionBy(
-        "dataset"
-    ).parquet(f"{root}/bounds")
-    bars = own_range_bars(number_lines, n_bars, precision)
-    (
-        bars.repartition("dataset")
-        .sortWithinPartitions("dataset", "bar")
-        .select("dataset", F.concat_ws("\t", F.col("bar").cast("string"), F.col("n").cast("string")).alias("line"))
-        .write.mode("overwrite")
-        .partitionBy("dataset")
-        .text(f"{root}/bars")
-    )
+    _write_dataset_lines(b.select("dataset", bounds_line(F.col("lo"), F.col("hi")).alias("line")), f"{root}/bounds")
+    _write_dataset_lines(_bar_lines(own_range_bars(number_lines, n_bars, precision)), f"{root}/bars", ["bar"])
     failed = dataset_checks(number_lines).where(F.col("bad_lines") > 0)
     failed.write.mode("overwrite").parquet(f"{root}/failed")
     return failed
 
 
+def run_calc_numbers(number_lines: DataFrame, bound_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
+    """The binning job with outputs: ``bars/dataset=<name>`` in ascending bar
+    order and ``rejected/`` (datasets whose bounds file is missing or not
+    exactly one valid line). Returns the rejected bounds files."""
+    check_not_input(number_lines, out_dir)
+    root = out_dir.rstrip("/")
+    _write_dataset_lines(_bar_lines(saved_bounds_bars(number_lines, bound_lines, n_bars)), f"{root}/bars", ["bar"])
+    rejected = saved_bounds(bound_lines).where(~F.col("accepted")).select("dataset", "lines")
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+    return rejected
+
+
+def run_request_batch(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Run every valid request; save ``bars/request=<id>`` as bar<TAB>n lines in
+    ascending bar order and ``rejected/`` with reasons. Returns the rejections."""
+    check_not_input(number_lines, out_dir)
+    root = out_dir.rstrip("/")
+    bars = request_bars(requests, number_lines, bound_lines)
+    lines = _bar_lines(bars.withColumn("request", F.col("request_id").cast("string")), key="request")
+    (
+        lines.repartitionByRange("dataset", "bar").sortWithinPartitions("dataset", "bar")
+        .select(F.col("dataset").alias("request"), "line")
+        .write.mode("overwrite").partitionBy("request").text(f"{root}/bars")
+    )
+    rejected = validate_requests(requests, number_lines, bound_lines).where(~F.col("valid")).select("request_id", "reason")
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+    return rejected
+
+
+def strict_integer_load(number_lines: DataFrame) -> DataFrame:
+    """(dataset, file, line_no, x) with every line a strict 32-bit integer.
+
+    The load fails on the first malformed line it meets, quoting the line
+    and where it came from.
+    """
+    value, valid = strict_integer("line", "line_no")
+    where = F.concat(F.lit("malformed integer line in "), F.col("dataset"), F.lit(" "), F.col("file"), F.lit(":"),
+                     F.col("line_no").cast("string"), F.lit(": '"), F.col("line"), F.lit("'"))
+    return number_lines.select("dataset", "file", "line_no", F.when(valid, value).otherwise(F.raise_error(where)).alias("x"))
+
+
 # ------------------------------------------------------- legacy reproduction
 
 # Unicode decimal digits that a Java integer parser accepts besides ASCII:

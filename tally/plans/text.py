@@ -104,6 +104,39 @@ def documents_word_lines(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(pairs_line("word", "n", "\t").alias("line"))
 
 
+def run_word_count(text_lines: DataFrame, out_dir: str) -> None:
+    """Write one word<SPACE>n line per distinct word, replacing ``out_dir``."""
+    from tally.sources.writers import write_lines
+
+    counts = word_count(line_words(text_of_lines(text_lines)))
+    write_lines(counts.select(pairs_line("word", "n", " ").alias("value")), out_dir, text_lines)
+
+
+def run_word_count_sorted(text_lines: DataFrame, out_dir: str) -> None:
+    """Write word<SPACE>n lines in binary word order to one text file."""
+    from tally.sources.writers import write_sorted
+
+    write_sorted(word_count(line_words(text_of_lines(text_lines))), "word", "n", out_dir, sep=" ")
+
+
+def run_word_runs(text_lines: DataFrame, out_dir: str) -> None:
+    """Write one word<SPACE>n line per run, each document in stream order.
+
+    Runs are range-partitioned on (doc, start_pos) and sorted, so a
+    document's lines are in order across its files (in name order) and a
+    long document still spreads over several tasks.
+    """
+    from tally.sources.writers import check_not_input
+
+    check_not_input(text_lines, out_dir)
+    runs = count_runs(doc_word_stream(text_of_lines(text_lines)), by=["doc"])
+    (
+        runs.repartitionByRange("doc", "start_pos").sortWithinPartitions("doc", "start_pos")
+        .select("doc", pairs_line("word", "n", " ").alias("line"))
+        .write.mode("overwrite").partitionBy("doc").text(out_dir)
+    )
+
+
 def awk_word_runs(lines: DataFrame) -> DataFrame:
     """The counting script's result on each document's word stream.
 

@@ -81,16 +81,25 @@ def number_quarantine(number_lines: DataFrame) -> DataFrame:
 def dataset_checks(number_lines: DataFrame) -> DataFrame:
     """Per dataset: lines, bad_lines, finite, nonfinite and its first bad line.
 
-    The first bad line is the smallest (file, line_no) among bad lines,
-    found as a minimum of a struct inside the same one-pass aggregate.
+    The first bad line is the smallest (file, line_no) among bad lines.
+    Lines are first counted per (dataset, file) with fixed-width buffers,
+    which hash-aggregate map-side; the string comparison for the first
+    bad file then runs over that per-file table only.
     """
     v = number_values(number_lines)
-    first_bad = F.min(F.when(F.col("bad"), F.struct("file", "line_no")))
-    agg = v.groupBy("dataset").agg(
+    per_file = v.groupBy("dataset", "file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("bad"), 1)).alias("bad_lines"),
         F.count(F.when(is_finite("x"), 1)).alias("finite"),
         F.count(F.when(~F.col("bad") & ~is_finite("x"), 1)).alias("nonfinite"),
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("__first_bad"),
+    )
+    first_bad = F.min(F.when(F.col("__first_bad").isNotNull(), F.struct("file", F.col("__first_bad").alias("line_no"))))
+    agg = per_file.groupBy("dataset").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.sum("finite").alias("finite"),
+        F.sum("nonfinite").alias("nonfinite"),
         first_bad.alias("__fb"),
     )
     return agg.select(

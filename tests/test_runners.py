@@ -28,8 +28,9 @@ def test_histogram_flow_runner_writes_bounds_bars_and_failures(spark, tmp_out):
     nl = spark.read.parquet(src)
     failed = numbers.run_histogram_flow(nl, f"{tmp_out}/out").collect()
     assert [(r.dataset, r.first_bad_file, r.first_bad_line_no) for r in failed] == [("bad", "a.txt", 1)]
-    bounds = spark.read.parquet(f"{tmp_out}/out/bounds").collect()
-    assert [(r.dataset, r.line) for r in bounds] == [("good", "1\t1.0 10.0")]
+    bounds = spark.read.text(f"{tmp_out}/out/bounds/dataset=good").collect()
+    assert [r.value for r in bounds] == ["1\t1.0 10.0"]
+    assert os.listdir(f"{tmp_out}/out/bounds").count("dataset=bad") == 0
     bars = spark.read.text(f"{tmp_out}/out/bars/dataset=good").collect()
     assert [r.value for r in bars] == ["0\t2", "1\t2", "2\t2", "3\t2", "4\t2"]
     # A rerun replaces the folders and leaves the same output.
@@ -78,3 +79,47 @@ def test_suggestions_leave_out_self_and_known(spark):
     e = spark.createDataFrame([("A", "B"), ("B", "C"), ("A", "C"), ("B", "A"), ("C", "D")], "src string, dst string")
     got = sorted(tuple(r) for r in graph.suggestions(e).collect())
     assert got == [("A", "D", 1), ("B", "D", 1)]
+
+
+def test_calc_numbers_and_bounds_runners(spark, tmp_out):
+    import datetime as dt
+    t = dt.datetime(2026, 4, 1)
+    src = f"{tmp_out}/in"
+    number_table(spark, [("a", "1.txt", i + 1, str(v), t) for i, v in enumerate([-3, 0, 9, 10, 11, 25])]).write.parquet(src)
+    nl = spark.read.parquet(src)
+    bl = spark.createDataFrame(
+        [(0, "a", "part-r-00000", 1, "1\t0.0 10.0", t), (1, "z", "part-r-00000", 1, "1\t1.0", t)],
+        "line_id bigint, dataset string, file string, line_no int, line string, written_at timestamp",
+    )
+    rejected = numbers.run_calc_numbers(nl, bl, f"{tmp_out}/calc").collect()
+    assert [r.dataset for r in rejected] == ["z"]
+    bars = [r.value for r in spark.read.text(f"{tmp_out}/calc/bars/dataset=a").collect()]
+    assert bars == ["-2\t1", "0\t1", "4\t2", "5\t1", "12\t1"]
+    numbers.run_num_min_max(nl, f"{tmp_out}/mm")
+    assert [r.value for r in spark.read.text(f"{tmp_out}/mm/dataset=a").collect()] == ["1\t-3.0 25.0"]
+
+
+def test_strict_integer_load_quotes_the_bad_line(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    rows = [("d", "f.txt", 1, "7"), ("d", "f.txt", 2, "7.0")]
+    nl = spark.createDataFrame(rows, "dataset string, file string, line_no int, line string")
+    with pytest.raises((PySparkException, Py4JJavaError), match="f.txt:2: '7.0'"):
+        numbers.strict_integer_load(nl).collect()
+
+
+def test_text_runners(spark, tmp_out):
+    from tally.plans import text
+
+    src = f"{tmp_out}/text"
+    rows = [(0, "d1", 1, "b a a", None, None), (1, "d1", 2, "a c", None, None), (2, "d2", 1, "1 1.0", None, None)]
+    spark.createDataFrame(rows, "line_id bigint, doc string, line_no int, line string, written_at timestamp, "
+                                "landed_at timestamp").write.parquet(src)
+    tl = spark.read.parquet(src)
+    text.run_word_count_sorted(tl, f"{tmp_out}/sorted")
+    assert [r.value for r in spark.read.text(f"{tmp_out}/sorted", wholetext=True).collect()] == ["1 1\n1.0 1\na 3\nb 1\nc 1\n"]
+    text.run_word_runs(tl, f"{tmp_out}/runs")
+    assert [r.value for r in spark.read.text(f"{tmp_out}/runs/doc=d1").collect()] == ["b 1", "a 3", "c 1"]
+    text.run_word_count(tl, f"{tmp_out}/wc")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/wc").collect()) == ["1 1", "1.0 1", "a 3", "b 1", "c 1"]
