@@ -9,9 +9,8 @@ The two-hop join is where skew bites: a middle node B pairs every edge
 into B with every edge out of B, all under the join key B. Middle nodes
 that hold more than ``hot_rows`` edge rows on one side are split: that
 side is spread over salts by the far end's hash and the other side is
-copied to each salt. A node counts as hot only if its rows exceed
-total / ``max_hot`` as well, so at most 2 * ``max_hot`` nodes are hot and
-the table naming them is broadcast with that proven bound.
+copied to each salt. Only the ``max_hot`` heaviest such nodes are
+split, so the table naming them is broadcast with that proven bound.
 """
 
 from __future__ import annotations
@@ -107,27 +106,30 @@ def two_hop_join(
     ``first`` with B→C of ``second`` (both src, dst, c).
 
     walks = c(A→B) · c(B→C). Middle nodes with more than ``hot_rows``
-    rows on one side (and more than 1/``max_hot`` of all rows) are
-    salted: the larger side is spread by the far end's hash and the
-    smaller side copied to each salt.
+    rows on one side are salted: the larger side is spread by the far
+    end's hash and the smaller side copied to each salt. At most
+    ``max_hot`` nodes, the heaviest, are salted, so the list of them is
+    safely broadcast.
     """
     # Rows each node has on either side of the join, in one aggregate.
     ends = first.select(F.col("dst").alias("node"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
         second.select(F.col("src").alias("node"), F.lit(0).alias("i"), F.lit(1).alias("o"))
     )
     sides = ends.groupBy("node").agg(F.sum("i").alias("rin"), F.sum("o").alias("rout"))
-    total = sides.agg((F.sum("rin") + F.sum("rout")).alias("total"))
     big = F.greatest("rin", "rout")
+    # The heaviest nodes above hot_rows, at most max_hot of them: a top-k
+    # kept per task and merged once, so the broadcast list is bounded.
     hot = (
-        sides.crossJoin(F.broadcast(total))
-        .where((big > F.lit(hot_rows)) & (big * F.lit(max_hot) > F.col("total")))
+        sides.where(big > F.lit(hot_rows))
+        .orderBy(big.desc(), F.col("node"))
+        .limit(max_hot)
         .select(
             F.col("node").alias("mid"),
             (F.col("rin") >= F.col("rout")).alias("split_in"),
             F.least(F.lit(max_salts), F.ceil(big / F.lit(hot_rows))).cast("int").alias("salts"),
         )
     )
-    hot = F.broadcast(hot)  # at most 2 * max_hot rows, by construction
+    hot = F.broadcast(hot)  # at most max_hot rows, by construction
 
     def salted(side: DataFrame, far: str, split_here: Column) -> DataFrame:
         tagged = side.join(hot, "mid", "left")

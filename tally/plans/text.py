@@ -83,23 +83,23 @@ def words_per_doc_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_split_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word of each shared document with its position."""
-    return split_words(load_table(spark, folder, "documents"), "text", keep=("doc_id",))
+    return split_words(load_table(spark, folder, "documents", spread=True), "text", keep=("doc_id",))
 
 
 def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus word counts over the shared documents."""
-    docs = load_table(spark, folder, "documents")
+    docs = load_table(spark, folder, "documents", spread=True)
     return word_count(docs.select(F.explode(words_of("text")).alias("word")))
 
 
 def documents_count_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of adjacent equal words in each shared document."""
-    return wordops.count_runs_per_row(load_table(spark, folder, "documents"), "text", keep=("doc_id",))
+    return wordops.count_runs_per_row(load_table(spark, folder, "documents", spread=True), "text", keep=("doc_id",))
 
 
 def documents_word_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus word counts of the shared documents as word<TAB>count lines."""
-    docs = load_table(spark, folder, "documents")
+    docs = load_table(spark, folder, "documents", spread=True)
     counts = word_count(docs.select(F.explode(words_of("text")).alias("word")))
     return counts.select(pairs_line("word", "n", "\t").alias("line"))
 

@@ -27,15 +27,16 @@ from tally.functions.text import drop_trailing_cr, edge_fields
 from tally.sources.files import with_bounds
 
 
-def load_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name`` in ``folder``.
 
     A small table can arrive as fewer scan partitions than the cluster has
-    cores (a single Parquet row group is read by one task), which would
-    run all per-row parsing in one task. With ``spread``, such a table is
-    dealt round-robin over the default parallelism; a large table, whose
-    scan already has at least that many partitions, is left as it is.
-    Column pruning and filters still reach the scan.
+    cores (a single Parquet row group is read by one task). For jobs whose
+    per-row work is heavy (splitting long texts into words), ``spread``
+    deals such a table round-robin over the default parallelism; a large
+    table, whose scan already has at least that many partitions, is left
+    as it is. Column pruning and filters still reach the scan. Light
+    per-row work is faster without the extra exchange, hence the default.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
