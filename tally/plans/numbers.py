@@ -14,7 +14,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import bar_index, bar_index_float32, clean_number_text, is_finite, strict_integer
+from tally.functions.numbers import (
+    bar_index,
+    bar_index_float32,
+    clean_number_text,
+    is_finite,
+    is_number_text,
+    strict_integer,
+)
 from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max
 from tally.sources.tables import (
     accepted_bounds,
@@ -239,17 +246,38 @@ REQUEST_PRECISIONS = ("double", "float32")
 REQUEST_BOUNDS = ("own", "saved")
 
 
-def validate_requests(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:
-    """request_id, valid, precision, bounds, reason for every request.
+def request_inputs(number_lines: DataFrame, bound_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What serving histogram requests needs from the lines, in one pass.
 
-    Parameters are trimmed of spaces and lower-cased; null precision
-    means double and null bounds means own. Datasets are looked up in a
-    per-dataset summary (one row per dataset), not in the lines.
+    ``values``: (dataset, valid, x, xf, c), the distinct parsed values of
+    each dataset with their counts (bad lines collapse into one row per
+    dataset, valid = false), with x the nearest double and xf the nearest
+    32-bit float to the text. ``bounds``: the saved bounds per dataset
+    (see :func:`tally.sources.tables.saved_bounds`). Both are far smaller
+    than the lines when values repeat, and a long-running service can
+    materialize them once.
     """
+    t = clean_number_text("line")
+    values = (
+        number_lines.select("dataset", t.alias("__t"))
+        .select(
+            "dataset",
+            is_number_text("__t").alias("valid"),
+            F.when(is_number_text("__t"), F.col("__t").try_cast("double") + F.lit(0)).alias("x"),
+            F.when(is_number_text("__t"), F.col("__t").try_cast("float") + F.lit(0)).alias("xf"),
+        )
+        .groupBy("dataset", "valid", "x", "xf")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    return values, saved_bounds(bound_lines)
+
+
+def validate_requests_with(requests: DataFrame, values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """request_id, valid, precision, bounds, reason, against prepared inputs."""
     prec = F.coalesce(F.lower(F.trim("precision")), F.lit("double"))
     bnd = F.coalesce(F.lower(F.trim("bounds")), F.lit("own"))
-    checks = dataset_checks(number_lines).select("dataset", (F.col("bad_lines") == 0).alias("__clean"))
-    sb = saved_bounds(bound_lines).select("dataset", F.col("accepted").alias("__accepted"))
+    checks = values.groupBy("dataset").agg((F.min(F.col("valid").cast("int")) == 1).alias("__clean"))
+    sb = bounds.select("dataset", F.col("accepted").alias("__accepted"))
     r = (
         requests.select("request_id", "dataset", "n_bars", prec.alias("__p"), bnd.alias("__b"))
         .join(checks, "dataset", "left")
@@ -275,33 +303,37 @@ def validate_requests(requests: DataFrame, number_lines: DataFrame, bound_lines:
     )
 
 
-def request_bars(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:
-    """request_id, dataset, bar, n for every valid request.
+def validate_requests(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:
+    """request_id, valid, precision, bounds, reason for every request.
 
-    Values are first reduced to distinct (dataset, value) counts, so a
-    dataset asked for by many requests is binned over its distinct
-    values once per distinct parameter set, never once per line and
-    request. Repeated requests share the work and keep their own ids.
+    Parameters are trimmed of spaces and lower-cased; null precision
+    means double and null bounds means own. Datasets are looked up in a
+    per-dataset summary (one row per dataset), not in the lines.
     """
-    checked = validate_requests(requests, number_lines, bound_lines).where("valid")
-    reqs = requests.select("request_id", "dataset", "n_bars").join(checked.select("request_id", "precision", "bounds"), "request_id")
-    combos = reqs.select("dataset", "n_bars", "precision", "bounds").distinct()
+    return validate_requests_with(requests, *request_inputs(number_lines, bound_lines))
 
-    clean_txt = clean_number_text("line")
-    vals = (
-        number_lines.select("dataset", clean_txt.alias("__t"))
-        .select("dataset", F.col("__t").try_cast("double").alias("x"), F.col("__t").try_cast("float").alias("xf"))
-        .where(is_finite("x") | is_finite("xf"))
-        .groupBy("dataset", "x", "xf")
-        .agg(F.count(F.lit(1)).alias("c"))
+
+def request_bars_with(requests: DataFrame, values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """request_id, dataset, bar, n for every valid request, against prepared inputs.
+
+    Requests are reduced to distinct parameter sets, and each set bins
+    its dataset's distinct values: a dataset asked for by many requests
+    is never binned once per line and request. Repeated requests share
+    the work and keep their own ids.
+    """
+    checked = validate_requests_with(requests, values, bounds).where("valid")
+    reqs = requests.select("request_id", "dataset", "n_bars").join(
+        checked.select("request_id", "precision", "bounds"), "request_id"
     )
+    combos = reqs.select("dataset", "n_bars", "precision", "bounds").distinct()
+    vals = values.where(F.col("valid") & (is_finite("x") | is_finite("xf"))).select("dataset", "x", "xf", "c")
     own = vals.groupBy("dataset").agg(
         F.min(F.when(is_finite("x"), F.col("x"))).alias("lo_d"),
         F.max(F.when(is_finite("x"), F.col("x"))).alias("hi_d"),
         F.min(F.when(is_finite("xf"), F.col("xf"))).alias("lo_f"),
         F.max(F.when(is_finite("xf"), F.col("xf"))).alias("hi_f"),
     )
-    saved = accepted_bounds(bound_lines).select(
+    saved = bounds.where("accepted").select(
         "dataset",
         F.col("lo").alias("slo_d"),
         F.col("hi").alias("shi_d"),
@@ -336,6 +368,11 @@ def request_bars(requests: DataFrame, number_lines: DataFrame, bound_lines: Data
     return reqs.join(binned, ["dataset", "n_bars", "precision", "bounds"]).select("request_id", "dataset", "bar", "n")
 
 
+def request_bars(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:
+    """request_id, dataset, bar, n for every valid request (see :func:`request_bars_with`)."""
+    return request_bars_with(requests, *request_inputs(number_lines, bound_lines))
+
+
 def _float32_bar_dynamic(xf: Column, lof: Column, hif: Column, n: Column) -> Column:
     """32-bit bar with a per-row bar count; same arithmetic as bar_index_float32."""
     nf = n.cast("float")
