@@ -186,16 +186,39 @@ def fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> D
     )
 
 
-def approx_fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", rsd: float = 0.01, **skew) -> DataFrame:
-    """Per person with a walk: an estimate of the distinct friends of friends.
-
-    HyperLogLog++ sketches are built per person inside each task and
-    merged, so the (person, fof) pairs are never shuffled or deduplicated.
-    At rsd = 0.01 small counts are near exact and large ones have a 1%
-    standard error.
+def approx_fof_reach(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    rsd: float = 0.01,
+    exact_below: int = 512,
+    **skew,
+) -> DataFrame:
+    """Per person with a walk: distinct friends of friends, estimated.
+
+    HyperLogLog++ sketches (relative standard error ``rsd``) are built per
+    person inside each task and merged, so (person, fof) pairs are never
+    shuffled or deduplicated for large reaches. For small reaches a sketch
+    can be off by one because two names share a register, which is a
+    large relative error, so persons whose estimate is at most
+    ``exact_below`` are counted exactly: the two-hop join is run again
+    with only their outgoing edges, and their distinct pairs are counted.
+    Above that size the estimate's error is a small fraction of a percent.
     """
-    p = two_hop_paths(edges, src, dst, **skew)
-    return p.groupBy("person").agg(F.approx_count_distinct("fof", rsd).cast("double").alias("reach"))
+    m = edge_multiplicity(edges, src, dst)
+    est = two_hop_join(m, m, **skew).groupBy("person").agg(F.approx_count_distinct("fof", rsd).alias("__est"))
+    small = est.where(F.col("__est") <= F.lit(exact_below)).select(F.col("person").alias("src"))
+    mine = m.join(small, "src", "left_semi")
+    exact = (
+        two_hop_join(mine, m, **skew)
+        .select("person", "fof")
+        .distinct()
+        .groupBy("person")
+        .agg(F.count(F.lit(1)).alias("__exact"))
+    )
+    return est.join(exact, "person", "left").select(
+        "person", F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("reach")
+    )
 
 
 def hop_distances(

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.operators.histograms import assign_bars, histogram, histogram_with_bounds, min_max, sum_bar_counts, count_bars
+from tally.operators.histograms import (
+    assign_bars,
+    count_bars,
+    histogram,
+    histogram_with_bounds,
+    min_max,
+    sum_bar_counts,
+)
 from tally.sources.tables import load_table
 from tally.sources.writers import bounds_line, pairs_line
 
@@ -44,8 +51,7 @@ def customer_balance_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_balance_fixed_range(spark: SparkSession, folder: str) -> DataFrame:
     """Balances against the fixed range 0 to 5000 in 5 bars, out-of-range bars kept."""
-    spark_ = spark
-    bounds = spark_.range(1).select(F.lit(0.0).alias("lo"), F.lit(5000.0).alias("hi"))
+    bounds = spark.range(1).select(F.lit(0.0).alias("lo"), F.lit(5000.0).alias("hi"))
     return histogram_with_bounds(_balances(spark, folder), "x", bounds, 5)
 
 

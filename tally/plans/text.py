@@ -17,7 +17,7 @@ from tally.operators.ordering import sorted_positions
 from tally.operators import words as wordops
 from tally.operators.words import count_runs, split_words, word_count, word_stream
 from tally.sources.tables import load_table, text_of_lines
-from tally.sources.writers import pairs_line
+from tally.sources.writers import check_not_input, pairs_line, write_lines, write_sorted
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,16 +106,12 @@ def documents_word_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_word_count(text_lines: DataFrame, out_dir: str) -> None:
     """Write one word<SPACE>n line per distinct word, replacing ``out_dir``."""
-    from tally.sources.writers import write_lines
-
     counts = word_count(line_words(text_of_lines(text_lines)))
     write_lines(counts.select(pairs_line("word", "n", " ").alias("value")), out_dir, text_lines)
 
 
 def run_word_count_sorted(text_lines: DataFrame, out_dir: str) -> None:
     """Write word<SPACE>n lines in binary word order to one text file."""
-    from tally.sources.writers import write_sorted
-
     write_sorted(word_count(line_words(text_of_lines(text_lines))), "word", "n", out_dir, sep=" ")
 
 
@@ -126,8 +122,6 @@ def run_word_runs(text_lines: DataFrame, out_dir: str) -> None:
     document's lines are in order across its files (in name order) and a
     long document still spreads over several tasks.
     """
-    from tally.sources.writers import check_not_input
-
     check_not_input(text_lines, out_dir)
     runs = count_runs(doc_word_stream(text_of_lines(text_lines)), by=["doc"])
     (

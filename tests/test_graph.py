@@ -121,3 +121,14 @@ def test_hop_distances_match_breadth_first_search(spark):
 def test_start_without_edges_is_present(spark):
     got = g.hop_distances(edges(spark, [("A", "B")]), "Z").collect()
     assert [tuple(r) for r in got] == [("Z", 0)]
+
+
+def test_large_reaches_use_the_sketch_within_five_percent(spark):
+    # p0..p4 follow m0..m4; each middle follows a range of 3000 handles, overlapping.
+    pairs = [(f"p{i}", f"m{j}") for i in range(5) for j in range(i + 1)]
+    pairs += [(f"m{j}", f"c{k}") for j in range(5) for k in range(j * 1000, j * 1000 + 3000)]
+    e = edges(spark, pairs)
+    exact = {f"p{i}": 3000 + 1000 * i for i in range(5)}
+    got = {r.person: r.reach for r in g.approx_fof_reach(e, exact_below=512).collect() if r.person.startswith("p")}
+    assert set(got) == set(exact)
+    assert all(abs(got[p] - exact[p]) <= 0.05 * exact[p] for p in exact), got
