@@ -109,11 +109,17 @@ def bar_index(x: Column, lo: Column, hi: Column, n_bars: int, cap: bool) -> Colu
     is limited to n - 1 (used over a group's own range, where rounding
     could otherwise push a value just under the maximum into bar n).
     Without it, values outside [lo, hi] get bars below 0 or from n up.
-    Null when lo = hi and x differs from them.
+    Null when lo = hi and x differs from them (jobs treat such a list as
+    failed); bounds with lo > hi raise an error.
     """
     n = int(n_bars)
-    raw = F.when(x == hi, F.lit(n - 1).cast("bigint")).when(
-        hi > lo, F.floor((x - lo) * F.lit(float(n)) / (hi - lo))
+    reversed_bounds = F.raise_error(
+        F.concat(F.lit("bounds have lo > hi: "), lo.cast("string"), F.lit(" > "), hi.cast("string"))
+    ).cast("bigint")
+    raw = (
+        F.when(lo > hi, reversed_bounds)
+        .when(x == hi, F.lit(n - 1).cast("bigint"))
+        .when(hi > lo, F.floor((x - lo) * F.lit(float(n)) / (hi - lo)))
     )
     return F.least(raw, F.lit(n - 1).cast("bigint")) if cap else raw
 

@@ -109,3 +109,16 @@ def test_counts_sum_to_finite_values(spark):
     d = spark.range(1000).select((F.rand(7) * 1e6 - 5e5).alias("x"))
     total = histogram(d, "x", 13).agg(F.sum("n")).first()[0]
     assert total == 1000
+
+
+def test_reversed_bounds_raise_and_equal_bounds_leave_other_values_unbinned(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    d = xs(spark, [1.0, 5.0])
+    rev = spark.createDataFrame([(5.0, 1.0)], "lo double, hi double")
+    with pytest.raises((PySparkException, Py4JJavaError), match="lo > hi"):
+        histogram_with_bounds(d, "x", rev, 5).collect()
+    same = spark.createDataFrame([(5.0, 5.0)], "lo double, hi double")
+    lab = assign_bars(d, "x", same, 5)
+    assert sorted((r.x, r.bar) for r in lab.collect()) == [(1.0, None), (5.0, 4)]
