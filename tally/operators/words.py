@@ -10,9 +10,12 @@ running sum inside its own block (at most ``block_lines`` rows per
 window partition).
 
 Runs of adjacent equal words use the same idea on word positions:
-runs are found inside blocks of ``block_words`` positions, and only the
-first run of a block can continue the last run of the block before it,
-which is settled over one summary row per block.
+the words of each block of ``block_words`` positions are gathered into
+one row and their runs found there with array functions; only the first
+run of a block can continue the last run of the block before it, which
+is settled over one summary row per block. When a whole stream is one
+row (a document stored whole), its runs are found inside the row with
+no shuffle at all.
 """
 
 from __future__ import annotations

@@ -569,7 +569,7 @@ FLOAT_MIN_VALUE = 1.4e-45  # smallest positive 32-bit float, the legacy maximum'
 
 
 def legacy_histogram(number_lines: DataFrame, n_bars: int = 5) -> DataFrame:
-    """The original two-job histogram flow per dataset, faults included.
+    """The legacy two-job histogram flow per dataset, faults included.
 
     Job 1 parses each line as a Java integer (no padding; Unicode decimal
     digits accepted); any other line fails the job and the dataset gives
@@ -604,8 +604,8 @@ def legacy_histogram(number_lines: DataFrame, n_bars: int = 5) -> DataFrame:
     return counts.select("dataset", F.col("bar").cast("int").alias("bar"), wrapped.cast("int").alias("n"))
 
 
-def reference_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dataset, the original flow's 5-bar output, reproduced with its faults."""
+def legacy_histogram_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset, the legacy flow's 5-bar output, reproduced with its faults."""
     return legacy_histogram(load_table(spark, folder, "number_lines"), 5)
 
 

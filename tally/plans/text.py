@@ -151,8 +151,8 @@ def awk_word_runs(lines: DataFrame) -> DataFrame:
     return runs.unionByName(empty)
 
 
-def reference_awk_word_counter(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs per document as the original counting script computes them."""
+def legacy_awk_word_counter(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per document as the legacy counting script computes them."""
     return awk_word_runs(load_table(spark, folder, "text_lines"))
 
 

@@ -1,4 +1,4 @@
-"""Graph operators on the reference sample, multigraph cases and skew splitting."""
+"""Graph operators on a small follow list, multigraph cases and skew splitting."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def brute_walks(pairs):
 FRIENDS = [("A", "B"), ("A", "C"), ("B", "C"), ("C", "D"), ("C", "H")]
 
 
-def test_reference_sample(spark):
+def test_small_follow_list(spark):
     e = edges(spark, FRIENDS)
     assert walk_pairs(g.friends_of_friends(e)) == Counter(
         {("A", "C"): 1, ("A", "D"): 1, ("A", "H"): 1, ("B", "D"): 1, ("B", "H"): 1}

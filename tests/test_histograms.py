@@ -1,4 +1,4 @@
-"""Histogram operators on the reference samples and edge cases."""
+"""Histogram operators on small number lists and edge cases."""
 
 from __future__ import annotations
 
