@@ -132,3 +132,17 @@ def test_large_reaches_use_the_sketch_within_five_percent(spark):
     got = {r.person: r.reach for r in g.approx_fof_reach(e, exact_below=512).collect() if r.person.startswith("p")}
     assert set(got) == set(exact)
     assert all(abs(got[p] - exact[p]) <= 0.05 * exact[p] for p in exact), got
+
+
+def test_default_thresholds_split_a_real_hub(spark):
+    from pyspark.sql import functions as F
+
+    followers = spark.range(250_000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("src"),
+                                            F.lit("hub").alias("dst"))
+    outs = spark.createDataFrame([("hub", "x"), ("hub", "y"), ("hub", "z"), ("u1", "hub")], "src string, dst string")
+    e = followers.unionByName(outs)
+    hot = g.two_hop_paths(e)
+    by_mid = {r.mid: r.w for r in hot.groupBy("mid").agg(F.sum("walks").alias("w")).collect()}
+    # 250,001 edges into the hub times 3 out of it; u1 also walks hub <- u1 -> hub.
+    assert by_mid["hub"] == 250_001 * 3
+    assert g.friends_of_friends(e).count() == sum(by_mid.values())
