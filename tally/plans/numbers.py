@@ -517,6 +517,20 @@ def run_histogram_flow(number_lines: DataFrame, out_dir: str, n_bars: int = 5, p
     return failed
 
 
+def run_histogram_drop_bad_lines(number_lines: DataFrame, out_dir: str, n_bars: int = 10) -> DataFrame:
+    """The lenient histogram job with outputs: ``bars/dataset=<name>`` in
+    ascending bar order over each dataset's own range, bad lines skipped,
+    and ``quarantine/`` holding the skipped lines with their origin.
+    Returns the quarantine."""
+    check_not_input(number_lines, out_dir)
+    root = out_dir.rstrip("/")
+    v = number_values(number_lines).where(~F.col("bad"))
+    _write_dataset_lines(_bar_lines(histogram(v, "x", n_bars, by=["dataset"])), f"{root}/bars", ["bar"])
+    bad = number_quarantine(number_lines)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return bad
+
+
 def run_calc_numbers(number_lines: DataFrame, bound_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
     """The binning job with outputs: ``bars/dataset=<name>`` in ascending bar
     order and ``rejected/`` (datasets whose bounds file is missing or not

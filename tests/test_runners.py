@@ -122,3 +122,15 @@ def test_text_runners(spark, tmp_out):
     assert [r.value for r in spark.read.text(f"{tmp_out}/runs/doc=d1").collect()] == ["b 1", "a 3", "c 1"]
     text.run_word_count(tl, f"{tmp_out}/wc")
     assert sorted(r.value for r in spark.read.text(f"{tmp_out}/wc").collect()) == ["1 1", "1.0 1", "a 3", "b 1", "c 1"]
+
+
+def test_lenient_runner_quarantines_skipped_lines(spark, tmp_out):
+    import datetime as dt
+    t = dt.datetime(2026, 4, 1)
+    rows = [("a", "1.txt", 1, "1", t), ("a", "1.txt", 2, "N/A", t), ("a", "1.txt", 3, "11", t)]
+    src = f"{tmp_out}/in"
+    number_table(spark, rows).write.parquet(src)
+    nl = spark.read.parquet(src)
+    bad = numbers.run_histogram_drop_bad_lines(nl, f"{tmp_out}/out").collect()
+    assert [(r.file, r.line_no, r.line) for r in bad] == [("1.txt", 2, "N/A")]
+    assert [r.value for r in spark.read.text(f"{tmp_out}/out/bars/dataset=a").collect()] == ["0\t1", "9\t1"]
