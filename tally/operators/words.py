@@ -131,30 +131,30 @@ def count_runs_per_row(df: DataFrame, text: Column | str, keep: Sequence[str] =
     return staged.select(*keep, F.inline(runs_in_array(F.col("__words"), key)))
 
 
-def _block_runs(items: Column) -> Column:
-    """Runs of an array of (p, k, w) sorted by gap-free positions p.
+def _block_runs(items: Column, keyed: bool) -> Column:
+    """Runs of an array of (p, w[, k]) sorted by gap-free positions p.
 
-    Returns (word, k, start, n) structs; every lambda touches only its own
+    Returns (word[, k], start, n) structs; ``k`` is carried only when it
+    differs from the word (``keyed``). Every lambda touches only its own
     elements, so the work is linear in the block.
     """
+    kf = "k" if keyed else "w"
     size = F.size(items)
-    keys = F.transform(items, lambda e: e["k"])
+    keys = F.transform(items, lambda e: e[kf])
     shifted = F.concat(F.array(F.lit(None).cast("string")), F.slice(keys, 1, F.greatest(size - 1, F.lit(0))))
     breaks = F.zip_with(keys, shifted, lambda a, b: ~a.eqNullSafe(b))
-    firsts = F.filter(
-        F.zip_with(items, breaks, lambda e, b: F.struct(e["p"].alias("p"), e["k"].alias("k"), e["w"].alias("w"),
-                                                          b.alias("b"))),
-        lambda e: e["b"],
-    )
-    starts = F.transform(firsts, lambda e: e["p"])
+    firsts = F.filter(F.zip_with(items, breaks, lambda e, b: F.struct(e.alias("e"), b.alias("b"))), lambda x: x["b"])
+    starts = F.transform(firsts, lambda x: x["e"]["p"])
     stop = F.element_at(items, -1)["p"] + 1
     ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(stop))
-    return F.zip_with(
-        firsts,
-        ends,
-        lambda e, end: F.struct(e["w"].alias("word"), e["k"].alias("k"), e["p"].alias("start"),
-                                (end - e["p"]).alias("n")),
-    )
+
+    def run(x: Column, end: Column) -> Column:
+        fields = [x["e"]["w"].alias("word")]
+        if keyed:
+            fields.append(x["e"]["k"].alias("k"))
+        return F.struct(*fields, x["e"]["p"].alias("start"), (end - x["e"]["p"]).alias("n"))
+
+    return F.zip_with(firsts, ends, run)
 
 
 def count_runs(
@@ -181,12 +181,17 @@ def count_runs(
     summary row per block.
     """
     by = list(by)
-    k = _c(word) if key is None else key
-    w = words.select(*by, F.col(pos).cast("bigint").alias("p"), k.cast("string").alias("k"), F.col(word).alias("w"))
+    keyed = key is not None
+    cols = [F.col(pos).cast("bigint").alias("p"), F.col(word).alias("w")]
+    if keyed:
+        cols.append(key.cast("string").alias("k"))
+    w = words.select(*by, *cols)
+    item = F.struct("p", "w", "k") if keyed else F.struct("p", "w")
     blocks = w.groupBy(*by, F.floor(F.col("p") / F.lit(block_words)).alias("__blk")).agg(
-        F.array_sort(F.collect_list(F.struct("p", "k", "w"))).alias("__items")
+        F.array_sort(F.collect_list(item)).alias("__items")
     )
-    blocks = blocks.select(*by, "__blk", _block_runs(F.col("__items")).alias("__runs"))
+    blocks = blocks.select(*by, "__blk", _block_runs(F.col("__items"), keyed).alias("__runs"))
+    kf = "k" if keyed else "word"
     blocks = materialize(blocks.select(*by, "__blk", F.size("__runs").alias("__nruns"), "__runs"), "runs")
 
     # One summary row per block settles which first runs continue the
@@ -201,7 +206,7 @@ def count_runs(
     )
     prev_last = F.lag("__last").over(seq)
     joins_prev = F.coalesce(
-        (F.col("__first.k") == prev_last["k"]) & (F.lag("__blk").over(seq) == F.col("__blk") - 1), F.lit(False)
+        (F.col("__first")[kf] == prev_last[kf]) & (F.lag("__blk").over(seq) == F.col("__blk") - 1), F.lit(False)
     )
     prev_single = F.coalesce(F.lag("__nruns").over(seq) == 1, F.lit(False))
     summary = summary.select(
