@@ -16,9 +16,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# For very large inputs, set spark.sql.shuffle.partitions to about the
+# shuffled bytes / 256 MB (AQE then coalesces small stages back down),
+# so that no post-shuffle partition outgrows executor memory.
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime options above on an existing session."""
