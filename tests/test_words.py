@@ -126,3 +126,12 @@ def test_runs_inside_rows_match_brute_force(spark, streams):
     norm = [["1" if w in ("1", "1.0") else w for w in seq] for seq in streams]
     assert sorted((r.doc_id, r.start_pos, r.n) for r in merged.collect()) == sorted(
         (i, s, n) for i, seq in enumerate(norm) for (_w, s, n) in brute_runs(seq))
+
+
+def test_legacy_counter_reports_empty_documents_and_numeric_merges(spark):
+    from tally.plans.text import awk_word_runs
+
+    rows = [(0, "blank.txt", 1, "   "), (1, "nums.txt", 1, "1 1.0 +1"), (2, "nums.txt", 2, "one")]
+    lines = spark.createDataFrame(rows, "line_id bigint, doc string, line_no int, line string")
+    got = sorted(tuple(r) for r in awk_word_runs(lines).collect())
+    assert got == [("blank.txt", "", 0, 1), ("nums.txt", "1", 0, 3), ("nums.txt", "one", 3, 1)]
