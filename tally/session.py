@@ -39,7 +39,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     here: a cluster must name one that every executor can reach.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        sc_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        sc_dir = None
+        if configured:
+            return configured
     if configured:
         if not sc_dir:
             spark.sparkContext.setCheckpointDir(configured)

@@ -40,8 +40,12 @@ def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            partitions = df.rdd.getNumPartitions()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            return df
+        if partitions < target:
             df = df.repartition(target)
     return df
 

@@ -7,15 +7,22 @@ would otherwise delete the input before reading it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _qualified(df: DataFrame, path: str) -> str:
-    jvm = df.sparkSession._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = df.sparkSession._jsc.hadoopConfiguration()
-    return str(hpath.getFileSystem(conf).makeQualified(hpath).toString()).rstrip("/")
+    """``path`` with scheme and authority, as the file system names it."""
+    try:
+        jvm = df.sparkSession._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        conf = df.sparkSession._jsc.hadoopConfiguration()
+        return str(hpath.getFileSystem(conf).makeQualified(hpath).toString()).rstrip("/")
+    except Exception:  # no JVM gateway (Spark Connect): compare local paths as given
+        path = path[len("file:"):] if path.startswith("file:") else path
+        return "file:" + os.path.abspath(path).rstrip("/")
 
 
 def check_not_input(df: DataFrame, path: str) -> None:
