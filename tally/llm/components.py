@@ -1,0 +1,40 @@
+"""Connected components of a link table, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tally.session import materialize
+
+
+def _mark(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) of every node in ``links`` (a, b); root is the smallest node reachable.
+
+    Each round first hangs every larger neighbour of a node on the smallest
+    node it knows, then does the same with the smaller neighbours, until
+    every component is a star. Rounds grow with the logarithm of the number
+    of nodes. Links are stored after each round, so lineage stays short.
+    """
+    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    before = _mark(links)
+    while before[0]:
+        both = links.union(links.select("b", "a")).toDF("a", "b")
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a != b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select("a", "b", "m")
+        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", "m"))
+        links = materialize(small.where("a != b").distinct(), "links")
+        after = _mark(links)
+        if after == before:
+            break
+        before = after
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
