@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.llm import byte_bpe, line_dedup, mixing, simhash, toxicity
 from tally.llm.queries import vocabulary_path
@@ -24,8 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its documents."""
-    return line_dedup.drop_boilerplate(docs)
+    """Take each source's boilerplate lines out of its documents, and count the characters left."""
+    clean = line_dedup.drop_boilerplate(docs, dropped_col="__dropped")
+    left = F.when(F.col("__dropped") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", left).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
