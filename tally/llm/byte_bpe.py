@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.texts import strings
+from tally.llm.texts import portions, strings
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 15
@@ -114,13 +114,13 @@ def encode(
     """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids = _id_lists(codec.encoding(), strings(batch, "text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in portions(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), strings(batch, "text")):
                 row += 1
                 chunks = list(overlapping_chunks(text, chunk_chars))
@@ -130,7 +130,7 @@ def encode(
                     ["row", "doc_id", "part", "text"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             own = [own_piece(t, part == 0) for t, part in zip(strings(batch, "text"), batch.column("part").to_pylist())]
             ids = _id_lists(codec.encoding(), own)
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("part"), ids], ["row", "doc_id", "part", "ids"])
@@ -154,7 +154,7 @@ def decode(encoded: DataFrame, codec: Codec, ids_col: str = "token_ids", out_col
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.array(codec.token_bytes(), object)
-        for batch in batches:
+        for batch in portions(batches):
             lists = batch.column(kept.index(ids_col))
             ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
             out, at = [], 0

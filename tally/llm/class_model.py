@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.texts import utf8
+from tally.llm.texts import portions, utf8
 from tally.session import materialize
 
 FREQUENT = 600  # words that are units of their own
@@ -70,7 +70,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return table(len(numbers), chunk=np.full(len(numbers), chunk), word=list(numbers), local=np.arange(len(numbers)), n=full)
 
     chunk, numbers, counts = TaskContext.get().partitionId() << 32, words(), np.zeros(0, np.int64)
-    for batch in batches:
+    for batch in portions(batches):
         held = batch.column("held_out").to_pylist()
         rows = []
         for text in utf8(batch, "text"):
@@ -202,7 +202,7 @@ def class_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             rows = [np.zeros(1, np.int64)]  # an end stands before the first document
             for text in utf8(batch, "text"):
                 seq = _tokens(text)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.texts import strings
+from tally.llm.texts import portions, strings
 
 BUCKET_BITS = 15
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", smoot
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
-        for batch in batches:
+        for batch in portions(batches):
             for lang, text in zip(batch.column("lang").to_pylist(), strings(batch, "text")):
                 total = grams.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))
                 texts[lang] = texts.get(lang, 0) + 1
@@ -86,7 +86,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             names, scores = [], []
             for text in strings(batch, "text"):
                 if not learned.languages or not any(map(str.isalpha, text)):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.simhash import shingle_hashes
-from tally.llm.texts import strings, utf8
+from tally.llm.texts import portions, strings, utf8
 from tally.session import materialize
 
 MAX_LABELLED = 20_000
@@ -146,13 +146,13 @@ def train(
     texts = read.join(sample, "doc_id").select("text", "toxic").where("text IS NOT NULL")
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keys = [int(shingle_hashes(t, 3).min(initial=_NO_SHINGLE)) >> 1 for t in utf8(batch, "text")]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *batch.columns], ["key", *batch.schema.names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
+        for batch in portions(batches):
             for toxic, text in zip(batch.column("toxic").to_pylist(), strings(batch, "text")):
                 stems = {w[:n] for w in set(_WORD.findall(text.lower())) for n in _STEM_LENGTHS if len(w) >= n}
                 totals[toxic > 0].update(stems | {""})  # the empty stem counts the texts
@@ -187,7 +187,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues = model.cues()
-        for batch in batches:
+        for batch in portions(batches):
             scores = [model.score(t, cues) for t in strings(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -201,7 +201,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues = model.cues()
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column(names.index(text_col)).to_pylist()
             yield batch.filter(pa.array([model.score(t or "", cues) < threshold for t in texts], pa.bool_()))
 
