@@ -95,59 +95,34 @@ def neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     )
 
 
-def two_hop_join(
-    first: DataFrame,
-    second: DataFrame,
-    hot_rows: int = 200_000,
-    max_hot: int = 1000,
-    max_salts: int = 256,
-) -> DataFrame:
-    """Paths (person, mid, fof, walks) joining collapsed edges A→B of
+def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096) -> DataFrame:
+    """Paths (person, mid, fof, c1, c2, walks) joining collapsed edges A→B of
     ``first`` with B→C of ``second`` (both src, dst, c).
 
-    walks = c(A→B) · c(B→C). Middle nodes with more than ``hot_rows``
-    rows on one side are salted: the larger side is spread by the far
-    end's hash and the smaller side copied to each salt. At most
-    ``max_hot`` nodes, the heaviest, are salted, so the list of them is
-    safely broadcast.
+    walks = c1 · c2 = c(A→B) · c(B→C). A middle node's paths are a grid of
+    its rows on either side. Both sides are dealt into parts of about
+    ``side_rows`` rows, and each pair of parts is a key of its own, so no task gets more than a bounded piece of a node's
+    paths. The copies this takes are few beside the paths themselves.
     """
     # Rows each node has on either side of the join, in one aggregate.
-    ends = first.select(F.col("dst").alias("node"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
-        second.select(F.col("src").alias("node"), F.lit(0).alias("i"), F.lit(1).alias("o"))
-    )
-    sides = ends.groupBy("node").agg(F.sum("i").alias("rin"), F.sum("o").alias("rout"))
-    big = F.greatest("rin", "rout")
-    # The heaviest nodes above hot_rows, at most max_hot of them: a top-k
-    # kept per task and merged once, so the broadcast list is bounded.
-    hot = (
-        sides.where(big > F.lit(hot_rows))
-        .orderBy(big.desc(), F.col("node"))
-        .limit(max_hot)
-        .select(
-            F.col("node").alias("mid"),
-            (F.col("rin") >= F.col("rout")).alias("split_in"),
-            F.least(F.lit(max_salts), F.ceil(big / F.lit(hot_rows))).cast("int").alias("salts"),
-        )
+    ends = first.select(F.col("dst").alias("mid"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
+        second.select(F.col("src").alias("mid"), F.lit(0).alias("i"), F.lit(1).alias("o"))
     )
-    hot = F.broadcast(hot)  # at most max_hot rows, by construction
-
-    def salted(side: DataFrame, far: str, split_here: Column) -> DataFrame:
-        tagged = side.join(hot, "mid", "left")
-        all_salts = F.sequence(F.lit(0), F.col("salts") - 1)
-        own_salt = F.array(F.pmod(F.xxhash64(far), F.col("salts")).cast("int"))
-        salt = (
-            F.when(F.col("salts").isNull(), F.array(F.lit(0)))
-            .when(split_here, own_salt)
-            .otherwise(all_salts)
-        )
-        return tagged.withColumn("salt", F.explode(salt)).drop("split_in", "salts")
-
-    a = salted(first.select(F.col("src").alias("person"), F.col("dst").alias("mid"), F.col("c").alias("c1")),
-               "person", F.col("split_in"))
-    b = salted(second.select(F.col("src").alias("mid"), F.col("dst").alias("fof"), F.col("c").alias("c2")),
-               "fof", ~F.col("split_in"))
-    return a.join(b, ["mid", "salt"]).select(
-        "person", "mid", "fof", (F.col("c1") * F.col("c2")).cast("bigint").alias("walks")
+    parts = [F.ceil(F.sum(c) / F.lit(side_rows)).cast("int").alias(n) for c, n in (("i", "parts_in"), ("o", "parts_out"))]
+    # Stored, so that its size is known when the joins with it are planned.
+    large = materialize(ends.groupBy("mid").agg(*parts).where("parts_in > 1 OR parts_out > 1"), "large-nodes")
+
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        cells = side.join(large, "mid", "left").withColumn(
+            own, F.pmod(F.monotonically_increasing_id(), F.greatest(F.coalesce(own, F.lit(1)), F.lit(1))).cast("int"))
+        return cells.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(F.coalesce(other, F.lit(1)), F.lit(1)) - 1)))
+
+    a = cut(first.select(F.col("src").alias("person"), F.col("dst").alias("mid"), F.col("c").alias("c1")),
+            "parts_in", "parts_out")
+    b = cut(second.select(F.col("src").alias("mid"), F.col("dst").alias("fof"), F.col("c").alias("c2")),
+            "parts_out", "parts_in")
+    return a.join(b, ["mid", "parts_in", "parts_out"]).select(
+        "person", "mid", "fof", "c1", "c2", (F.col("c1") * F.col("c2")).cast("bigint").alias("walks")
     )
 
 
@@ -157,7 +132,7 @@ def two_hop_paths(edges: DataFrame, src: str = "src", dst: str = "dst", **skew)
     A skew-safe self-join of the collapsed edge list on the middle node;
     see the module notes for how hot middle nodes are split.
     """
-    m = edge_multiplicity(edges, src, dst)
+    m = materialize(edge_multiplicity(edges, src, dst), "edges")
     return two_hop_join(m, m, **skew)
 
 
@@ -168,8 +143,12 @@ def friends_of_friends(edges: DataFrame, src: str = "src", dst: str = "dst", **s
     edges and walks through repeated edges all stay. The row count is the
     sum over nodes of in-degree × out-degree.
     """
-    p = two_hop_paths(edges, src, dst, **skew)
-    return p.select("person", "fof", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("walks"))).alias("__k")).drop("__k")
+    # First edges stay as they are and only second ones are collapsed, so no
+    # single row stands for the product of two counts.
+    second = materialize(edge_multiplicity(edges, src, dst), "edges")
+    first = _edges(edges, src, dst).withColumn("c", F.lit(1).cast("bigint"))
+    p = two_hop_join(first, second, **skew)
+    return p.select("person", "fof", F.explode(F.sequence(F.lit(1).cast("bigint"), "c2")).alias("__k")).drop("__k")
 
 
 def fof_walk_counts(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> DataFrame:
@@ -186,39 +165,18 @@ def fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> D
     )
 
 
-def approx_fof_reach(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    rsd: float = 0.01,
-    exact_below: int = 512,
-    **skew,
-) -> DataFrame:
+def approx_fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", log_registers: int = 14, **skew) -> DataFrame:
     """Per person with a walk: distinct friends of friends, estimated.
 
-    HyperLogLog++ sketches (relative standard error ``rsd``) are built per
-    person inside each task and merged, so (person, fof) pairs are never
-    shuffled or deduplicated for large reaches. For small reaches a sketch
-    can be off by one because two names share a register, which is a
-    large relative error, so persons whose estimate is at most
-    ``exact_below`` are counted exactly: the two-hop join is run again
-    with only their outgoing edges, and their distinct pairs are counted.
-    Above that size the estimate's error is a small fraction of a percent.
+    One sketch per person is built inside each task and merged, so (person,
+    fof) pairs are never shuffled or deduplicated for large reaches. Names
+    are hashed first, which counts an empty name too. The estimate's
+    relative error is about 1 / sqrt(2^log_registers), and small reaches
+    are exact but for hash collisions.
     """
-    m = edge_multiplicity(edges, src, dst)
-    est = two_hop_join(m, m, **skew).groupBy("person").agg(F.approx_count_distinct("fof", rsd).alias("__est"))
-    small = est.where(F.col("__est") <= F.lit(exact_below)).select(F.col("person").alias("src"))
-    mine = m.join(small, "src", "left_semi")
-    exact = (
-        two_hop_join(mine, m, **skew)
-        .select("person", "fof")
-        .distinct()
-        .groupBy("person")
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, "person", "left").select(
-        "person", F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("reach")
-    )
+    m = materialize(edge_multiplicity(edges, src, dst), "edges")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("fof"), log_registers))
+    return two_hop_join(m, m, **skew).groupBy("person").agg(sketch.cast("double").alias("reach"))
 
 
 def hop_distances(

@@ -75,7 +75,22 @@ def _attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str], keep_all
     if not by:
         # One row of bounds: a nested-loop join against a broadcast single row.
         return df.join(F.broadcast(b), on=F.lit(True), how=how)
-    return df.join(b, on=list(by), how=how)
+    return spread_join(df, b, by, how)
+
+
+SPREAD = 32  # parts that each key of a large side is dealt into
+
+
+def spread_join(df: DataFrame, per_key: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``df`` with ``per_key`` (one small row per key), each key in ``SPREAD`` parts.
+
+    A key with a large share of all rows then reaches many tasks, and what
+    follows does not inherit a partitioning by the key alone. The small rows
+    are copied to every part.
+    """
+    copies = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parts = df.withColumn("__part", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int"))
+    return parts.join(copies, [*by, "__part"], how).drop("__part")
 
 
 def assign_bars(

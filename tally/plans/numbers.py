@@ -9,8 +9,6 @@ large share of all lines is spread over every task.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tally.functions.numbers import (
     is_number_text,
     strict_integer,
 )
-from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max
+from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max, spread_join
 from tally.sources.tables import (
     accepted_bounds,
     dataset_checks,
@@ -31,6 +29,7 @@ from tally.sources.tables import (
     number_values,
     parse_integers,
     parse_numbers,
+    read_if_written,
     saved_bounds,
 )
 from tally.session import materialize
@@ -128,7 +127,7 @@ def _saved_bound_counts(
     v = number_values(number_lines)
     v = v.select("dataset", "bad", "x", *[c.alias(k) for k, c in extra.items()])
     bounds = accepted_bounds(bound_lines)
-    lab = v.join(bounds, "dataset").withColumn(
+    lab = spread_join(v, bounds, ["dataset"]).withColumn(
         "bar", F.when(is_finite("x"), bar_index(F.col("x"), F.col("lo"), F.col("hi"), n, cap=False))
     )
     unbinnable = is_finite("x") & F.col("bar").isNull()
@@ -193,7 +192,7 @@ def bounds_coverage(number_lines: DataFrame, bound_lines: DataFrame) -> DataFram
     """
     v = number_values(number_lines).where(~F.col("bad") & is_finite("x")).select("dataset", "x")
     b = accepted_bounds(bound_lines).select("dataset", "lo", "hi")
-    j = v.join(b, "dataset")
+    j = spread_join(v, b, ["dataset"])
     agg = j.groupBy("dataset").agg(
         F.first("lo").alias("saved_lo"),
         F.first("hi").alias("saved_hi"),
@@ -350,7 +349,7 @@ def request_bars_with(requests: DataFrame, values: DataFrame, bounds: DataFrame)
         F.when(is_own, F.col("hi_f")).otherwise(F.col("shi_f")).alias("hif"),
     ).where(F.col("lo").isNotNull() | F.col("lof").isNotNull())
 
-    j = vals.join(params, "dataset")
+    j = spread_join(vals, params, ["dataset"])
     n = F.col("n_bars")
     nd = n.cast("double")
     x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
@@ -408,7 +407,7 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- refresh
 
-REFRESH_CUTOFF = _dt.datetime(2026, 5, 1)
+REFRESH_CUTOFF = "2026-05-01 00:00:00"  # landing times carry no zone
 
 
 def refreshed_datasets(number_lines: DataFrame, seen_files: DataFrame) -> DataFrame:
@@ -431,38 +430,54 @@ def histogram_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     nl = load_table(spark, folder, "number_lines")
     # A file's lines share one landing time, so the files the last run
     # saw are those with a line landed before the cutoff.
-    seen = nl.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF)).select("dataset", "file").distinct()
+    seen = nl.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")).select("dataset", "file").distinct()
     return histograms_with_refresh_flags(nl, seen)
 
 
+def _replace_bars(spark: SparkSession, root: str) -> None:
+    """Replace ``root``/bars by the complete table in ``root``/bars.next."""
+    bars = spark.read.parquet(f"{root}/bars.next")
+    bars.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(f"{root}/bars")
+
+
+def _mark_pending(spark: SparkSession, root: str, pending: bool) -> None:
+    spark.range(1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{root}/pending")
+
+
 def refresh_histograms(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
-    """Bring saved histograms in ``out_dir`` up to date, rewriting only refreshed datasets.
+    """Bring saved histograms in ``out_dir`` up to date, recomputing only refreshed datasets.
 
     ``out_dir``/manifest lists the (dataset, file) pairs the last
     complete run saw and ``out_dir``/bars holds bar counts partitioned
-    by dataset. Only datasets with unseen files are recomputed, and
-    their partitions are replaced (dynamic partition overwrite); the
-    manifest is replaced last, so a stop before it simply redoes the
-    same datasets next time. Returns the refreshed datasets.
+    by dataset. Only datasets with unseen files are recomputed; one that
+    now fails loses its bars. The new table is first written beside the old
+    one and marked as pending, so a stop while it takes the old one's place
+    is made good by the next run. The manifest is replaced last, so a stop
+    before it redoes the same datasets. Returns the refreshed datasets.
     """
     spark = number_lines.sparkSession
     check_not_input(number_lines, out_dir)
-    manifest_path = f"{out_dir.rstrip('/')}/manifest"
-    bars_path = f"{out_dir.rstrip('/')}/bars"
-    try:
-        seen = spark.read.parquet(manifest_path)
-    except Exception:
+    root = out_dir.rstrip("/")
+    pending = read_if_written(spark, f"{root}/pending")
+    if pending is not None and pending.where("pending").count():
+        _replace_bars(spark, root)
+        _mark_pending(spark, root, False)
+    seen = read_if_written(spark, f"{root}/manifest")
+    if seen is None:
         seen = spark.createDataFrame([], "dataset string, file string")
     fresh = materialize(refreshed_datasets(number_lines, seen), "refreshed")
     if fresh.isEmpty():
         return fresh
-    subset = number_lines.join(fresh, "dataset", "left_semi")
-    bars = own_range_bars(subset, n_bars)
-    # Datasets that now fail keep an empty partition, so stale bars vanish.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    bars.write.mode("overwrite").partitionBy("dataset").parquet(bars_path)
-    number_lines.select("dataset", "file").distinct().write.mode("overwrite").parquet(manifest_path + ".next")
-    spark.read.parquet(manifest_path + ".next").write.mode("overwrite").parquet(manifest_path)
+    bars = own_range_bars(number_lines.join(fresh, "dataset", "left_semi"), n_bars)
+    saved = read_if_written(spark, f"{root}/bars", bars.schema)
+    if saved is not None:
+        bars = bars.unionByName(saved.join(fresh, "dataset", "left_anti"))
+    bars.write.mode("overwrite").parquet(f"{root}/bars.next")
+    _mark_pending(spark, root, True)
+    _replace_bars(spark, root)
+    number_lines.select("dataset", "file").distinct().write.mode("overwrite").parquet(f"{root}/manifest.next")
+    spark.read.parquet(f"{root}/manifest.next").write.mode("overwrite").parquet(f"{root}/manifest")
+    _mark_pending(spark, root, False)
     return fresh
 
 
@@ -534,11 +549,15 @@ def run_histogram_drop_bad_lines(number_lines: DataFrame, out_dir: str, n_bars:
 def run_calc_numbers(number_lines: DataFrame, bound_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
     """The binning job with outputs: ``bars/dataset=<name>`` in ascending bar
     order and ``rejected/`` (datasets whose bounds file is missing or not
-    exactly one valid line). Returns the rejected bounds files."""
+    exactly one valid line). Returns the rejected datasets with the number
+    of their bounds lines."""
     check_not_input(number_lines, out_dir)
+    check_not_input(bound_lines, out_dir)
     root = out_dir.rstrip("/")
     _write_dataset_lines(_bar_lines(saved_bounds_bars(number_lines, bound_lines, n_bars)), f"{root}/bars", ["bar"])
-    rejected = saved_bounds(bound_lines).where(~F.col("accepted")).select("dataset", "lines")
+    bounds = saved_bounds(bound_lines).select("dataset", "lines", "accepted")
+    rejected = number_lines.select("dataset").distinct().join(bounds, "dataset", "full").where(~F.coalesce("accepted", F.lit(False)))
+    rejected = rejected.select("dataset", F.coalesce("lines", F.lit(0)).alias("lines"))
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
     return rejected
 
@@ -546,7 +565,8 @@ def run_calc_numbers(number_lines: DataFrame, bound_lines: DataFrame, out_dir: s
 def run_request_batch(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame, out_dir: str) -> DataFrame:
     """Run every valid request; save ``bars/request=<id>`` as bar<TAB>n lines in
     ascending bar order and ``rejected/`` with reasons. Returns the rejections."""
-    check_not_input(number_lines, out_dir)
+    for table in (requests, number_lines, bound_lines):
+        check_not_input(table, out_dir)
     root = out_dir.rstrip("/")
     bars = request_bars(requests, number_lines, bound_lines)
     lines = _bar_lines(bars.withColumn("request", F.col("request_id").cast("string")), key="request")
@@ -610,7 +630,7 @@ def legacy_histogram(number_lines: DataFrame, n_bars: int = 5) -> DataFrame:
     bounds = stats.where((F.col("__bad1") == 0) & (F.col("__bad2") == 0) & F.col("lo").isNotNull()).select(
         "dataset", "lo", "hi"
     )
-    lab = v.join(bounds, "dataset").select(
+    lab = spread_join(v, bounds, ["dataset"]).select(
         "dataset", bar_index_float32(F.col("v").cast("float"), F.col("lo"), F.col("hi"), n).alias("bar")
     )
     counts = lab.groupBy("dataset", "bar").agg(F.count(F.lit(1)).alias("__n"))

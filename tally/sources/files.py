@@ -23,9 +23,12 @@ def _check_on_error(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per line of the text files at ``path``: column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str | list[str], line_sep: str | None = None) -> DataFrame:
+    """One row per line of the text files at ``path``: column ``line``.
+
+    Lines end at ``line_sep``; by default at LF, CRLF or a lone CR.
+    """
+    return spark.read.text(path, lineSep=line_sep).withColumnRenamed("value", "line")
 
 
 def _apply(lines: DataFrame, valid: Column, columns: dict[str, Column], what: str, on_error: str) -> DataFrame:
@@ -48,7 +51,8 @@ def parse_integer_lines(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     decimals, exponents, blank lines and out-of-range values are
     malformed.
     """
-    value, valid = strict_integer("line")
+    # Spark's text reader has dropped a byte-order mark at a file's start; any other is malformed.
+    value, valid = strict_integer("line", F.lit(0))
     return _apply(lines, valid, {"x": value}, "integer", on_error)
 
 

@@ -11,8 +11,10 @@ aggregates over the parsed table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.functions.numbers import (
     clean_number_text,
@@ -50,6 +52,20 @@ def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return df
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet.
+
+    Any other failure to read is an error.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def parse_numbers(number_lines: DataFrame) -> DataFrame:
     """Add ``valid`` and ``x`` (nearest double, -0.0, NaN and ±Infinity kept)."""
     clean = clean_number_text("line")

@@ -72,12 +72,12 @@ def test_hot_middle_nodes_are_salted_without_changing_results(spark):
     pairs += [(f"x{rng.randrange(50)}", f"x{rng.randrange(50)}") for _ in range(200)]
     e = edges(spark, pairs)
     expected = brute_walks(pairs)
-    salted = g.two_hop_paths(e, hot_rows=5, max_hot=1000, max_salts=8)
+    salted = g.two_hop_paths(e, side_rows=5)
     got = Counter()
     for r in salted.collect():
         got[(r.person, r.fof)] += r.walks
     assert got == expected
-    assert walk_pairs(g.friends_of_friends(e, hot_rows=5, max_salts=8)) == expected
+    assert walk_pairs(g.friends_of_friends(e, side_rows=5)) == expected
 
 
 def test_degrees_reach_and_hub_load(spark):
@@ -129,7 +129,7 @@ def test_large_reaches_use_the_sketch_within_five_percent(spark):
     pairs += [(f"m{j}", f"c{k}") for j in range(5) for k in range(j * 1000, j * 1000 + 3000)]
     e = edges(spark, pairs)
     exact = {f"p{i}": 3000 + 1000 * i for i in range(5)}
-    got = {r.person: r.reach for r in g.approx_fof_reach(e, exact_below=512).collect() if r.person.startswith("p")}
+    got = {r.person: r.reach for r in g.approx_fof_reach(e).collect() if r.person.startswith("p")}
     assert set(got) == set(exact)
     assert all(abs(got[p] - exact[p]) <= 0.05 * exact[p] for p in exact), got
 
@@ -146,3 +146,17 @@ def test_default_thresholds_split_a_real_hub(spark):
     # 250,001 edges into the hub times 3 out of it; u1 also walks hub <- u1 -> hub.
     assert by_mid["hub"] == 250_001 * 3
     assert g.friends_of_friends(e).count() == sum(by_mid.values())
+
+
+def test_repeated_edges_give_every_walk(spark):
+    from pyspark.sql import functions as F
+
+    pairs = spark.createDataFrame([("A", "B", 3000), ("B", "C", 50)], "src string, dst string, n int")
+    repeated = pairs.select("src", "dst", F.explode(F.sequence(F.lit(1), "n"))).drop("col")
+    got = g.friends_of_friends(repeated, side_rows=100).groupBy("person", "fof").count().collect()
+    assert [tuple(r) for r in got] == [("A", "C", 150_000)]
+
+
+def test_empty_names_count_in_approximate_reach(spark):
+    e = edges(spark, [("A", "B"), ("B", ""), ("B", "C")])
+    assert {r.person: r.reach for r in g.approx_fof_reach(e).collect()} == {"A": 2.0}

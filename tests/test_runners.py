@@ -134,3 +134,51 @@ def test_lenient_runner_quarantines_skipped_lines(spark, tmp_out):
     bad = numbers.run_histogram_drop_bad_lines(nl, f"{tmp_out}/out").collect()
     assert [(r.file, r.line_no, r.line) for r in bad] == [("1.txt", 2, "N/A")]
     assert [r.value for r in spark.read.text(f"{tmp_out}/out/bars/dataset=a").collect()] == ["0\t1", "9\t1"]
+
+
+def _lines(spark, rows):
+    """(dataset, file, line) made up for the tests, as a number_lines table."""
+    import datetime as dt
+    t = dt.datetime(2026, 4, 1)
+    full = [(i, d, f, i, line, t, t) for i, (d, f, line) in enumerate(rows, 1)]
+    return spark.createDataFrame(full, "line_id bigint, dataset string, file string, line_no int, line string, written_at timestamp, landed_at timestamp")
+
+
+def _bounds(spark, rows):
+    import datetime as dt
+    full = [(i, d, "part-r-00000", 1, line, dt.datetime(2026, 4, 1)) for i, (d, line) in enumerate(rows, 1)]
+    return spark.createDataFrame(full, "line_id bigint, dataset string, file string, line_no int, line string, written_at timestamp")
+
+
+def test_binning_job_refuses_to_overwrite_its_bounds(spark, tmp_out):
+    _bounds(spark, [("a", "1\t0.0 4.0")]).write.parquet(f"{tmp_out}/bars")
+    stored = spark.read.parquet(f"{tmp_out}/bars")
+    with pytest.raises(ValueError, match="refusing"):
+        numbers.run_calc_numbers(_lines(spark, [("a", "f", "1")]), stored, tmp_out)
+    assert stored.count() == 1
+
+
+def test_binning_job_reports_datasets_without_bounds(spark, tmp_out):
+    lines = _lines(spark, [("a", "f", "1"), ("b", "f", "1")])
+    rejected = numbers.run_calc_numbers(lines, _bounds(spark, [("a", "1\t0.0 4.0")]), tmp_out)
+    assert [tuple(r) for r in rejected.collect()] == [("b", 0)]
+
+
+def test_refresh_drops_bars_of_a_dataset_that_now_fails(spark, tmp_out):
+    rows = [("a", "f1", "1"), ("a", "f1", "2"), ("007", "f1", "3"), ("007", "f1", "4")]
+    numbers.refresh_histograms(_lines(spark, rows), tmp_out)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    numbers.refresh_histograms(_lines(spark, [*rows, ("a", "f2", "not a number")]), tmp_out)
+    schema = "bar bigint, n bigint, dataset string"
+    assert {r.dataset for r in spark.read.schema(schema).parquet(f"{tmp_out}/bars").collect()} == {"007"}
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_refresh_finishes_an_interrupted_replacement(spark, tmp_out):
+    lines = _lines(spark, [("a", "f1", "1"), ("a", "f1", "2")])
+    numbers.refresh_histograms(lines, tmp_out)
+    whole = spark.read.parquet(f"{tmp_out}/bars").count()
+    numbers._mark_pending(spark, tmp_out, True)
+    spark.read.parquet(f"{tmp_out}/bars.next").limit(0).write.mode("overwrite").parquet(f"{tmp_out}/bars")
+    numbers.refresh_histograms(lines, tmp_out)
+    assert spark.read.parquet(f"{tmp_out}/bars").count() == whole > 0
