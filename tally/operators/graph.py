@@ -6,11 +6,9 @@ partial/final aggregate, so repeated lines cost one shuffled row per
 task instead of one per line.
 
 The two-hop join is where skew bites: a middle node B pairs every edge
-into B with every edge out of B, all under the join key B. Middle nodes
-that hold more than ``hot_rows`` edge rows on one side are split: that
-side is spread over salts by the far end's hash and the other side is
-copied to each salt. Only the ``max_hot`` heaviest such nodes are
-split, so the table naming them is broadcast with that proven bound.
+into B with every edge out of B, all under the join key B. Nodes with many
+edges are cut into parts on both sides, and each pair of parts is joined
+under a key of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.histograms import spread_join
 from tally.session import checkpoint_dir, materialize
 
 
@@ -58,6 +57,25 @@ def degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     )
 
 
+def neighbor_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Per node: edges out and in, and distinct neighbours each way.
+
+    Repeated edges are collapsed first, so every row left is one neighbour
+    seen from either end and both counts come from a single aggregate.
+    """
+    none = F.lit(0).cast("bigint")
+    both = F.array(
+        F.struct(F.col("src").alias("node"), F.col("c").alias("o"), none.alias("i")),
+        F.struct(F.col("dst").alias("node"), none.alias("o"), F.col("c").alias("i")),
+    )
+    return edge_multiplicity(edges, src, dst).select(F.inline(both)).groupBy("node").agg(
+        F.sum("o").alias("out_degree"),
+        F.sum("i").alias("in_degree"),
+        F.count_if(F.col("o") > 0).alias("out_neighbors"),
+        F.count_if(F.col("i") > 0).alias("in_neighbors"),
+    )
+
+
 def hub_walk_load(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Per middle node: in_degree, out_degree and walks = their product.
 
@@ -101,8 +119,9 @@ def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096) ->
 
     walks = c1 · c2 = c(A→B) · c(B→C). A middle node's paths are a grid of
     its rows on either side. Both sides are dealt into parts of about
-    ``side_rows`` rows, and each pair of parts is a key of its own, so no task gets more than a bounded piece of a node's
-    paths. The copies this takes are few beside the paths themselves.
+    ``side_rows`` rows, and each pair of parts is a key of its own, so no
+    task gets more than a bounded piece of a node's paths. The copies this
+    takes are few beside the paths themselves.
     """
     # Rows each node has on either side of the join, in one aggregate.
     ends = first.select(F.col("dst").alias("mid"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
@@ -219,3 +238,112 @@ def hop_distances(
         visited = visited.unionByName(reached.select("node", F.lit(hops).alias("hops")))
         frontier = reached
     return visited
+
+
+_FORTH, _BACK = 1, 2  # bits of a pair's links, seen from its first node
+
+
+def _turned(links: Column) -> Column:
+    """The links of a pair seen from its other node."""
+    return F.when(links == _FORTH, _BACK).when(links == _BACK, _FORTH).otherwise(links)
+
+
+def circle_ties(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Per node with a friend: friends, and ties = friends who are friends of friends of the node.
+
+    B is a friend of A when an edge leads from A to B; ties counts the
+    ordered pairs (B, C) of A's friends with an edge from B to C. Repeated
+    edges and self-loops add nothing.
+
+    Every tie lies in a triangle. Each triangle is found once, from its node
+    with the fewest neighbours: seen from there, no node has more than about
+    sqrt(2 · edges) neighbours to pair up, however large a hub it is.
+    """
+    e = _edges(edges, src, dst).where("src <> dst").distinct()
+    first = F.col("src") < F.col("dst")
+    pairs = e.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.bit_or(F.when(first, _FORTH).otherwise(_BACK)).alias("links")
+    )
+    pairs = materialize(pairs, "linked-pairs")
+    size = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+    sized = spread_join(pairs, size.select(F.col("node").alias("a"), F.col("size").alias("size_a")), ["a"])
+    sized = spread_join(sized, size.select(F.col("node").alias("b"), F.col("size").alias("size_b")), ["b"])
+    a_is_low = F.col("size_a") <= F.col("size_b")  # a sorts before b, which settles equal sizes
+    ranked = materialize(sized.select(
+        F.when(a_is_low, F.col("a")).otherwise(F.col("b")).alias("low"),
+        F.when(a_is_low, F.col("b")).otherwise(F.col("a")).alias("high"),
+        F.when(a_is_low, F.col("links")).otherwise(_turned(F.col("links"))).alias("c"),
+    ), "ranked-pairs")
+
+    corners = two_hop_join(
+        ranked.select(F.col("high").alias("src"), F.col("low").alias("dst"), "c"),
+        ranked.select(F.col("low").alias("src"), F.col("high").alias("dst"), "c"),
+    ).where(F.col("person") < F.col("fof"))
+    triangles = corners.join(pairs, (F.col("person") == F.col("a")) & (F.col("fof") == F.col("b")))
+
+    def ties(node: str, to_one: Column, to_other: Column, between: Column) -> Column:
+        return F.struct(F.col(node).alias("person"),
+                        F.when(to_one & to_other, F.bit_count(between)).otherwise(0).alias("ties"))
+
+    def has(links: str, bit: int) -> Column:
+        return F.col(links).bitwiseAND(F.lit(bit)) > 0
+
+    found = triangles.select(F.inline(F.array(
+        ties("mid", has("c1", _FORTH), has("c2", _FORTH), F.col("links")),
+        ties("person", has("c1", _BACK), has("links", _FORTH), F.col("c2")),
+        ties("fof", has("c2", _BACK), has("links", _BACK), F.col("c1")),
+    ))).groupBy("person").agg(F.sum("ties").alias("ties"))
+    friends = e.groupBy(F.col("src").alias("person")).agg(F.count(F.lit(1)).alias("friends"))
+    return friends.join(found, "person", "left").select(
+        "person", "friends", F.coalesce("ties", F.lit(0)).cast("bigint").alias("ties")
+    )
+
+
+def page_rank(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    damping: float = 0.85,
+    accuracy: float = 0.005,
+    part_edges: int = 100_000,
+) -> DataFrame:
+    """(node, rank): PageRank of every node, each within ``accuracy`` of its true value.
+
+    Ranks sum to 1. A repeated edge counts once per occurrence and nodes
+    without outgoing edges share their rank evenly among all nodes. That even
+    share only scales the ranks, so the iteration solves y = 1 + damping · A y
+    over the real edges and divides by the sum at the end. It stops once no
+    y changes by more than ``accuracy``, which bounds the distance of each y
+    from its limit by ``accuracy`` times that limit.
+
+    Each round is written to the checkpoint folder. Nodes with more than
+    ``part_edges`` outgoing neighbours are cut into parts, so no task gets
+    all edges of a hub. Only a few totals per round reach the driver.
+    """
+    links = materialize(edge_multiplicity(edges, src, dst), "links")
+    sizes = materialize(neighbor_degrees(edges, src, dst).select(
+        "node", "out_degree", F.ceil(F.col("out_neighbors") / part_edges).cast("int").alias("parts")), "link-sizes")
+    weighted = spread_join(links, sizes.withColumnRenamed("node", "src"), ["src"]).select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
+        (F.col("c") * damping / F.col("out_degree")).alias("weight"))
+    weighted = materialize(weighted, "weighted-links")
+
+    ranks = sizes.select("node", "parts", F.lit(1.0).alias("y"))
+    scale = 1.0
+    while True:
+        now = ranks.withColumn("y", F.col("y") * scale)
+        senders = now.where("parts > 0").select(
+            F.col("node").alias("src"), "y", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        received = weighted.join(senders, ["src", "part"]).select(
+            F.col("dst").alias("node"), F.lit(0).alias("parts"), (F.col("weight") * F.col("y")).alias("y"), F.lit(0.0).alias("old"))
+        own = now.select("node", "parts", F.lit(1.0).alias("y"), F.col("y").alias("old"))
+        ranks = materialize(received.unionByName(own).groupBy("node").agg(
+            F.max("parts").alias("parts"), F.sum("y").alias("y"), F.sum("old").alias("old")), "ranks")
+        seen = ranks.agg(
+            F.count(F.lit(1)).alias("nodes"), F.sum("y").alias("total"),
+            F.sum(F.when(F.col("parts") > 0, F.col("y")).otherwise(0.0)).alias("sent"),
+            F.max(F.abs(F.col("y") - F.col("old"))).alias("change")).first()
+        if not seen["nodes"] or seen["change"] <= accuracy:
+            return ranks.select("node", (F.col("y") / F.lit(seen["total"]).cast("double")).alias("rank"))
+        # The true y has total = nodes + damping · sent: start the next round from there.
+        scale = seen["nodes"] / (seen["total"] - damping * seen["sent"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.operators import graph as g
 from tally.operators.histograms import histogram
 from tally.sources.tables import follow_edges, follow_quarantine, load_table, parse_follows
-from tally.sources.writers import check_not_input, pairs_line
+from tally.sources.writers import check_not_input, pairs_line, write_pairs
 
 HUB = "kestrel.prime"
 
@@ -72,6 +72,21 @@ def hub_walk_load(spark: SparkSession, folder: str) -> DataFrame:
     return g.hub_walk_load(_follow(spark, folder))
 
 
+def neighbor_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handle: edges out and in, and distinct neighbours each way."""
+    return g.neighbor_degrees(_follow(spark, folder))
+
+
+def friend_circle_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: friends, and how many of them are friends of one another."""
+    return g.circle_ties(_follow(spark, folder))
+
+
+def follow_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handle: its influence, as being followed by influential handles counts for more."""
+    return g.page_rank(_follow(spark, folder))
+
+
 def follow_distance_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Hop distance of every handle reachable from the hub handle."""
     return g.hop_distances(_follow(spark, folder), HUB)
@@ -139,6 +154,21 @@ def run_friends_of_friends(follow_lines: DataFrame, out_dir: str) -> DataFrame:
     return bad
 
 
+def run_follow_influence(follow_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The influence job with its outputs under ``out_dir``.
+
+    ``ranks/`` gets one node<TAB>rank line per handle and ``quarantine/``
+    the lines that are not edges; both folders are replaced, and a folder
+    holding the input is refused. Returns the quarantine.
+    """
+    check_not_input(follow_lines, out_dir)
+    root = out_dir.rstrip("/")
+    write_pairs(g.page_rank(follow_edges(follow_lines)), "node", "rank", f"{root}/ranks")
+    bad = follow_quarantine(follow_lines)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return bad
+
+
 # ------------------------------------------------------------ DuckDB SQL
 # Statements of what the queries above return, over the tables registered
 # as views under their own names.
@@ -185,6 +215,16 @@ SELECT person, sum(walks)::BIGINT AS walks, count(*) AS reach FROM w GROUP BY pe
 i AS (SELECT dst AS node, count(*) AS in_degree FROM edges GROUP BY 1),
 o AS (SELECT src AS node, count(*) AS out_degree FROM edges GROUP BY 1)
 SELECT node, in_degree, out_degree, in_degree * out_degree AS walks FROM i JOIN o USING (node)""",
+    "neighbor_degree_summary": f"""WITH {FOLLOW_EDGES_SQL},
+ends AS (SELECT src AS node, dst AS o, NULL AS i FROM edges UNION ALL SELECT dst, NULL, src FROM edges)
+SELECT node, count(o) AS out_degree, count(i) AS in_degree,
+       count(DISTINCT o) AS out_neighbors, count(DISTINCT i) AS in_neighbors FROM ends GROUP BY node""",
+    "friend_circle_ties": f"""WITH {FOLLOW_EDGES_SQL},
+f AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+t AS (SELECT ab.src AS person, count(*) AS ties
+      FROM f ab JOIN f bc ON ab.dst = bc.src JOIN f ac ON ac.src = ab.src AND ac.dst = bc.dst GROUP BY 1)
+SELECT src AS person, count(*) AS friends, coalesce(min(ties), 0) AS ties
+FROM f LEFT JOIN t ON f.src = t.person GROUP BY src""",
     "follower_count_histogram": f"""WITH {FOLLOW_EDGES_SQL},
 nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
 d AS (SELECT node, (SELECT count(*) FROM edges e WHERE e.dst = nodes.node)::DOUBLE AS x FROM nodes),

@@ -21,6 +21,7 @@ from tally.functions.numbers import (
     strict_integer,
 )
 from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max, spread_join
+from tally.operators.ordering import totals_before
 from tally.sources.tables import (
     accepted_bounds,
     dataset_checks,
@@ -106,6 +107,49 @@ def number_line_bars(spark: SparkSession, folder: str) -> DataFrame:
     return lab.select("line_id", "dataset", "bar")
 
 
+def equal_count_bars(number_lines: DataFrame, n_bars: int = 5) -> DataFrame:
+    """dataset, bar, lo, hi, n: each clean dataset cut into bars of near-equal count.
+
+    A value's bar is floor(n_bars · L / N) for the L smaller ones among the
+    dataset's N finite values, so equal values share a bar. Values are counted
+    first, which leaves one row per distinct value to put in order.
+    """
+    n = check_n_bars(n_bars)
+    v = number_values(number_lines).where(F.col("bad") | is_finite("x"))
+    # Bad lines stay as one row of no weight, to fail their dataset at the end.
+    values = v.groupBy("dataset", "x").agg(F.count("x").alias("c"))
+    placed = totals_before(values, ["dataset"], "x", "c")
+    bars = placed.withColumn("bar", F.when(F.col("c") > 0, F.expr(f"({n} * before) div total")))
+    bars = bars.groupBy("dataset", "bar").agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("c").cast("bigint").alias("n"))
+    failed = F.count_if(F.col("bar").isNull()).over(Window.partitionBy("dataset")) > 0
+    return bars.withColumn("__failed", failed).where(~F.col("__failed")).drop("__failed")
+
+
+def equal_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """5 bars of near-equal count per dataset, failing datasets with bad lines."""
+    return equal_count_bars(load_table(spark, folder, "number_lines"), 5)
+
+
+def daily_ranges(number_lines: DataFrame) -> DataFrame:
+    """Per dataset and landing day: the day's range, the range so far, and whether it widened.
+
+    Bad lines are skipped. Lines without a landing time count as one day
+    before all others. The running range covers one row per day.
+    """
+    v = number_values(number_lines)
+    days = min_max(v.select("dataset", utc_day(v, "landed_at").alias("day"), "x"), "x", by=["dataset", "day"])
+    by_day = Window.partitionBy("dataset").orderBy("day")
+    so_far = days.select("*", F.min("lo").over(by_day).alias("range_lo"), F.max("hi").over(by_day).alias("range_hi"))
+    widened = (F.col("range_lo") < F.lag("range_lo").over(by_day)) | (F.col("range_hi") > F.lag("range_hi").over(by_day))
+    return so_far.withColumn("widened", F.coalesce(widened, F.lit(False)))
+
+
+def dataset_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's range per landing day, and the days on which its range widened."""
+    return daily_ranges(load_table(spark, folder, "number_lines"))
+
+
 # -------------------------------------------------------------- saved bounds
 
 
@@ -532,6 +576,19 @@ def run_histogram_flow(number_lines: DataFrame, out_dir: str, n_bars: int = 5, p
     return failed
 
 
+def run_equal_count_histogram(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
+    """The equal-count job with outputs: ``bars/dataset=<name>`` (bar<TAB>n lines
+    in ascending bar order) and ``failed/`` (datasets with bad lines and their
+    first bad line). Replaces both folders, refuses one that holds the input,
+    and returns the failure report."""
+    check_not_input(number_lines, out_dir)
+    root = out_dir.rstrip("/")
+    _write_dataset_lines(_bar_lines(equal_count_bars(number_lines, n_bars)), f"{root}/bars", ["bar"])
+    failed = dataset_checks(number_lines).where(F.col("bad_lines") > 0)
+    failed.write.mode("overwrite").parquet(f"{root}/failed")
+    return failed
+
+
 def run_histogram_drop_bad_lines(number_lines: DataFrame, out_dir: str, n_bars: int = 10) -> DataFrame:
     """The lenient histogram job with outputs: ``bars/dataset=<name>`` in
     ascending bar order over each dataset's own range, bad lines skipped,
@@ -583,13 +640,14 @@ def run_request_batch(requests: DataFrame, number_lines: DataFrame, bound_lines:
 def strict_integer_load(number_lines: DataFrame) -> DataFrame:
     """(dataset, file, line_no, x) with every line a strict 32-bit integer.
 
-    The load fails on the first malformed line it meets, quoting the line
-    and where it came from.
+    The load fails if any line is malformed, quoting the first one by
+    dataset, file and line number. It is looked up before any row is passed on.
     """
     value, valid = strict_integer("line", "line_no")
-    where = F.concat(F.lit("malformed integer line in "), F.col("dataset"), F.lit(" "), F.col("file"), F.lit(":"),
-                     F.col("line_no").cast("string"), F.lit(": '"), F.col("line"), F.lit("'"))
-    return number_lines.select("dataset", "file", "line_no", F.when(valid, value).otherwise(F.raise_error(where)).alias("x"))
+    text = F.format_string("malformed integer line in %s %s:%d: '%s'", "dataset", "file", "line_no", "line")
+    first_bad = number_lines.where(~valid).agg(F.min_by(text, F.struct("dataset", "file", "line_no")).alias("__bad"))
+    x = F.when(F.col("__bad").isNull(), value).otherwise(F.raise_error(F.col("__bad")))
+    return number_lines.crossJoin(F.broadcast(first_bad)).select("dataset", "file", "line_no", x.alias("x"))
 
 
 # ------------------------------------------------------- legacy reproduction
@@ -700,6 +758,18 @@ WHERE isfinite(x) AND dataset NOT IN (SELECT dataset FROM failed) GROUP BY ALL""
 ORACLE_SQL = {
     "histogram_flow": _own_range_sql(5, skip_bad=False),
     "histogram_drop_bad_lines": _own_range_sql(10, skip_bad=True),
+    "equal_count_histogram": f"""WITH {NUMBER_VALUES_SQL},
+ok AS (SELECT dataset FROM v GROUP BY dataset HAVING NOT bool_or(bad)),
+r AS (SELECT dataset, x, rank() OVER (PARTITION BY dataset ORDER BY x) - 1 AS smaller,
+             count(*) OVER (PARTITION BY dataset) AS total
+      FROM v JOIN ok USING (dataset) WHERE isfinite(x))
+SELECT dataset, (5 * smaller) // total AS bar, min(x) AS lo, max(x) AS hi, count(*) AS n FROM r GROUP BY ALL""",
+    "dataset_drift_by_day": f"""WITH {NUMBER_VALUES_SQL},
+d AS (SELECT dataset, CAST(landed_at AS DATE) AS day, min(x) AS lo, max(x) AS hi FROM v WHERE isfinite(x) GROUP BY ALL),
+r AS (SELECT *, min(lo) OVER w AS range_lo, max(hi) OVER w AS range_hi FROM d
+      WINDOW w AS (PARTITION BY dataset ORDER BY day NULLS FIRST))
+SELECT *, coalesce(range_lo <> lag(range_lo) OVER w OR range_hi <> lag(range_hi) OVER w, false) AS widened
+FROM r WINDOW w AS (PARTITION BY dataset ORDER BY day NULLS FIRST)""",
     "num_min_max": f"""WITH {NUMBER_VALUES_SQL}
 SELECT dataset, min(x) FILTER (WHERE isfinite(x)) AS lo, max(x) FILTER (WHERE isfinite(x)) AS hi
 FROM v GROUP BY dataset HAVING NOT bool_or(bad) AND count(*) FILTER (WHERE isfinite(x)) > 0""",

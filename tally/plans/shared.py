@@ -14,7 +14,7 @@ from tally.operators.histograms import (
     sum_bar_counts,
 )
 from tally.sources.tables import load_table
-from tally.sources.writers import bounds_line, pairs_line
+from tally.sources.writers import bounds_line, check_not_input, pairs_line, write_bounds, write_sorted
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +81,18 @@ def customer_bounds_line(spark: SparkSession, folder: str) -> DataFrame:
     return customer_bounds_lines(load_table(spark, folder, "customer"))
 
 
+def run_price_histogram(lineitem: DataFrame, out_dir: str, n_bars: int = 12) -> None:
+    """Write the price histogram to one text file of bar<TAB>n lines in bar order, replacing ``out_dir``."""
+    check_not_input(lineitem, out_dir)
+    write_sorted(histogram(lineitem, "l_extendedprice", n_bars), "bar", "n", out_dir)
+
+
+def run_customer_bounds(customer: DataFrame, out_dir: str) -> None:
+    """Save the customer balances' bounds as the only line in ``out_dir``, replacing it."""
+    check_not_input(customer, out_dir)
+    write_bounds(min_max(customer, "c_acctbal"), out_dir)
+
+
 # ------------------------------------------------------------ DuckDB SQL
 # Statements of what the queries above return, over the tables registered
 # as views under their own names.

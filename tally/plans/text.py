@@ -8,16 +8,17 @@ CR is dropped from each line first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import awk_compare_key, words_of
-from tally.operators.histograms import histogram
+from tally.operators.histograms import histogram, spread_join
 from tally.operators.ordering import sorted_positions
 from tally.operators import words as wordops
 from tally.operators.words import count_runs, split_words, word_count, word_stream
+from tally.session import materialize
 from tally.sources.tables import load_table, text_of_lines
-from tally.sources.writers import check_not_input, pairs_line, write_lines, write_sorted
+from tally.sources.writers import check_not_input, pairs_line, write_lines, write_pairs, write_sorted
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,29 @@ def doc_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return word_count(line_words(_lines(spark, folder), ("doc",)), by=["doc"]).select("doc", "word", "n")
 
 
+def keywords(lines: DataFrame, limit: int = 10) -> DataFrame:
+    """doc, rank, word, n, score: the ``limit`` most characteristic words of each document.
+
+    A word's score is n · ln(D / df) for its n occurrences in the document, D
+    documents and df documents that hold it; words found everywhere are left
+    out. Scores equal to six decimals rank by word.
+    """
+    counts = materialize(word_count(line_words(lines, ("doc",)), by=["doc"]), "doc-words")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    total = lines.select("doc").distinct().agg(F.count(F.lit(1)).alias("docs"))  # one row
+    rare = spread.crossJoin(F.broadcast(total)).where("df < docs").select(
+        "word", F.ln(F.col("docs") / F.col("df")).alias("weight"))
+    scored = spread_join(counts, rare, ["word"]).withColumn("score", F.col("n") * F.col("weight"))
+    best = Window.partitionBy("doc").orderBy(F.round("score", 6).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select(
+        "doc", "rank", "word", "n", "score")
+
+
+def doc_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document is about: its ten most characteristic words."""
+    return keywords(_lines(spark, folder))
+
+
 def sorted_count_lines(counts: DataFrame, sep: str = " ") -> DataFrame:
     """(pos, line) with line = word<sep>n, in binary word order."""
     lines = counts.select("word", pairs_line("word", "n", sep).alias("line"))
@@ -88,8 +112,7 @@ def documents_split_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus word counts over the shared documents."""
-    docs = load_table(spark, folder, "documents", spread=True)
-    return word_count(docs.select(F.explode(words_of("text")).alias("word")))
+    return document_word_counts(load_table(spark, folder, "documents", spread=True))
 
 
 def documents_count_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +120,23 @@ def documents_count_runs(spark: SparkSession, folder: str) -> DataFrame:
     return wordops.count_runs_per_row(load_table(spark, folder, "documents", spread=True), "text", keep=("doc_id",))
 
 
+def document_word_counts(documents: DataFrame) -> DataFrame:
+    """word and n over the whole texts of ``documents``."""
+    return word_count(documents.select(F.explode(words_of("text")).alias("word")))
+
+
 def documents_word_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus word counts of the shared documents as word<TAB>count lines."""
-    docs = load_table(spark, folder, "documents", spread=True)
-    counts = word_count(docs.select(F.explode(words_of("text")).alias("word")))
+    counts = document_word_counts(load_table(spark, folder, "documents", spread=True))
     return counts.select(pairs_line("word", "n", "\t").alias("line"))
 
 
+def run_document_word_count(documents: DataFrame, out_dir: str) -> None:
+    """Write one word<TAB>n line per distinct word of ``documents``, replacing ``out_dir``."""
+    check_not_input(documents, out_dir)
+    write_pairs(document_word_counts(documents), "word", "n", out_dir)
+
+
 def run_word_count(text_lines: DataFrame, out_dir: str) -> None:
     """Write one word<SPACE>n line per distinct word, replacing ``out_dir``."""
     counts = word_count(line_words(text_of_lines(text_lines)))
@@ -185,6 +218,14 @@ ORACLE_SQL = {
     "split_text_lines": f"WITH {LINE_WORDS_SQL} SELECT doc, pos, word FROM words",
     "word_count_job": f"WITH {LINE_WORDS_SQL} SELECT word, count(*) AS n FROM words GROUP BY word",
     "doc_word_counts": f"WITH {LINE_WORDS_SQL} SELECT doc, word, count(*) AS n FROM words GROUP BY doc, word",
+    "doc_keywords": f"""WITH {LINE_WORDS_SQL},
+c AS (SELECT doc, word, count(*) AS n FROM words GROUP BY doc, word),
+df AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+s AS (SELECT doc, word, n, n * ln((SELECT count(DISTINCT doc) FROM tl) / df) AS score
+      FROM c JOIN df USING (word) WHERE df < (SELECT count(DISTINCT doc) FROM tl)),
+r AS (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY round(score, 6) DESC, word)::INTEGER AS rank, word, n, score
+      FROM s)
+SELECT * FROM r WHERE rank <= 10""",
     "word_runs_job": _runs(LINE_WORDS_SQL, "doc"),
     "word_count_sorted_lines": f"""WITH {LINE_WORDS_SQL},
 c AS (SELECT word, count(*) AS n FROM words GROUP BY word)

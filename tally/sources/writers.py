@@ -7,31 +7,23 @@ would otherwise delete the input before reading it.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _qualified(df: DataFrame, path: str) -> str:
-    """``path`` with scheme and authority, as the file system names it."""
-    try:
-        jvm = df.sparkSession._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = df.sparkSession._jsc.hadoopConfiguration()
-        return str(hpath.getFileSystem(conf).makeQualified(hpath).toString()).rstrip("/")
-    except Exception:  # no JVM gateway (Spark Connect): compare local paths as given
-        path = path[len("file:"):] if path.startswith("file:") else path
-        return "file:" + os.path.abspath(path).rstrip("/")
-
-
 def check_not_input(df: DataFrame, path: str) -> None:
     """ValueError when ``path`` is, or contains, a file that ``df`` reads."""
-    out = _qualified(df, path)
-    for f in df.inputFiles():
-        q = _qualified(df, f)
-        if q == out or q.startswith(out + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it holds input file {f}")
+    files = df.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        there = files.load(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    held = set(there).intersection(df.inputFiles())
+    if held:
+        raise ValueError(f"refusing to overwrite {path}: it holds input file {min(held)}")
 
 
 def write_lines(lines: DataFrame, path: str, source: DataFrame | None = None) -> None:
@@ -66,16 +58,10 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str, sep: str = "\t")
 def write_sorted(df: DataFrame, key: str, value: str, path: str, sep: str = "\t", num_files: int = 1) -> None:
     """Write key/value lines in ascending key order.
 
-    The sort is a range-partitioned parallel sort. With one file the
-    sorted partitions are concatenated in order by a single writer;
-    with several, each range partition is one file and the file names
-    follow the key order.
+    One file is sorted by the task that writes it, which spills to disk
+    where it must. With several, each holds one range of keys and the file
+    names follow the key order.
     """
-    ordered = df.orderBy(F.col(key).asc_nulls_first())
-    lines = ordered.select(pairs_line(key, value, sep).alias("value"))
-    lines = lines.coalesce(1) if num_files == 1 else lines
-    if num_files > 1:
-        lines = df.repartitionByRange(num_files, F.col(key)).sortWithinPartitions(key).select(
-            pairs_line(key, value, sep).alias("value")
-        )
+    parts = df.repartition(1) if num_files == 1 else df.repartitionByRange(num_files, F.col(key))
+    lines = parts.sortWithinPartitions(F.col(key).asc_nulls_first()).select(pairs_line(key, value, sep).alias("value"))
     write_lines(lines, path, df)

@@ -160,3 +160,41 @@ def test_repeated_edges_give_every_walk(spark):
 def test_empty_names_count_in_approximate_reach(spark):
     e = edges(spark, [("A", "B"), ("B", ""), ("B", "C")])
     assert {r.person: r.reach for r in g.approx_fof_reach(e).collect()} == {"A": 2.0}
+
+
+def test_ties_of_a_small_circle(spark):
+    e = [("A", "B"), ("A", "C"), ("B", "C"), ("A", "B"), ("C", "C"), ("D", "A"), ("B", "A"), ("C", "B")]
+    got = {tuple(r) for r in g.circle_ties(spark.createDataFrame(e, "src string, dst string")).collect()}
+    assert got == {("A", 2, 2), ("B", 2, 1), ("C", 1, 0), ("D", 1, 0)}
+
+
+def exact_ranks(edges, damping=0.85):
+    """PageRank by solving its linear system."""
+    import numpy as np
+    nodes = sorted({n for e in edges for n in e})
+    at = {n: i for i, n in enumerate(nodes)}
+    m = np.zeros((len(nodes), len(nodes)))
+    for a, b in edges:
+        m[at[b], at[a]] += 1
+    sent = m.sum(axis=0)
+    m = np.where(sent > 0, m / np.maximum(sent, 1), 1 / len(nodes))
+    r = np.linalg.solve(np.eye(len(nodes)) - damping * m, np.full(len(nodes), (1 - damping) / len(nodes)))
+    return dict(zip(nodes, r))
+
+
+def test_page_rank_matches_the_linear_system(spark):
+    # A closed pair, a self-loop, repeats, a hub, an empty name and ends without outgoing edges.
+    edges = [("x", "y"), ("y", "x"), ("x", "x"), ("a", "hub"), ("b", "hub"), ("b", "hub"), ("b", "a"), ("hub", "end"), ("", "hub")]
+    edges += [("hub", f"n{i}") for i in range(20)] + [(f"n{i}", "hub") for i in range(0, 20, 2)]
+    want = exact_ranks(edges)
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r["rank"] for r in g.page_rank(df, part_edges=4).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[n] / want[n] - 1) for n in want) < 0.01
+    assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_page_rank_and_ties_of_no_edges(spark):
+    none = spark.createDataFrame([], "src string, dst string")
+    assert g.page_rank(none).count() == 0
+    assert g.circle_ties(none).count() == 0

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 from tally.plans import graph, numbers, shared
 from tally.sources.tables import follow_edges, load_table
 from tests.conftest import data_dir
+from tests.test_graph import exact_ranks
 
 
 def folder() -> str:
@@ -49,3 +50,11 @@ def test_approximate_reach_within_five_percent(spark):
     assert set(approx) == set(exact)
     worst = max(abs(approx[p] - exact[p]) / exact[p] for p in exact)
     assert worst <= 0.05, worst
+
+
+def test_influence_of_the_follow_list_matches_the_linear_system(spark):
+    small = os.path.join(data_dir(), "sf0.001")
+    want = exact_ranks([tuple(r) for r in follow_edges(load_table(spark, small, "follow_lines")).collect()])
+    got = {r.node: r["rank"] for r in graph.follow_influence(spark, small).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[n] / want[n] - 1) for n in want) < 0.01

@@ -182,3 +182,43 @@ def test_refresh_finishes_an_interrupted_replacement(spark, tmp_out):
     spark.read.parquet(f"{tmp_out}/bars.next").limit(0).write.mode("overwrite").parquet(f"{tmp_out}/bars")
     numbers.refresh_histograms(lines, tmp_out)
     assert spark.read.parquet(f"{tmp_out}/bars").count() == whole > 0
+
+
+def test_price_histogram_runner_writes_one_file_in_bar_order(spark, tmp_out):
+    from tally.plans import shared
+    prices = spark.createDataFrame([(float(v),) for v in range(24)], "l_extendedprice double").repartition(6)
+    shared.run_price_histogram(prices, f"{tmp_out}/bars")
+    (name,) = [f for f in os.listdir(f"{tmp_out}/bars") if f.startswith("part-")]
+    with open(f"{tmp_out}/bars/{name}") as f:
+        lines = f.read().splitlines()
+    assert [int(line.split("\t")[0]) for line in lines] == list(range(12))
+    assert sum(int(line.split("\t")[1]) for line in lines) == 24
+
+
+def test_document_word_and_bounds_runners_replace_output_but_not_input(spark, tmp_out):
+    from tally.plans import shared, text
+    spark.createDataFrame([("b a b",), ("",), (None,)], "text string").write.parquet(f"{tmp_out}/in/docs")
+    docs = spark.read.parquet(f"{tmp_out}/in/docs")
+    for _ in range(2):
+        text.run_document_word_count(docs, f"{tmp_out}/words")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/words").collect()) == ["a\t1", "b\t2"]
+    with pytest.raises(ValueError, match="refusing"):
+        text.run_document_word_count(docs, f"{tmp_out}/in")
+    shared.run_customer_bounds(spark.createDataFrame([(2.5,), (-1.0,)], "c_acctbal double"), f"{tmp_out}/bounds")
+    assert [r.value for r in spark.read.text(f"{tmp_out}/bounds").collect()] == ["1\t-1.0 2.5"]
+
+
+def test_equal_count_runner_reports_failed_datasets(spark, tmp_out):
+    rows = [("ok", "a", i, str(v), None) for i, v in enumerate([1, 1, 1, 1, 1, 1, 2, 3, 4, 1000])] + [("bad", "a", 1, "x", None)]
+    failed = numbers.run_equal_count_histogram(number_table(spark, rows), f"{tmp_out}/out").collect()
+    assert [(r.dataset, r.first_bad_line_no) for r in failed] == [("bad", 1)]
+    bars = [r.value for r in spark.read.text(f"{tmp_out}/out/bars/dataset=ok").collect()]
+    assert bars == ["0\t6", "3\t2", "4\t2"]
+
+
+def test_strict_load_quotes_the_first_bad_line(spark):
+    rows = [("d", "b", 1, "worse", None), ("d", "a", 2, "7.5", None), ("d", "a", 1, "7", None), ("d", "a", 3, "bad", None)]
+    with pytest.raises(Exception, match="d a:2: '7.5'"):
+        numbers.strict_integer_load(number_table(spark, rows).repartition(4)).collect()
+    good = numbers.strict_integer_load(number_table(spark, rows[2:3])).collect()
+    assert [r.x for r in good] == [7]
