@@ -91,7 +91,7 @@ def bounds_from_line(line: Column) -> tuple[Column, Column, Column]:
 def _bounds_texts(line: Column) -> tuple[Column, Column, Column]:
     body = drop_trailing_cr(line)
     tab = F.instr(body, "\t")
-    fields = F.split(F.substring(body, tab + 1, 1 << 30), " ", -1)
+    fields = F.split(F.substr(body, tab + 1), " ", -1)
     return clean_number_text(F.get(fields, 0)), clean_number_text(F.get(fields, 1)), tab > 0
 
 
