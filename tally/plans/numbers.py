@@ -362,7 +362,9 @@ def request_bars_with(requests: DataFrame, values: DataFrame, bounds: DataFrame)
     Requests are reduced to distinct parameter sets, and each set bins
     its dataset's distinct values: a dataset asked for by many requests
     is never binned once per line and request. Repeated requests share
-    the work and keep their own ids.
+    the work and keep their own ids. As in the binning job, saved bounds
+    with lo = hi give no rows when the dataset holds another finite value
+    (32-bit arithmetic gives such values the outermost bars instead).
     """
     checked = validate_requests_with(requests, values, bounds).where("valid")
     reqs = requests.select("request_id", "dataset", "n_bars").join(
@@ -402,13 +404,18 @@ def request_bars_with(requests: DataFrame, values: DataFrame, bounds: DataFrame)
     dbl = F.when(is_finite("x"), dbl)
     f32 = F.when(is_finite("xf") & F.col("lof").isNotNull(), _float32_bar_dynamic(F.col("xf"), F.col("lof"), F.col("hif"), n))
     bar = F.when(F.col("precision") == "float32", f32).otherwise(dbl).cast("bigint")
+    # Finite values beside bounds with lo = hi have no bar: such a set of parameters fails.
+    unbinnable = (F.col("precision") == "double") & is_finite("x") & F.col("bar").isNull()
+    combo = ["dataset", "n_bars", "precision", "bounds"]
     binned = (
         j.withColumn("bar", bar)
-        .where(F.col("bar").isNotNull())
-        .groupBy("dataset", "n_bars", "precision", "bounds", "bar")
+        .where(F.col("bar").isNotNull() | unbinnable)
+        .groupBy(*combo, "bar")
         .agg(F.sum("c").cast("bigint").alias("n"))
     )
-    return reqs.join(binned, ["dataset", "n_bars", "precision", "bounds"]).select("request_id", "dataset", "bar", "n")
+    failed = F.count_if(F.col("bar").isNull()).over(Window.partitionBy(*combo)) > 0
+    binned = binned.withColumn("__failed", failed).where(~F.col("__failed")).drop("__failed")
+    return reqs.join(binned, combo).select("request_id", "dataset", "bar", "n")
 
 
 def request_bars(requests: DataFrame, number_lines: DataFrame, bound_lines: DataFrame) -> DataFrame:

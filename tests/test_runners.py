@@ -222,3 +222,15 @@ def test_strict_load_quotes_the_first_bad_line(spark):
         numbers.strict_integer_load(number_table(spark, rows).repartition(4)).collect()
     good = numbers.strict_integer_load(number_table(spark, rows[2:3])).collect()
     assert [r.x for r in good] == [7]
+
+
+def test_requests_fail_like_the_binning_job_on_bounds_of_one_value(spark):
+    rows = [("same", "a", 1, "5", None), ("same", "a", 2, "5.0", None), ("same", "a", 3, "NaN", None),
+            ("more", "a", 1, "5", None), ("more", "a", 2, "6", None)]
+    nl = number_table(spark, rows)
+    bl = spark.createDataFrame([("same", "1\t5.0 5.0"), ("more", "1\t5.0 5.0")], "dataset string, line string")
+    rq = spark.createDataFrame([(1, "same", 4, "double", "saved"), (2, "more", 4, "double", "saved"), (3, "more", 2, None, None)],
+                               "request_id bigint, dataset string, n_bars int, precision string, bounds string")
+    got = sorted(tuple(r) for r in numbers.request_bars(rq, nl, bl).collect())
+    assert got == [(1, "same", 3, 2), (3, "more", 0, 1), (3, "more", 1, 1)]
+    assert sorted(tuple(r) for r in numbers.saved_bounds_bars(nl, bl, 4).collect()) == [("same", 3, 2)]
