@@ -42,7 +42,8 @@ def drop_boilerplate(
     is a copy of another page rather than a page with boilerplate around it,
     and whole copies are for document-level deduplication. Rows without such
     lines, with null texts or with null hosts keep their text unchanged.
-    ``dropped_col`` names a new column for the number of lines dropped.
+    ``dropped_col`` names a column for the number of lines dropped; it takes
+    the place of a column of that name in ``docs``.
     """
     found = materialize(boilerplate_lines(docs, ratio, min_pages, text_col, host_col), "boilerplate")
     # A page has few lines over the ratio, so a host's list is at most its mean lines per page over the ratio.
@@ -55,7 +56,7 @@ def drop_boilerplate(
     size = F.aggregate("kept", F.lit(0), lambda n, x: n + F.length(x) + 1)
     left = left.withColumn("use", F.coalesce((F.size("kept") < F.size(_lines(text))) & (2 * size >= F.length(text)), F.lit(False)))
     clean = F.when(F.col("use"), F.array_join("kept", "\n")).otherwise(text)
-    out = [clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    out = [clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != dropped_col]
     if dropped_col:
         out.append(F.when(F.col("use"), F.size(_lines(text)) - F.size("kept")).otherwise(0).alias(dropped_col))
     return left.select(*out)

@@ -41,7 +41,10 @@ def test_near_links_connect_exactly_the_fingerprints_in_reach(spark):
         for flips in ([0], [5, 63], [9, 10, 11]):
             prints.add(int(np.int64(p) ^ np.bitwise_xor.reduce(np.array([1 << f for f in flips], np.uint64)).view(np.int64)))
     links = [tuple(r) for r in simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")).collect()]
-    near = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 2
+
+    def near(a, b):
+        return ((a ^ b) & (1 << 64) - 1).bit_count() <= 2
+
     assert all(near(a, b) for a, b in links)
 
     def groups(pairs):
@@ -81,7 +84,10 @@ def test_chunked_ids_equal_those_of_the_whole_text(spark, chunk):
     codec = byte_bpe.Codec(spark, vocabulary_path())
     encoding = codec.encoding()
     got = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), codec, chunk_chars=chunk), codec).collect()
-    key = lambda i, ids, text: (str(i), hashlib.sha256(str(list(ids)).encode()).hexdigest(), bytes(text))
+
+    def key(i, ids, text):
+        return str(i), hashlib.sha256(str(list(ids)).encode()).hexdigest(), bytes(text)
+
     assert sorted(key(*r) for r in got) == sorted(key(i, encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t, _, _ in rows)
 
 
@@ -147,7 +153,9 @@ def test_repeated_documents_match_the_mix(spark):
 
 
 def test_boilerplate_goes_and_copies_stay(spark):
-    own = lambda i: f"page {i} has a first line of its own\nand a second {i} one that nobody else has"
+    def own(i):
+        return f"page {i} has a first line of its own\nand a second {i} one that nobody else has"
+
     rows = [(i, f"Site menu\n{own(i)}" if i % 4 == 0 else own(i), "en", "a") for i in range(200)]
     rows += [(500 + i, "a copied page\nwith two lines", "en", "a") for i in range(40)] + [(900, None, None, None)]
     got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows), ratio=0.1).collect()}
@@ -168,7 +176,10 @@ def test_languages_of_held_out_texts(spark):
 
 def test_clauses_weigh_context():
     model = toxicity.ToxicityModel({"idiot": 0.5})
-    score = lambda t: model.score(t, model.cues())
+
+    def score(text):
+        return model.score(text, model.cues())
+
     assert score("You are an idiot.") > score("An idiot went by.") > score("This is not an idiot.") > score("A fine day.") == 0
     assert score("She said that an idiot went by.") < score("An idiot went by.")
     assert score("I will kill you.") >= 0.3 > score("They kill time.") - 0.6
@@ -224,3 +235,29 @@ def test_pipeline_keeps_columns(spark):
     for _, stage in pipeline.STAGES[:-1]:
         out = stage(spark, docs, folder)
         assert out.columns == docs.columns
+
+
+CLASHES = ["score", "predicted", "held_out", "token_ids", "decoded", "fingerprint", "component_id", "size", "source_size", "target",
+           "copies", "taken", "lang_pred", "licenses", "lines_dropped", "line", "word", "n", "pos", "id", "weight", "toxic", "hash"]
+
+
+@pytest.mark.parametrize("name", ["toxicity", "drop_toxic", "line_dedup", "near_copies", "keep_one", "mix", "repeat", "encode", "language", "licenses", "likelihood"])
+def test_extra_columns_change_nothing(spark, name):
+    plain = documents(spark, odd_rows())
+    insults = toxicity.ToxicityModel({"idiot": 0.5})
+    codec = byte_bpe.Codec(spark, vocabulary_path())
+    run = {
+        "toxicity": lambda d: toxicity.score(d, insults).select("doc_id", "score"),
+        "drop_toxic": lambda d: toxicity.drop_toxic(d, insults).select("doc_id", "text"),
+        "line_dedup": lambda d: line_dedup.drop_boilerplate(d, dropped_col="lines_dropped").select("doc_id", "text", "lines_dropped"),
+        "near_copies": lambda d: simhash.near_duplicates(d).select("doc_id", "fingerprint", "component_id"),
+        "keep_one": lambda d: simhash.keep_one_of_each(d).select("doc_id"),
+        "mix": lambda d: mixing.mix(d).select("doc_id", "size", "source_size", "target", "taken"),
+        "repeat": lambda d: mixing.repeat_by_mix(d).select("doc_id"),
+        "encode": lambda d: byte_bpe.decode(byte_bpe.encode(d, codec), codec).select("doc_id", "token_ids", "decoded"),
+        "language": lambda d: language_id.predict(d, language_id.train(d)).select("doc_id", "lang_pred", "score"),
+        "licenses": lambda d: licenses.scan(d).select("doc_id", "licenses"),
+        "likelihood": lambda d: class_model.class_scores(d, F.lit(False)).select("doc_id", "n_tokens", "base_score"),
+    }[name]
+    extra = plain.withColumns({c: F.lit("x") for c in CLASHES})
+    assert sorted(map(str, run(extra).collect())) == sorted(map(str, run(plain).collect()))
