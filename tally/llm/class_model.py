@@ -5,17 +5,19 @@ the class before it, times that of the word within its class:
 
     P(word | before) = P(class | class before) * P(word | class)
 
-Classes are found by exchange clustering: every unit moves to the class
-that most raises the likelihood of the training text, until none moves.
-Units are the most frequent words and, for all others, groups of words
-with the same ending, so every word has a class, unseen ones too. All
-unseen words of a class count as one more word, as likely in total as
-the words seen once.
+Classes are found by exchange clustering: every word of the training text
+moves to the class that most raises the likelihood of that text. A first
+clustering of the most frequent words, and of groups of the others by their
+ending, gives each word the class it starts from. Then rounds over the whole
+text count the classes before and after each word and move all words at
+once, until a round gains little. An unseen word takes the class that most
+words seen once with its ending are in. All unseen words of a class count as
+one more word, as likely in total as those words seen once.
 
 Counts cover all training documents. They are gathered per chunk of
-documents with a dictionary of its own, summed over all chunks, and sent
-back to the chunks, so neither the vocabulary nor the corpus has to fit
-one task.
+documents with a dictionary of its own and summed per shelf, a part of the
+vocabulary; the classes go back to the chunks. So neither the vocabulary nor
+the corpus has to fit one task.
 """
 
 from __future__ import annotations
@@ -35,12 +37,14 @@ from pyspark.sql import functions as F
 from tally.llm.texts import portions, utf8
 from tally.session import materialize
 
-FREQUENT = 600  # words that are units of their own
-ENDINGS = 200  # groups of the other words
+FREQUENT = 600  # words that start from a class of their own finding
+ENDINGS = 200  # groups of words by ending, for the start and for unseen words
 CLASSES = 40
 END = b" "  # the token that closes every document; no word holds a space
-_CHUNK_WORDS = 1 << 19  # distinct words after which a chunk closes
+_CHUNK_WORDS = 1 << 18  # distinct words after which a chunk closes
 _SLICE = 1 << 20  # tokens scored at a time
+_SHELF_WORDS = 1 << 16  # words of chunks on a shelf, on average
+_LEAST_GAIN = 0.01  # share by which a round has to raise the information for another to follow
 _ROWS = "chunk bigint, doc_id bigint, held_out boolean, tokens binary, word binary, local int, n bigint"
 
 
@@ -52,6 +56,18 @@ def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed with bytes of the same weight side by side."""
+    planes = [np.asarray(c, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
+    return np.array([len(p) for p in planes], np.int64).tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, columns: int) -> list[np.ndarray]:
+    sizes = np.frombuffer(packed, np.int64, columns)
+    planes = np.frombuffer(pa.decompress(packed[8 * columns :], int(sizes.sum()), "zstd", asbytes=True), np.uint8)
+    return [np.ascontiguousarray(p.reshape(8, -1).T).view(np.int64).ravel() for p in np.split(planes, np.cumsum(sizes)[:-1])]
+
+
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of documents as numbers of a chunk's words, and rows of the words with their training counts."""
     def table(size: int, **columns) -> pa.RecordBatch:
@@ -79,7 +95,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, h in zip(rows, held) if not h)]).astype(np.int64), minlength=len(numbers))
         learned[: len(counts)] += counts
         counts = learned
-        yield table(len(rows), chunk=np.full(len(rows), chunk), doc_id=batch.column("doc_id"), held_out=held, tokens=[r.tobytes() for r in rows])
+        yield table(len(rows), chunk=np.full(len(rows), chunk), doc_id=batch.column("doc_id"), held_out=held, tokens=[_pack(r) for r in rows], n=[len(r) for r in rows])
         if len(numbers) > _CHUNK_WORDS:
             yield close()
             chunk, numbers, counts = chunk + 1, words(), np.zeros(0, np.int64)
@@ -144,20 +160,97 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.n
     return of
 
 
+def _sparse(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps between the places of the counts above 0, and these counts."""
+    at = np.flatnonzero(counts)
+    return np.diff(at, prepend=0), counts[at]
+
+
+def _places(shelf: int, chunks, places: list[tuple[np.ndarray, np.ndarray]], *of_slot: np.ndarray) -> pd.DataFrame:
+    """What a shelf tells each chunk: numbers there, slots on the shelf, and the columns of these slots."""
+    return pd.DataFrame({"shelf": shelf, "chunk": chunks, "body": [_pack(local, slot, *(c[slot] for c in of_slot)) for local, slot in places]})
+
+
+def _slices(texts: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Documents in parts of about ``_SLICE`` tokens, with these tokens."""
+    part = np.cumsum(texts["n"].to_numpy()) // _SLICE
+    for p in np.unique(part):
+        rows = texts[part == p]
+        yield rows, np.concatenate([_unpack(t, 1)[0] for t in rows["tokens"]])
+
+
+def _contexts(texts: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+    """A chunk's places with how often each class stands before and after each word in training."""
+    told = [_unpack(b, 5) for b in places["body"]]
+    local, classes = (np.concatenate([t[i] for t in told]) if told else np.empty(0, np.int64) for i in (0, 4))
+    class_of, place = np.zeros(len(local), np.int64), np.zeros(len(local), np.int64)
+    class_of[local], place[local] = classes, np.arange(len(local))
+    found: list[list[np.ndarray]] = [[*t] for t in told]
+    for shift in (1, -1):  # every slice ends with an end, which thus stands before its first word too
+        counts = np.zeros(len(local) * CLASSES, np.int64)
+        for _, tokens in _slices(texts[~texts["held_out"].astype(bool)]):
+            counts += np.bincount(place[tokens] * CLASSES + np.roll(class_of[tokens], shift), minlength=len(counts))
+        first = 0
+        for t in found:
+            last = first + len(t[0]) * CLASSES
+            t += _sparse(counts[first:last])
+            first = last
+    return pd.DataFrame({"shelf": places["shelf"], "chunk": places["chunk"], "body": [_pack(*t) for t in found]})
+
+
+def _shelf(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """A shelf's words with their contexts over all chunks, and its share of the sums that the model needs."""
+    told = [_unpack(b, 9) for b in rows["body"]]
+    size = 1 + max(int(t[1].max()) for t in told)
+    of_slot, contexts = np.zeros((3, size), np.int64), np.zeros((2, size * CLASSES), np.int64)
+    for _, slot, total, ending, classes, *sides in told:
+        of_slot[:, slot] = total, ending, classes
+        for counts, steps, n in zip(contexts, sides[::2], sides[1::2]):
+            at = np.cumsum(steps)
+            counts[slot[at // CLASSES] * CLASSES + at % CLASSES] += n  # a chunk has each word once
+    total, ending, classes = of_slot
+    joint = np.zeros((CLASSES, CLASSES), np.int64)
+    np.add.at(joint, classes, contexts[0].reshape(size, CLASSES))
+    once = np.bincount((ending * CLASSES + classes)[total == 1], minlength=ENDINGS * CLASSES)
+    return pd.DataFrame({"shelf": [key[0]], "chunks": [rows["chunk"].tolist()], "places": [[_pack(*t[:2]) for t in told]],
+                         "body": [_pack(*of_slot, *_sparse(contexts[0]), *_sparse(contexts[1]))], "sums": [np.concatenate([joint.T.ravel(), once])]})
+
+
+def _lift(joint: np.ndarray) -> np.ndarray:
+    """How much more often than by chance a class (row) stands before another (column)."""
+    chance = np.outer(joint.sum(axis=1), joint.sum(axis=0)) / max(joint.sum(), 1)
+    return np.divide(joint, chance, out=np.zeros(joint.shape), where=chance > 0)
+
+
+def information(joint: np.ndarray) -> float:
+    """What a class tells about the next one, in nats a token: the likelihood without what no move changes."""
+    return float((joint * np.log(np.maximum(_lift(joint), 1e-300))).sum() / max(joint.sum(), 1))
+
+
+def best_classes(classes: np.ndarray, before: np.ndarray, after: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The class of most likelihood for each word, from how often each class stands before and after it."""
+    worth = np.log(_lift(joint) + 0.01)
+    gain = before @ worth + after @ worth.T
+    gain[:, (joint.sum(axis=0) == 0) | (np.arange(len(joint)) == 0)] = -np.inf
+    best = gain.argmax(axis=1)
+    rows = np.arange(len(classes))
+    better = gain[rows, best] > gain[rows, classes] + 1e-6
+    return np.where((classes != 0) & better, best, classes)
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Class of each unit and log10 probabilities; the size is fixed by units and classes."""
+    """Class of each ending's unseen words and log10 probabilities; the size is fixed by endings and classes."""
 
-    class_of: np.ndarray
+    unseen_class: np.ndarray
     transitions: np.ndarray
     class_tokens: np.ndarray
     unseen: np.ndarray
     train_tokens: int
     vocabulary: int
 
-    def score(self, counts: np.ndarray, units: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, counts: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Known words, base score and model score of the documents that start at ``starts``."""
-        classes = self.class_of[units]
         before = np.roll(classes, 1)
         before[starts] = 0
         mass = self.class_tokens + self.unseen
@@ -167,11 +260,10 @@ class ClassModel:
         return tuple(np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, total))
 
 
-def _fit(pairs: np.ndarray, seen_once: np.ndarray, tokens: int, vocabulary: int) -> ClassModel:
-    class_of = exchange_clusters(pairs, CLASSES)
-    member = np.eye(CLASSES)[class_of]
-    joint = member.T @ pairs @ member
-    class_tokens, unseen = joint.sum(axis=0), member.T @ seen_once
+def _fit(joint: np.ndarray, once: np.ndarray, start: np.ndarray, tokens: int, vocabulary: int) -> ClassModel:
+    """From the classes' neighbours, the words seen once by ending and class, and each ending's class at the start."""
+    unseen_class = (once + 0.5 * np.eye(CLASSES)[start]).argmax(axis=1)
+    class_tokens, unseen = joint.sum(axis=0), np.bincount(unseen_class, once.sum(axis=1) + 0.5, CLASSES)
     # Class 0 has the end alone; it needs mass where nothing was learned.
     unseen[0] = 0 if class_tokens[0] else 1
     used = (class_tokens + unseen) > 0
@@ -179,7 +271,18 @@ def _fit(pairs: np.ndarray, seen_once: np.ndarray, tokens: int, vocabulary: int)
     smooth = 20.0
     transitions = (joint + smooth * overall) / (joint.sum(axis=1, keepdims=True) + smooth)
     with np.errstate(divide="ignore"):
-        return ClassModel(class_of, np.log10(transitions), class_tokens, unseen, tokens, vocabulary)
+        return ClassModel(unseen_class, np.log10(transitions), class_tokens, unseen, tokens, vocabulary)
+
+
+def _without_shuffle_files(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table; what its exchanges wrote goes once it is there, so that rounds do not pile up."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
 
 
 def class_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,33 +320,66 @@ def class_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     pairs = np.zeros(size * size)
     pairs[summed.column("pair").to_numpy()] = summed.column("n").to_numpy()
 
-    spark = docs.sparkSession
-    frequent = F.broadcast(spark.createDataFrame([(bytearray(r.word), i + 1) for i, r in enumerate(top)], "frequent binary, frequent_unit int"))
-    ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS + units.first_ending
-    unit = F.when(F.col("word") == F.lit(bytearray(END)), 0).otherwise(F.coalesce("frequent_unit", ending)).cast("int")
-    placed = counts.join(frequent, F.col("word") == F.col("frequent"), "left").select("word", "total", unit.alias("unit"))
-    seen_once = np.zeros(size)
-    seen_once[units.first_ending :] = 0.5
-    for row in placed.where("total = 1").groupBy("unit").count().collect():
-        seen_once[row.unit] += row["count"]
-    model = spark.sparkContext.broadcast(_fit(pairs.reshape(size, size), seen_once, int(tokens), int(vocabulary)))
+    start = exchange_clusters(pairs.reshape(size, size), CLASSES)
+    shelves = words.count() // _SHELF_WORDS + 1
+
+    def shelve(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        slot, names = pd.factorize(found["word"])
+        ending = np.array([zlib.crc32(w[-3:]) % ENDINGS for w in names])
+        rows = [(c, (r["local"].to_numpy(), slot[r["at"]])) for c, r in found.assign(at=np.arange(len(found))).groupby("chunk")]
+        return _places(key[0], [c for c, _ in rows], [p for _, p in rows], np.bincount(slot, found["n"]).astype(np.int64), ending, start[[units[w] for w in names]])
+
+    texts = numbered.where("tokens IS NOT NULL").select("chunk", "doc_id", "held_out", "tokens", "n")
+    place = "shelf bigint, chunk bigint, body binary"
+
+    def counted(places: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """The shelves with all contexts, how often classes follow each other, and words seen once by ending and class."""
+        found = texts.groupBy("chunk").cogroup(places.groupBy("chunk")).applyInPandas(_contexts, place)
+        shelved = found.groupBy("shelf").applyInPandas(_shelf, "shelf bigint, chunks array<bigint>, places array<binary>, body binary, sums array<bigint>")
+        shelved = _without_shuffle_files(shelved, "word-classes")
+        sums = np.zeros(CLASSES * (CLASSES + ENDINGS))
+        for at, n in shelved.select(F.posexplode("sums").alias("at", "n")).where("n > 0").groupBy("at").agg(F.sum("n")).collect():
+            sums[at] = n
+        return shelved, *np.split(sums.reshape(-1, CLASSES), [CLASSES])
+
+    def places(shelved: DataFrame, joint: np.ndarray | None = None) -> DataFrame:
+        """What the shelves tell the chunks, after a move of all words where ``joint`` is given."""
+        def tell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for r in frame.itertuples():
+                    total, ending, classes, *sides = _unpack(r.body, 7)
+                    if joint is not None:
+                        contexts = np.zeros((2, len(total) * CLASSES))
+                        for counts, steps, n in zip(contexts, sides[::2], sides[1::2]):
+                            counts[np.cumsum(steps)] = n
+                        classes = best_classes(classes, *contexts.reshape(2, -1, CLASSES), joint)
+                    yield _places(r.shelf, r.chunks, [tuple(_unpack(p, 2)) for p in r.places], total, ending, classes)
+
+        return shelved.select("shelf", "chunks", "places", "body").mapInPandas(tell, place)
+
+    best = counted(words.groupBy(F.pmod(F.xxhash64("word"), F.lit(shelves)).alias("shelf")).applyInPandas(shelve, place))
+    while True:
+        moved = counted(places(best[0], best[1]))
+        known, now = information(best[1]), information(moved[1])
+        if now > known:
+            best = moved
+        if now <= known * (1 + _LEAST_GAIN):
+            break
+    model = docs.sparkSession.sparkContext.broadcast(_fit(*best[1:], start[units.first_ending :], int(tokens), int(vocabulary)))
 
     def score(held: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         learned = model.value
-        total, unit_of = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
-        total[known["local"]], unit_of[known["local"]] = known["total"], known["unit"]
-        out, lengths = [], held["tokens"].map(len).to_numpy() // 4
-        part = np.cumsum(lengths) // _SLICE
-        for p in np.unique(part):
-            rows = held[part == p]
-            n = lengths[part == p]
-            local = np.frombuffer(b"".join(rows["tokens"]), np.int32)
-            n_known, base, own = learned.score(total[local], unit_of[local], np.cumsum(n) - n)
+        told = [np.concatenate(c) for c in zip(*(_unpack(b, 5) for b in known["body"]))]
+        total, class_of = np.zeros((2, len(told[0])), np.int64)
+        total[told[0]] = told[2]
+        class_of[told[0]] = np.where((told[2] > 0) | (told[4] == 0), told[4], learned.unseen_class[told[3]])
+        out = []
+        for rows, local in _slices(held):
+            n = rows["n"].to_numpy()
+            n_known, base, own = learned.score(total[local], class_of[local], np.cumsum(n) - n)
             out.append(pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "held_out": rows["held_out"].astype(bool), "n_tokens": n, "n_known": n_known,
                                      "train_tokens": learned.train_tokens, "base_score": base, "score": own}))
         return pd.concat(out)
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    held = numbered.where("tokens IS NOT NULL").select("chunk", "doc_id", "held_out", "tokens")
-    known = words.join(placed, "word").select(F.col("chunk").alias("of"), "local", "total", "unit")
-    return held.groupBy("chunk").cogroup(known.groupBy("of")).applyInPandas(score, schema)
+    return texts.groupBy("chunk").cogroup(places(best[0]).groupBy("chunk")).applyInPandas(score, schema)

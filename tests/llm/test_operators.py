@@ -228,6 +228,15 @@ def test_likelihoods(spark):
     assert class_model.class_scores(documents(spark, []), F.lit(False)).count() == 0
 
 
+def test_rare_words_find_their_classes(spark):
+    rng = np.random.default_rng(8)
+    # Made-up words: many more than start from a class of their own, and nouns end like verbs.
+    rows = [(i, " ".join(f"{'nv'[j % 2]}{rng.integers(3000)}" for j in range(100)), None, None) for i in range(600)]
+    held = [r for r in class_model.class_scores(documents(spark, rows), F.col("doc_id") >= 500).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.8 * np.log10(2)  # which of the two kinds comes next is known
+
+
 def test_pipeline_keeps_columns(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
