@@ -19,14 +19,15 @@ def _key(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """(host, line_key, pages, host_pages) of the lines in over ``ratio`` of a host's pages.
 
-    A line counts once per page, without the blanks around it; blank lines
-    do not count. Lines on fewer than ``min_pages`` pages stay, so that a
+    Pages of the same text are one page, so that copies of a whole page do
+    not make its own lines boilerplate. A line counts once per page, without
+    the blanks around it; blank lines do not count. Lines on fewer than ``min_pages`` pages stay, so that a
     small host keeps lines that merely occur twice. Null is a host too.
     """
     keys = F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _key)
-    pages = docs.select(F.col(host_col).alias("host"), F.array_distinct(keys).alias("keys"))
-    seen = pages.select("host", F.explode("keys").alias("line_key")).groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("pages"))
-    totals = materialize(pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")), "host-pages")
+    pages = docs.select(F.col(host_col).alias("host"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("page"), F.array_distinct(keys).alias("keys"))
+    seen = pages.select("host", "page", F.explode("keys").alias("line_key")).groupBy("host", "line_key").agg(F.countDistinct("page").alias("pages"))
+    totals = materialize(pages.groupBy("host").agg(F.countDistinct("page").alias("host_pages")), "host-pages")
     totals = totals.withColumnRenamed("host", "h")
     often = seen.where(F.col("pages") >= min_pages).join(totals, F.col("host").eqNullSafe(F.col("h"))).drop("h")
     return often.where(F.col("pages") > ratio * F.col("host_pages"))
@@ -38,10 +39,8 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of the text.
 
-    A page that would lose over half of its characters is left as it is: it
-    is a copy of another page rather than a page with boilerplate around it,
-    and whole copies are for document-level deduplication. Rows without such
-    lines, with null texts or with null hosts keep their text unchanged.
+    Every such line goes, however much of the page it is. Rows without such
+    lines or with null texts keep their text unchanged.
     ``dropped_col`` names a column for the number of lines dropped; it takes
     the place of a column of that name in ``docs``.
     """
@@ -53,8 +52,7 @@ def drop_boilerplate(
     text = F.col("row")[text_col]
     kept = F.filter(_lines(text), lambda x: ~F.coalesce(F.array_contains("keys", _key(x)), F.lit(False)))
     left = joined.withColumn("kept", F.when(F.col("keys").isNotNull() & text.isNotNull(), kept))
-    size = F.aggregate("kept", F.lit(0), lambda n, x: n + F.length(x) + 1)
-    left = left.withColumn("use", F.coalesce((F.size("kept") < F.size(_lines(text))) & (2 * size >= F.length(text)), F.lit(False)))
+    left = left.withColumn("use", F.coalesce(F.col("kept").isNotNull() & (F.size("kept") < F.size(_lines(text))), F.lit(False)))
     clean = F.when(F.col("use"), F.array_join("kept", "\n")).otherwise(text)
     out = [clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != dropped_col]
     if dropped_col:

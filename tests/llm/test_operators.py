@@ -162,6 +162,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert got == {i: t.removeprefix("Site menu\n") if t else t for i, t, _, _ in rows}
 
 
+def test_boilerplate_goes_from_short_pages_too(spark):
+    header = "A long header that every page of the site has above its text, however short that is"
+    rows = [(i, f"{header}\nown {i}", "en", "a") for i in range(20)] + [(50, header, "en", "a")]
+    got = {r.doc_id: (r.text, r.dropped) for r in line_dedup.drop_boilerplate(documents(spark, rows), dropped_col="dropped").collect()}
+    assert got == {i: (f"own {i}", 1) for i in range(20)} | {50: ("", 1)}
+
+
 def test_languages_of_held_out_texts(spark):
     say = {"en": "the house and this weather with those things", "de": "das Haus und dieses Wetter mit jenen Dingen", "fr": "la maison et ce temps avec ces choses là"}
     rng = np.random.default_rng(2)
