@@ -1,7 +1,7 @@
 """Licences in whole texts by their sentences.
 
 A text is split into sentences, each is normalised and looked up among
-known licence sentences, and the identifiers found, in order, are matched
+known licence sentences and short statements, and the identifiers found, in order, are matched
 against rules: a rule names the sentences of one licence in their order.
 Everything runs on built-in column functions.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known licence sentences: identifier, then the sentence in lower case with
-# single spaces between its words and no other characters.
+# single spaces between its words and no other characters. Each is what lies
+# between two ends of a sentence, which a colon and a semicolon are too.
 SENTENCES = {
     "mit-released": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -24,8 +25,9 @@ SENTENCES = {
     "apache-2-use": "you may not use this file except in compliance with the license",
     "apache-2-copy": "you may obtain a copy of the license at",
     "gpl-3-licensed": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-3-only-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3 of the license",
+    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -36,6 +38,23 @@ SENTENCES = {
     "all-rights-reserved": "all rights reserved",
 }
 
+# Licences as short statements name them ("This project is licensed under the
+# MIT License"), without the words licence and version.
+NAMES = {
+    "MIT": ["mit", "expat"],
+    "Apache-2.0": ["apache 2 0", "apache 2", "apache software 2 0"],
+    "GPL-3.0": [f"{name} {version}" for name in ("gnu general public", "gnu gpl", "gpl") for version in ("3", "3 0", "3 or later", "3 0 or later", "3 or any later", "3 only", "3 0 only")],
+    "BSD-3-Clause": ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"],
+    "BSD-2-Clause": ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
+    "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international", "creative commons attribution noncommercial 4 0"],
+    "CC-BY-4.0": ["cc by 4 0", "creative commons attribution 4 0 international", "creative commons attribution 4 0"],
+    "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international", "creative commons attribution sharealike 4 0"],
+}
+
+# What stands before a name in a normalised statement, and what may follow it.
+_STATEMENT = (r"^(?:(?:this|the|these|our|all) (?:\S+ ){1,4}?(?:is|are) )?(?:free software )?(?:licensed|released|distributed|published|provided|(?:made )?available)"
+              r" under (?:(?:the|a|an) )?(?:terms (?:and conditions )?of (?:the )?)?(.+?)(?: see .*)?$")
+
 # Ordered rules: licence and the identifiers that make it, in this order;
 # other licence sentences may stand between them.
 RULES = [
@@ -45,20 +64,22 @@ RULES = [
     ("Apache-2.0", ["apache-2-licensed"]),
     ("Apache-2.0", ["apache-2-header", "apache-2-use"]),
     ("GPL-3.0", ["gpl-3-licensed"]),
-    ("GPL-3.0", ["gpl-free", "gpl-hope"]),
+    ("GPL-3.0", ["gpl-3-terms", "gpl-hope"]),
+    ("GPL-3.0", ["gpl-3-only-terms", "gpl-hope"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("Proprietary", ["all-rights-reserved"]),
+    *((licence, [f"states-{licence.lower()}"]) for licence in NAMES),
 ]
 
-# Every known sentence has one of these, so other text need not be normalised.
-ANCHOR = "(?i)licen[cs]e|permission|warrant|copyright|redistribut|rights reserved"
+# Every known sentence and statement has one of these, so other text need not be normalised.
+ANCHOR = r"(?i)licen[cs]e|permission|warrant|copyright|redistribut|rights reserved|(?:released|distributed|published|provided|available)\s+under"
 
-# A sentence ends at a blank line, or at a stop, colon or semicolon before white space.
-_STOP = r"(?<=[.:;!?])\s+|\n\s*\n"
+# A sentence ends at a line without letters or digits, or at a stop, colon or semicolon before white space.
+_STOP = r"(?<=[.:;!?])\s+|\n[^\p{L}\p{N}]*\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -66,6 +87,12 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _named(sentence: Column) -> Column:
+    """The licence name in a normalised short statement; empty for other sentences."""
+    name = F.regexp_extract(sentence, _STATEMENT, 1)
+    return F.trim(F.regexp_replace(F.regexp_replace(name, r" ?\blicen[cs]e\b", ""), r" ?(?:version|v) ?(?=\d)", " "))
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in a text, in order.
 
@@ -73,9 +100,13 @@ def sentence_ids(text: Column) -> Column:
     looked up by itself, as the line before it may lack its stop.
     """
     known = F.create_map(*(F.lit(x) for name, words in SENTENCES.items() for x in (words, name)))
+    names = F.create_map(*(F.lit(x) for licence, known_as in NAMES.items() for name in known_as for x in (name, f"states-{licence.lower()}")))
+    # Notices name their own holder here.
+    holder = r"^neither the name of .+ nor the names of its contributors"
     sentences = F.filter(F.split(text, _STOP), lambda s: s.rlike(ANCHOR))
     wrapped = F.transform(sentences, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s)))
-    found = F.transform(F.flatten(wrapped), lambda s: F.element_at(known, normalised(s)))
+    plain = F.transform(F.flatten(wrapped), lambda s: F.regexp_replace(normalised(s), holder, "neither the name of the copyright holder nor the names of its contributors"))
+    found = F.transform(plain, lambda s: F.coalesce(F.element_at(known, s), F.element_at(names, _named(s))))
     return F.when(text.rlike(ANCHOR), F.filter(found, lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
 
 

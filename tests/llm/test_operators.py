@@ -218,6 +218,66 @@ def test_licenses_by_ordered_sentences(spark):
     assert all(re.search(licenses.ANCHOR, s) for s in licenses.SENTENCES.values())
 
 
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of Example Works nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_official_notices_and_usual_statements(spark):
+    notices = {GPL: "GPL-3.0", APACHE: "Apache-2.0", MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause"}
+    expected = [(text, [name]) for text, name in notices.items()]
+    for mark in ("#", " *"):  # a holder made up for the test, in a comment block
+        expected += [("\n".join(f"{mark} {x}".rstrip() for x in f"Copyright (c) 2020 Example Works\n\n{text}".split("\n")), [name]) for text, name in notices.items()]
+    expected += [(text, [name] if name else []) for text, name in {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Released under GPLv3.": "GPL-3.0",
+        "The code is available under the terms of the Apache License 2.0.": "Apache-2.0",
+        "Distributed under the 3-Clause BSD License.": "BSD-3-Clause",
+        "Distributed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "All rights reserved.": "Proprietary",
+        "This project is not licensed under the MIT License.": None,
+    }.items()]
+    got = {r.doc_id: r.licenses for r in licenses.scan(documents(spark, [(i, t, None, None) for i, (t, _) in enumerate(expected)])).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(expected)] == expected
+
+
 def test_likelihoods(spark):
     rng = np.random.default_rng(6)
     noun, verb = [f"n{i}" for i in range(30)], [f"v{i}" for i in range(30)]
