@@ -138,15 +138,17 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every component of near duplicates: that of the smallest id.
 
-    Of rows that repeat an id one is kept. Rows without an id cannot be named
-    as copies and all stay.
+    Rows are told apart by a key of their own, so ids may repeat or be null;
+    a row without an id stays only where no near copy has one.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    copies = materialize(found.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    rest = docs.join(copies, docs[id_col] == copies["copy"], "left_anti")
-    twice = materialize(docs.groupBy(F.col(id_col).alias("twice")).count().where("count > 1 AND twice IS NOT NULL").select("twice"), "repeated-ids")
-    once = rest.join(twice, rest[id_col] == twice["twice"], "left_anti")
-    return once.unionByName(rest.join(twice, rest[id_col] == twice["twice"], "left_semi").dropDuplicates([id_col]))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-rows")
+    found = near_duplicates(keyed.select("key", F.col("row")[text_col].alias("text")), "key", "text", shingle_words, radius)
+    ids = keyed.select("key", F.col("row")[id_col].alias("id"))
+    named = materialize(found.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component")).join(ids, "key"), "row-components")
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"))
+    copies = materialize(named.join(first, "component").where(F.col("key") != F.col("first")["key"]).select("key"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def hex_fingerprint(fingerprint: str = "fingerprint"):

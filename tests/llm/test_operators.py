@@ -78,6 +78,11 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(documents(spark, [])).count() == 0
 
 
+def test_a_repeated_id_loses_only_copies(spark):
+    rows = [(3, "one text of some words", None, None), (7, "one text of some words", None, None), (7, "quite another one that nobody else has", None, None), (None, "one text of some words", None, None)]
+    assert sorted((r.doc_id, r.text) for r in simhash.keep_one_of_each(documents(spark, rows)).collect()) == [rows[0][:2], rows[2][:2]]
+
+
 @pytest.mark.parametrize("chunk", [64, 1000, byte_bpe.CHUNK_CHARS])
 def test_chunked_ids_equal_those_of_the_whole_text(spark, chunk):
     rows = [*odd_rows(), (10, "don't  stop\n\n now…  12ab,c'est l'été!?  " * 300, "fr", "a")]
