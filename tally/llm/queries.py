@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import byte_bpe, class_model, exact_search, language_id, licenses, line_dedup, mixing, neighbor_graph, simhash, toxicity
+from tally.llm import byte_bpe, class_model, contamination, exact_search, language_id, licenses, line_dedup, mixing, neighbor_graph, simhash, toxicity
 from tally.llm.texts import id_remainder
 from tally.sources.tables import load_table
 
@@ -81,3 +81,12 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def text_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without its source's boilerplate lines, and how many lines that dropped."""
     return line_dedup.drop_boilerplate(load_table(spark, folder, "documents"), dropped_col="lines_dropped").select("doc_id", "source", "text", "lines_dropped")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items, with a digest of the items' ids."""
+    found = contamination.contamination(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

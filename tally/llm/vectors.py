@@ -8,21 +8,21 @@ memory does not grow with the tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame, id_col: str, vector_col: str, zeros: bool = True) -> DataFrame:
-    """(vec_id, vector) of the rows that can take part in a search.
+def usable_vectors(table: DataFrame, id_col: str, vector_col: str, zeros: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """(vec_id, vector) and the columns ``keep`` of the rows that can take part in a search.
 
     Left out are null ids, null and empty vectors, vectors that hold null or
     non-finite components and, without ``zeros``, all-zero vectors.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = table.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = table.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), *keep)
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.coalesce(finite, F.lit(False)))
     return rows if zeros else rows.where(F.exists("vector", lambda x: x != 0))
 
