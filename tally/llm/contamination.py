@@ -18,7 +18,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.histograms import spread_join
 from tally.session import materialize
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII but digits and letters
@@ -103,7 +102,8 @@ def contamination(
     hits = materialize(hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "length")).alias("runs")), "hits")
 
     # The windows of the texts with hits, each compared with whole windows of items.
-    near = spread_join(docs.select(key.alias("key"), text.alias("text")), hits, ["key"]).dropDuplicates(["key"])
+    # The stored hits are few, so Spark mostly broadcasts them and moves no other text.
+    near = docs.select(key.alias("key"), text.alias("text")).join(hits, "key").dropDuplicates(["key"])
     near = near.select("key", "runs", _words(F.col("text")).alias("words"))
     cut = F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), lambda i: F.struct(
         i.alias("first"), r["length"].alias("length"), F.array_join(F.slice("words", i + 1, r["length"]), " ").alias("window")))))
@@ -119,7 +119,7 @@ def contamination(
     results = materialize(found.join(lists, "shared").select("key", _covered(F.col("spans")).alias("n_hit"), "spans", "items"), "contaminated-texts")
 
     rows = docs.select(F.col(id_col).alias("doc_id"), key.alias("key"), F.size(F.array_remove(F.split(text, BETWEEN_WORDS), "")).cast("bigint").alias("n_words"))
-    return spread_join(rows, results, ["key"], "left").select(
+    return rows.join(results, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("spans", F.array().cast("array<struct<first:int,length:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
