@@ -18,9 +18,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.histograms import spread_join
 from tally.session import materialize
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII but digits and letters
+BROADCAST_RUNS = 1 << 20  # of 12 bytes each; more are joined in parts
 
 
 def _words(text: Column) -> Column:
@@ -102,8 +104,10 @@ def contamination(
     hits = materialize(hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "length")).alias("runs")), "hits")
 
     # The windows of the texts with hits, each compared with whole windows of items.
-    # The stored hits are few, so Spark mostly broadcasts them and moves no other text.
-    near = docs.select(key.alias("key"), text.alias("text")).join(hits, "key").dropDuplicates(["key"])
+    near = docs.select(key.alias("key"), text.alias("text"))
+    runs = hits.agg(F.sum(F.size("runs") + 4)).first()[0] or 0
+    near = near.join(F.broadcast(hits), "key") if runs <= BROADCAST_RUNS else spread_join(near, hits, ["key"])
+    near = near.dropDuplicates(["key"])
     near = near.select("key", "runs", _words(F.col("text")).alias("words"))
     cut = F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), lambda i: F.struct(
         i.alias("first"), r["length"].alias("length"), F.array_join(F.slice("words", i + 1, r["length"]), " ").alias("window")))))
