@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import graph as g
+from tally.operators import groups
 from tally.operators.histograms import histogram
 from tally.sources.tables import follow_edges, follow_quarantine, load_table, parse_follows
 from tally.sources.writers import check_not_input, pairs_line, write_pairs
@@ -87,6 +88,16 @@ def follow_influence(spark: SparkSession, folder: str) -> DataFrame:
     return g.page_rank(_follow(spark, folder))
 
 
+def follow_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handle: how deep it sits in the dense core of the network, whatever its number of followers."""
+    return groups.core_numbers(_follow(spark, folder))
+
+
+def follow_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handle of the second network: the group that follows one another more than others."""
+    return groups.communities(follow_edges(load_table(spark, folder, "circle_lines")))
+
+
 def follow_distance_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Hop distance of every handle reachable from the hub handle."""
     return g.hop_distances(_follow(spark, folder), HUB)
@@ -154,6 +165,21 @@ def run_friends_of_friends(follow_lines: DataFrame, out_dir: str) -> DataFrame:
     return bad
 
 
+def run_follow_communities(follow_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The grouping job with its outputs under ``out_dir``.
+
+    ``communities/`` gets one node<TAB>community line per handle and
+    ``quarantine/`` the lines that are not edges; both folders are replaced,
+    and a folder holding the input is refused. Returns the quarantine.
+    """
+    check_not_input(follow_lines, out_dir)
+    root = out_dir.rstrip("/")
+    write_pairs(groups.communities(follow_edges(follow_lines)), "node", "community", f"{root}/communities")
+    bad = follow_quarantine(follow_lines)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return bad
+
+
 def run_follow_influence(follow_lines: DataFrame, out_dir: str) -> DataFrame:
     """The influence job with its outputs under ``out_dir``.
 

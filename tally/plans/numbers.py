@@ -22,6 +22,7 @@ from tally.functions.numbers import (
 )
 from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max, spread_join
 from tally.operators.ordering import totals_before
+from tally.operators.similar_sets import near_equal_sets
 from tally.sources.tables import (
     accepted_bounds,
     dataset_checks,
@@ -153,6 +154,22 @@ def dataset_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- saved bounds
 
 
+def near_equal_lists(number_lines: DataFrame, at_least: tuple[int, int] = (9, 10)) -> DataFrame:
+    """dataset_a, dataset_b, values_a, values_b, shared, similarity of lists with nearly the same distinct values.
+
+    Bad lines, NaN and infinite values are skipped. File order, repeats and
+    notation (7, 7.0) play no part, so a list delivered again under another
+    name is found even when some of its values were replaced.
+    """
+    values = number_values(number_lines).where(is_finite("x")).select("dataset", "x")
+    return near_equal_sets(values, "dataset", "x", at_least).toDF("dataset_a", "dataset_b", "values_a", "values_b", "shared", "similarity")
+
+
+def near_equal_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number lists that were delivered twice: pairs that share nine in ten of their values."""
+    return near_equal_lists(load_table(spark, folder, "delivery_lines"))
+
+
 def _saved_bound_counts(
     number_lines: DataFrame,
     bound_lines: DataFrame,
@@ -738,6 +755,14 @@ bv AS (SELECT dataset, lines,
        FROM bt),
 sb AS (SELECT dataset, lo0 AS lo, hi0 AS hi FROM bv WHERE accepted)"""
 
+NEAR_EQUAL_SQL = f"""WITH {NUMBER_VALUES_SQL.replace('FROM number_lines', 'FROM delivery_lines')},
+d AS (SELECT DISTINCT dataset, x FROM v WHERE isfinite(x)),
+n AS (SELECT dataset, count(*) AS size FROM d GROUP BY dataset),
+p AS (SELECT a.dataset AS a, b.dataset AS b, count(*) AS shared FROM d a JOIN d b ON a.x = b.x AND a.dataset < b.dataset GROUP BY ALL)
+SELECT p.a AS dataset_a, p.b AS dataset_b, na.size AS values_a, nb.size AS values_b, shared,
+       shared / (na.size + nb.size - shared) AS similarity
+FROM p JOIN n na ON na.dataset = p.a JOIN n nb ON nb.dataset = p.b WHERE 10 * shared >= 9 * (na.size + nb.size - shared)"""
+
 
 def _own_range_sql(n: int, skip_bad: bool) -> str:
     bad_rule = "" if skip_bad else "WHERE NOT anybad"
@@ -763,6 +788,7 @@ WHERE isfinite(x) AND dataset NOT IN (SELECT dataset FROM failed) GROUP BY ALL""
 
 
 ORACLE_SQL = {
+    "near_equal_datasets": NEAR_EQUAL_SQL,
     "histogram_flow": _own_range_sql(5, skip_bad=False),
     "histogram_drop_bad_lines": _own_range_sql(10, skip_bad=True),
     "equal_count_histogram": f"""WITH {NUMBER_VALUES_SQL},
