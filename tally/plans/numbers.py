@@ -154,6 +154,81 @@ def dataset_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- saved bounds
 
 
+def daily_shifts(number_lines: DataFrame) -> DataFrame:
+    """dataset, day, n, earlier, shift: how far each day's values differ from all earlier ones.
+
+    ``shift`` is the largest difference, over all x, between the share of the
+    day's values up to x and that of the earlier values (0 to 1). Bad lines,
+    NaN and infinite values are skipped, as are lines without a landing time.
+    A dataset's first day has nothing to compare with and gives no row.
+
+    The days before a given one are a few spans whose lengths are powers of 2.
+    Each value is counted in the spans that hold its day, and running counts in
+    each span are looked up at the day's values. So every day is compared with
+    its whole past at a cost that grows with the logarithm of the days, and a
+    large dataset is put in order by many tasks.
+    """
+    v = number_values(number_lines).where(is_finite("x")).select("dataset", utc_day(number_lines, "landed_at").alias("day"), "x")
+    counts = materialize(v.where("day IS NOT NULL").groupBy("dataset", "day", "x").agg(F.count(F.lit(1)).alias("c")), "daily-values")
+    first, last = counts.agg(F.min("day"), F.max("day")).first()
+    levels = range((last - first).days.bit_length() if first else 0)
+    number = F.date_diff("day", F.lit(first))
+
+    def spans(of_value: bool) -> Column:
+        """The day itself as level -1; then the spans that hold it, or those that make up its past."""
+        nth = [F.shiftright(number, level) for level in levels]
+        used = [F.when(n % 2 == (0 if of_value else 1), F.struct(F.lit(level).alias("level"), (n if of_value else n - 1).alias("span"))) for level, n in zip(levels, nth)]
+        return F.array_compact(F.array(F.struct(F.lit(-1).alias("level"), number.alias("span")), *used))
+
+    held = counts.select("dataset", "x", "c", F.inline(spans(True)))
+    asked = counts.select("dataset", "day", "x", F.inline(spans(False)))
+    steps = held.unionByName(asked.select("dataset", "x", F.lit(0).cast("bigint").alias("c"), "level", "span"))
+    steps = steps.groupBy("dataset", "level", "span", "x").agg(F.sum("c").alias("c"))
+    placed = totals_before(steps, ["dataset", "level", "span"], "x", "c")
+    own = F.col("level") == -1
+
+    def both(value: Column, name: str) -> list[Column]:
+        return [F.sum(F.when(own, value).otherwise(0)).alias(f"{name}_now"), F.sum(F.when(own, 0).otherwise(value)).alias(f"{name}_past")]
+
+    at = asked.join(placed, ["dataset", "level", "span", "x"]).groupBy("dataset", "day", "x").agg(
+        *both(F.col("before"), "below"), *both(F.col("before") + F.col("c"), "upto"), *both(F.col("total"), "all"))
+
+    def gap(name: str) -> Column:
+        return F.abs(F.col(f"{name}_now") / F.col("all_now") - F.col(f"{name}_past") / F.col("all_past"))
+
+    return at.where("all_past > 0").groupBy("dataset", "day").agg(
+        F.max("all_now").cast("bigint").alias("n"), F.max("all_past").cast("bigint").alias("earlier"), F.max(F.greatest(gap("below"), gap("upto"))).alias("shift"))
+
+
+def dataset_shift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's values differ from all earlier values of their dataset."""
+    return daily_shifts(load_table(spark, folder, "number_lines"))
+
+
+def far_lines(number_lines: DataFrame) -> DataFrame:
+    """line_id, dataset, x, low, high: lines whose value lies far outside the rest of their list.
+
+    That is over one and a half times the distance between the quartiles away
+    from the nearer one. A quartile is the smallest value that a quarter (or
+    three quarters) of the list's finite values do not exceed.
+    """
+    v = number_values(number_lines).where(is_finite("x")).select("line_id", "dataset", "x")
+    placed = totals_before(v.groupBy("dataset", "x").agg(F.count(F.lit(1)).alias("c")), ["dataset"], "x", "c")
+
+    def quartile(nth: int) -> Column:
+        return F.min(F.when(4 * (F.col("before") + F.col("c")) >= nth * F.col("total"), F.col("x")))
+
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = placed.groupBy("dataset").agg(quartile(1).alias("q1"), quartile(3).alias("q3")).select(
+        "dataset", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    return spread_join(v, fences, ["dataset"]).where("x < low OR x > high").select("line_id", "dataset", "x", "low", "high")
+
+
+def outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that would stretch the histogram of their number list."""
+    return far_lines(load_table(spark, folder, "number_lines"))
+
+
 def near_equal_lists(number_lines: DataFrame, at_least: tuple[int, int] = (9, 10)) -> DataFrame:
     """dataset_a, dataset_b, values_a, values_b, shared, similarity of lists with nearly the same distinct values.
 
@@ -755,6 +830,19 @@ bv AS (SELECT dataset, lines,
        FROM bt),
 sb AS (SELECT dataset, lo0 AS lo, hi0 AS hi FROM bv WHERE accepted)"""
 
+OUTLIERS_SQL = f"""WITH {NUMBER_VALUES_SQL},
+f AS (SELECT line_id, dataset, x FROM v WHERE isfinite(x)),
+q AS (SELECT dataset, quantile_disc(x, 0.25) AS q1, quantile_disc(x, 0.75) AS q3 FROM f GROUP BY dataset),
+b AS (SELECT dataset, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+SELECT line_id, dataset, x, low, high FROM f JOIN b USING (dataset) WHERE x < low OR x > high"""
+SHIFTS_SQL = f"""WITH {NUMBER_VALUES_SQL},
+f AS (SELECT dataset, CAST(landed_at AS DATE) AS day, x FROM v WHERE isfinite(x)),
+d AS (SELECT dataset, day, count(*) AS n FROM f GROUP BY ALL),
+e AS (SELECT dataset, day, n, sum(n) OVER (PARTITION BY dataset ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::BIGINT AS earlier FROM d),
+c AS (SELECT e.dataset, e.day, n, earlier, f.x, count(*) FILTER (WHERE f.day = e.day) AS now, count(*) FILTER (WHERE f.day < e.day) AS past
+      FROM e JOIN f ON f.dataset = e.dataset AND f.day <= e.day WHERE earlier > 0 GROUP BY ALL),
+s AS (SELECT dataset, day, n, earlier, sum(now) OVER w AS now, sum(past) OVER w AS past FROM c WINDOW w AS (PARTITION BY dataset, day ORDER BY x))
+SELECT dataset, day, n, earlier, max(abs(now / n - past / earlier)) AS shift FROM s GROUP BY ALL"""
 NEAR_EQUAL_SQL = f"""WITH {NUMBER_VALUES_SQL.replace('FROM number_lines', 'FROM delivery_lines')},
 d AS (SELECT DISTINCT dataset, x FROM v WHERE isfinite(x)),
 n AS (SELECT dataset, count(*) AS size FROM d GROUP BY dataset),
@@ -788,6 +876,8 @@ WHERE isfinite(x) AND dataset NOT IN (SELECT dataset FROM failed) GROUP BY ALL""
 
 
 ORACLE_SQL = {
+    "dataset_shift_by_day": SHIFTS_SQL,
+    "outlier_lines": OUTLIERS_SQL,
     "near_equal_datasets": NEAR_EQUAL_SQL,
     "histogram_flow": _own_range_sql(5, skip_bad=False),
     "histogram_drop_bad_lines": _own_range_sql(10, skip_bad=True),

@@ -15,6 +15,7 @@ from tally.functions.text import awk_compare_key, words_of
 from tally.operators.histograms import histogram, spread_join
 from tally.operators.ordering import sorted_positions
 from tally.operators import words as wordops
+from tally.operators.phrases import shared_phrases
 from tally.operators.words import count_runs, split_words, word_count, word_stream
 from tally.session import materialize
 from tally.sources.tables import load_table, text_of_lines
@@ -99,6 +100,21 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return wordops.top_words(word_count(line_words(_lines(spark, folder))), 100)
 
 
+def recurring_phrases(lines: DataFrame, share: int = 10) -> DataFrame:
+    """phrase, words, docs, n: word sequences that a ``share``-th of the documents hold, and at least 2.
+
+    ``lines`` has (line_id, doc, line_no, text); phrases go on across line ends,
+    and documents without words count as documents.
+    """
+    docs = lines.select("doc").distinct().count()
+    return shared_phrases(doc_word_stream(lines), max(2, -(-docs // share)))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of any length that recur in a tenth of all documents."""
+    return recurring_phrases(_lines(spark, folder))
+
+
 def words_per_doc_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """10-bar histogram of words per document (documents without words count 0)."""
     per_doc = _lines(spark, folder).groupBy("doc").agg(F.sum(F.size(words_of("text"))).alias("words"))

@@ -12,7 +12,7 @@ from tests.helpers import assert_same_bag, duck_rows
 
 TABLES = [
     "number_lines", "bound_lines", "follow_lines", "text_lines", "histogram_requests",
-    "lineitem", "customer", "orders", "part", "documents",
+    "lineitem", "customer", "orders", "part", "documents", "delivery_lines",
 ]
 CASES = [(m, name) for m in (numbers, graph, text, shared) for name in sorted(m.ORACLE_SQL)]
 
