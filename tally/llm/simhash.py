@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import connected_components
+from tally.operators.groups import connected_components
 from tally.llm.texts import portions, utf8
 from tally.session import materialize
 
