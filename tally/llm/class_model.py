@@ -42,6 +42,7 @@ ENDINGS = 200  # groups of words by ending, for the start and for unseen words
 CLASSES = 40
 END = b" "  # the token that closes every document; no word holds a space
 _CHUNK_WORDS = 1 << 18  # distinct words after which a chunk closes
+_CHUNK_TOKENS = 1 << 24  # tokens after which it closes too
 _SLICE = 1 << 20  # tokens scored at a time
 _SHELF_WORDS = 1 << 16  # words of chunks on a shelf, on average
 _LEAST_GAIN = 0.01  # share by which a round has to raise the information for another to follow
@@ -85,20 +86,21 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full[: len(counts)] = counts
         return table(len(numbers), chunk=np.full(len(numbers), chunk), word=list(numbers), local=np.arange(len(numbers)), n=full)
 
-    chunk, numbers, counts = TaskContext.get().partitionId() << 32, words(), np.zeros(0, np.int64)
+    chunk, numbers, counts, tokens = TaskContext.get().partitionId() << 32, words(), np.zeros(0, np.int64), 0
     for batch in portions(batches):
         held = batch.column("held_out").to_pylist()
         rows = []
         for text in utf8(batch, "text"):
-            tokens = _tokens(text)
-            rows.append(np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens)))
+            words_of_text = _tokens(text)
+            rows.append(np.fromiter(map(numbers.__getitem__, words_of_text), np.int32, len(words_of_text)))
         learned = np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, h in zip(rows, held) if not h)]).astype(np.int64), minlength=len(numbers))
         learned[: len(counts)] += counts
         counts = learned
         yield table(len(rows), chunk=np.full(len(rows), chunk), doc_id=batch.column("doc_id"), held_out=held, tokens=[_pack(r) for r in rows], n=[len(r) for r in rows])
-        if len(numbers) > _CHUNK_WORDS:
+        tokens += sum(map(len, rows))
+        if len(numbers) > _CHUNK_WORDS or tokens > _CHUNK_TOKENS:
             yield close()
-            chunk, numbers, counts = chunk + 1, words(), np.zeros(0, np.int64)
+            chunk, numbers, counts, tokens = chunk + 1, words(), np.zeros(0, np.int64), 0
     if numbers:
         yield close()
 
@@ -185,11 +187,13 @@ def _contexts(texts: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
     local, classes = (np.concatenate([t[i] for t in told]) if told else np.empty(0, np.int64) for i in (0, 4))
     class_of, place = np.zeros(len(local), np.int64), np.zeros(len(local), np.int64)
     class_of[local], place[local] = classes, np.arange(len(local))
+    sides = np.zeros((2, len(local) * CLASSES), np.int64)
+    for _, tokens in _slices(texts[~texts["held_out"].astype(bool)]):
+        row, near = place[tokens] * CLASSES, class_of[tokens]
+        for counts, shift in zip(sides, (1, -1)):  # every slice ends with an end, which thus stands before its first word too
+            np.add.at(counts, row + np.roll(near, shift), 1)
     found: list[list[np.ndarray]] = [[*t] for t in told]
-    for shift in (1, -1):  # every slice ends with an end, which thus stands before its first word too
-        counts = np.zeros(len(local) * CLASSES, np.int64)
-        for _, tokens in _slices(texts[~texts["held_out"].astype(bool)]):
-            counts += np.bincount(place[tokens] * CLASSES + np.roll(class_of[tokens], shift), minlength=len(counts))
+    for counts in sides:
         first = 0
         for t in found:
             last = first + len(t[0]) * CLASSES
