@@ -12,29 +12,34 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\v\f"))
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """(host, line_key, pages, host_pages) of the lines in over ``ratio`` of a host's pages.
+def boilerplate_lines(docs: DataFrame, ratio: float = 0.01, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """(host, line_key, pages, host_pages) of the lines that over ``ratio`` of a host's other pages have.
 
-    Pages of the same text are one page, so that copies of a whole page do
-    not make its own lines boilerplate. A line counts once per page, without
-    the blanks around it; blank lines do not count. Lines on fewer than ``min_pages`` pages stay, so that a
-    small host keeps lines that merely occur twice. Null is a host too.
+    The page that a line is judged on does not count: a line that no other
+    page has is never boilerplate, however small the host. Pages of the same
+    text are one page, so that copies of a whole page do not make its own lines
+    boilerplate. A line counts once per page, without the white space around
+    it; blank lines do not count. Null is a host too.
     """
-    keys = F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _key)
+    keys = F.transform(F.filter(_lines(F.col(text_col)), lambda x: _bare(x) != ""), _key)
     pages = docs.select(F.col(host_col).alias("host"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("page"), F.array_distinct(keys).alias("keys"))
     seen = pages.select("host", "page", F.explode("keys").alias("line_key")).groupBy("host", "line_key").agg(F.countDistinct("page").alias("pages"))
     totals = materialize(pages.groupBy("host").agg(F.countDistinct("page").alias("host_pages")), "host-pages")
     totals = totals.withColumnRenamed("host", "h")
-    often = seen.where(F.col("pages") >= min_pages).join(totals, F.col("host").eqNullSafe(F.col("h"))).drop("h")
-    return often.where(F.col("pages") > ratio * F.col("host_pages"))
+    often = seen.where("pages > 1").join(totals, F.col("host").eqNullSafe(F.col("h"))).drop("h")
+    return often.where(F.col("pages") - 1 > ratio * (F.col("host_pages") - 1))
 
 
 def drop_boilerplate(
-    docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, text_col: str = "text", host_col: str = "source",
+    docs: DataFrame, ratio: float = 0.01, text_col: str = "text", host_col: str = "source",
     dropped_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of the text.
@@ -44,7 +49,7 @@ def drop_boilerplate(
     ``dropped_col`` names a column for the number of lines dropped; it takes
     the place of a column of that name in ``docs``.
     """
-    found = materialize(boilerplate_lines(docs, ratio, min_pages, text_col, host_col), "boilerplate")
+    found = materialize(boilerplate_lines(docs, ratio, text_col, host_col), "boilerplate")
     # A page has few lines over the ratio, so a host's list is at most its mean lines per page over the ratio.
     lists = materialize(found.groupBy("host").agg(F.collect_list("line_key").alias("keys")), "boilerplate-lists")
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
