@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.hard_negatives import whole_scores
 from tally.llm.vectors import best_matches, dealt, matrix, repeated, usable_vectors
 
 BLOCK_ROWS = 256
 SHARD_ROWS = 1 << 14
 BATCH_QUERIES = 1 << 12
 _EXACT = float(1 << 53)  # sums of whole doubles are exact below
+_LARGEST = float((1 << 63) - 1024)  # the largest double that is a 64-bit integer
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,16 +39,21 @@ def search_blocks(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
     starts = np.arange(0, len(ids), BLOCK_ROWS)
     most, least = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
+    large = float(np.abs(rows).max()) * float(np.abs(queries).max()) * rows.shape[1] >= _EXACT
+    if large:  # scores come from whole numbers, and bounds get room for what rounding may take from them
+        bounds += 1e-9 * (np.abs(queries) @ np.maximum(np.abs(most), np.abs(least)).T)
+        rows, queries = (np.clip(x, -_LARGEST, _LARGEST).astype(np.int64) for x in (rows, queries))
     # With repeated ids, so many rows hold k ids at least.
     wanted = k * int(np.unique(ids, return_counts=True)[1].max())
     out = []
     for query_id, query, bound in zip(query_ids, queries, bounds):
-        best_ids, best = np.empty(0, np.int64), np.empty(0)
+        best_ids, best = np.empty(0, np.int64), np.empty(0, rows.dtype)
         for b in np.argsort(-bound, kind="stable"):
             if len(best) == wanted and bound[b] < best[-1]:
                 break
             block = slice(starts[b], starts[b] + BLOCK_ROWS)
-            scores, others = rows[block] @ query, ids[block] != query_id
+            scores = whole_scores(query[None], rows[block])[0] if large else rows[block] @ query
+            others = ids[block] != query_id
             near = others & (scores >= best[-1]) if len(best) == wanted else others
             if near.any():
                 best_ids, best = _best(np.append(best_ids, ids[block][near]), np.append(best, scores[near]), wanted)
@@ -63,8 +70,8 @@ def exact_top_k(
     a query is compared with every row of another id. Each component x counts
     as floor(scale * x). Ties go to the smaller id. See
     :func:`tally.llm.vectors.usable_vectors` for rows that take no part; in
-    vectors of different lengths the missing components are 0. Scores at or
-    above 2^53 are refused with an error, as they would not be exact.
+    vectors of different lengths the missing components are 0. Scores beyond
+    64 bits count as the largest or smallest that fit.
     """
     whole = F.transform("vector", lambda x: F.floor(x * F.lit(scale)).cast("double"))
     rows = usable_vectors(table, id_col, vector_col).withColumn("vector", whole)
@@ -78,8 +85,6 @@ def exact_top_k(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         width = max(map(len, held["vector"]))
         d, q = matrix(held["vector"], width), matrix(asked["vector"], width)
-        if float(np.abs(d).max()) * float(np.abs(q).max()) * width >= _EXACT:
-            raise ValueError("components are too large for exact scores; use a smaller scale")
         return search_blocks(held["vec_id"].to_numpy(), d, asked["vec_id"].to_numpy(), q, k)
 
     found = left.cogroup(right).applyInPandas(cell, "query_id bigint, vec_id bigint, score bigint")
