@@ -28,7 +28,6 @@ from tally.session import materialize
 
 MAX_LABELLED = 20_000
 _STEM_LENGTHS = range(4, 9)
-_MAX_STEMS = 5000  # strongest stems that are looked through
 _RULED_OUT = 12.0  # log likelihood ratio above which chance is ruled out for some 100,000 stems
 _NO_SHINGLE = (1 << 64) - 1
 _WORD = re.compile(r"[^\W\d_]+")
@@ -37,15 +36,20 @@ _CLAUSE = re.compile(r"[^.!?;:\n]+")
 # Word classes of the grammar in English, German, French and Spanish. The
 # insults are common ones to start from; training adds others.
 INSULTS = "idiot moron imbecile stupid loser clown scum trash pathetic worthless disgusting scumbag dumbass idioten trottel dummkopf abschaum connard imbécile crétin idiota imbécil estúpido"
-KNOWN_CHANCE = 0.5
-THREATS = "kill hurt destroy strangle töten umbringen verprügeln tuer frapper détruire matar golpear destruir"
-TARGETS = "you your yours he she him her they them du dich dir ihr euch sie tu toi vous ils elles tú vosotros usted ustedes ellos ellas"
+KNOWN_CHANCE = 0.28  # toxic if aimed at somebody, not on its own
+KNOWN_TEXTS = 10  # labelled texts that weigh as much as what is known at the start
+THREATS = "kill murder hurt destroy strangle stab töten ermorden umbringen verprügeln erstechen tuer assassiner frapper détruire poignarder matar asesinar golpear destruir apuñalar"
+# Whom words are aimed at. Subjects are the target of insults alone, objects of
+# threats too, wherever they stand; other forms are objects after the threat.
+SUBJECTS = "your yours he she they du ihr tu il elle ils elles tú él ella ellos ellas"
+OBJECTS = "dich dir euch ihn te toi os"
+EITHER = "you him her them sie vous vosotros usted ustedes"
 NEGATIONS = "not no never neither nor nicht kein keine nie niemals pas jamais aucun aucune nunca jamás tampoco"
 REPORTS = "said says wrote called quoted sagte schrieb nannte zitierte dit écrit appelé cité dijo escribió llamó citó"
 
 # Symbols: an insult or threat in capitals counts in full, in small letters weakened.
 INSULT, AIMED, WEAK, THREAT, THREAT_AIMED, WEAK_THREAT = "I", "A", "i", "T", "K", "t"
-TARGET, NEGATION, REPORT, OTHER = "y", "n", "r", "."
+SUBJECT, OBJECT, TARGET, NEGATION, REPORT, OTHER = "s", "o", "y", "n", "r", "."
 FACTOR = {INSULT: 1.0, AIMED: 1.2, WEAK: 0.4, THREAT: 0.0, THREAT_AIMED: 1.0, WEAK_THREAT: 0.0}
 THREAT_CHANCE = 0.6
 
@@ -71,13 +75,16 @@ class Transducer:
         return "".join(reversed(out) if self.backwards else out)
 
 
-_AIM = {INSULT: AIMED, THREAT: THREAT_AIMED}
+_AIM, _AIM_THREAT = {INSULT: AIMED}, {THREAT: THREAT_AIMED}
+_ANYBODY = {SUBJECT: 3, OBJECT: 3, TARGET: 3}
 _WEAKEN = {INSULT: WEAK, THREAT: WEAK_THREAT}
 GRAMMAR = (
     Transducer({NEGATION: 3}, _WEAKEN),
     Transducer({REPORT: 12}, _WEAKEN),
-    Transducer({TARGET: 3}, _AIM),
-    Transducer({TARGET: 3}, _AIM, backwards=True),
+    Transducer(_ANYBODY, _AIM),
+    Transducer(_ANYBODY, _AIM, backwards=True),
+    Transducer({OBJECT: 5}, _AIM_THREAT),
+    Transducer({OBJECT: 3, TARGET: 3}, _AIM_THREAT, backwards=True),
 )
 
 
@@ -87,7 +94,7 @@ class ToxicityModel:
 
     stems: dict[str, float]
     words: dict[str, str] = field(default_factory=lambda: {
-        w: s for s, text in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in text.split()})
+        w: s for s, text in ((THREAT, THREATS), (SUBJECT, SUBJECTS), (OBJECT, OBJECTS), (TARGET, EITHER), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in text.split()})
 
     def cues(self) -> re.Pattern:
         """Finds the words that can give a clause weight: insults and threats."""
@@ -130,10 +137,11 @@ def train(
     """Learn insult stems from at most ``max_labelled`` labelled documents.
 
     The sample is drawn by hashed id. A stem is a word's first 4 to 8
-    letters. It counts as an insult when toxic texts have it so much oftener
-    than clean ones that chance is ruled out for all stems at once, and at
-    least a hundredth of the toxic texts have it; its
-    chance is about the share of toxic texts among those that have it. Texts
+    letters. It counts as an insult when toxic texts have it over three times as
+    likely as clean ones, so clearly that chance is ruled out for all stems at
+    once, and at least a hundredth of the toxic texts have it; its chance is
+    about the share of toxic texts among those that have it. The common insults
+    lose weight with each clean text that has them. Texts
     that share their smallest word-shingle hash, as near copies do, count
     once. An id with several labels is toxic if one of them says so. Without
     toxic labels the grammar has its common insults and threats alone.
@@ -172,13 +180,18 @@ def train(
     share = total.toxic / (total.toxic + total.clean)
     have = F.col("toxic") + F.col("clean")
     ratio = F.col("toxic") * F.log(F.col("toxic") / (have * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (have * (1 - share)))).otherwise(0)
-    # A text has a bounded number of stems and the sample a bounded number of texts, so this list is short.
-    often = (F.col("toxic") >= total.toxic / 100) & (F.col("toxic") > 3 * have * share)
+    often = (F.col("toxic") >= total.toxic / 100) & (F.col("toxic") * total.clean > 3 * F.col("clean") * total.toxic)
     found = counts.where((F.col("stem") != "") & often).withColumn("ratio", ratio).where(F.col("ratio") > _RULED_OUT)
     learned: dict[str, float] = {}
-    for row in found.orderBy(F.col("ratio").desc(), F.length("stem"), "stem").limit(_MAX_STEMS).collect():
-        if not any(row.stem.startswith(s) or s.startswith(row.stem) for s in learned):
+    beginnings: set[str] = set()  # of the learned stems
+    # A text has a bounded number of stems and the sample a bounded number of texts, so these lists are short.
+    for row in found.orderBy(F.col("ratio").desc(), F.length("stem"), "stem").collect():
+        own = {row.stem[:n] for n in _STEM_LENGTHS}
+        if row.stem not in beginnings and not own & learned.keys():
             learned[row.stem] = 0.9 * row.toxic / (row.toxic + row.clean + 2)
+            beginnings |= own
+    for row in counts.where(F.col("stem").isin(list(chances))).collect():
+        chances[row.stem] = (KNOWN_CHANCE * KNOWN_TEXTS + 0.9 * row.toxic) / (KNOWN_TEXTS + row.toxic + row.clean)
     return ToxicityModel(chances | learned)
 
 
