@@ -123,6 +123,26 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
     assert exact_search.exact_top_k(table.limit(0), lambda i: i % 100 == 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e5, 1e9, 1e300])
+def test_exact_search_of_large_components(spark, size):
+    rng = np.random.default_rng(7)
+    v = [[float(x) for x in row] for row in rng.normal(size=(300, 64)) * 1e5]
+    v[17] = [size * x for x in v[17]]
+    v[40] = [-x for x in v[17]]
+    top = (1 << 63) - 1
+    whole = [[max(-top, min(top, int(np.floor(x * 1024)) if abs(x) < 1e18 else int(np.sign(x)) * top)) for x in row] for row in v]
+    table = spark.createDataFrame(list(enumerate(v)), "vec_id bigint, embedding array<double>")
+    got = exact_search.exact_top_k(table, lambda i: i % 20 == 0, k=5).orderBy("query_id", "rank").collect()
+    scores = {q: sorted((-max(-top, min(top, sum(a * b for a, b in zip(whole[q], row)))), i) for i, row in enumerate(whole) if i != q)[:5] for q in range(0, 300, 20)}
+    found = {}
+    for r in got:
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    if size == 1e5:
+        assert found == scores
+    else:  # components near 2^63 are rounded to doubles
+        assert {q: [i for _, i in best] for q, best in found.items()} == {q: [i for _, i in best] for q, best in scores.items()}
+
+
 def test_graph_search_finds_nine_in_ten(spark):
     table, v = vectors(spark)
     found = {}
@@ -174,6 +194,22 @@ def test_boilerplate_goes_from_short_pages_too(spark):
     assert got == {i: (f"own {i}", 1) for i in range(20)} | {50: ("", 1)}
 
 
+@pytest.mark.parametrize("pages", [1, 2, 3, 7, 20, 50])
+def test_boilerplate_equals_counting_pages(spark, pages):
+    rng = np.random.default_rng(pages)
+    often = [(f"shared {k}", k / 12) for k in range(12)]
+    texts = ["\n".join([f"own {i}", *(f"\t{line} " if i % 2 else f"{line}\r" for line, p in often if rng.random() < p), ""]) for i in range(pages)]
+    rows = [(i, t, "en", "a") for i, t in enumerate(texts)] + [(100 + i, t, "en", "b") for i, t in enumerate(texts[:1])] + [(200, texts[0], "en", "a")]
+    held = [{line.strip() for line in t.split("\n")} - {""} for t in texts]
+
+    def kept(line):
+        others = sum(line.strip() in h for h in held) - 1
+        return not line.strip() or others <= 0.3 * (pages - 1)
+
+    want = {i: t if i in range(100, 200) else "\n".join(filter(kept, t.split("\n"))) for i, t, _, _ in rows}
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows), ratio=0.3).collect()} == want
+
+
 def test_languages_of_held_out_texts(spark):
     say = {"en": "the house and this weather with those things", "de": "das Haus und dieses Wetter mit jenen Dingen", "fr": "la maison et ce temps avec ces choses là"}
     rng = np.random.default_rng(2)
@@ -186,7 +222,7 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.predict(documents(spark, rows[:3]), nothing).first().lang_pred == "und"
 
 
-def test_clauses_weigh_context():
+def test_clauses_weigh_context(spark):
     model = toxicity.ToxicityModel({"idiot": 0.5})
 
     def score(text):
@@ -194,23 +230,30 @@ def test_clauses_weigh_context():
 
     assert score("You are an idiot.") > score("An idiot went by.") > score("This is not an idiot.") > score("A fine day.") == 0
     assert score("She said that an idiot went by.") < score("An idiot went by.")
-    assert score("I will kill you.") >= 0.3 > score("They kill time.") - 0.6
+    for threat in ("I will kill you.", "I will murder you.", "Ich werde dich umbringen.", "Je vais te tuer."):
+        assert score(threat) >= 0.3
+    plain = toxicity.train(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
+    for harmless in ("They kill time.", "They want to destroy the old bridge.", "Take the trash out.", "The clown juggled for the children."):
+        assert plain.score(harmless, plain.cues()) < 0.3
+    assert plain.score("You clown!", plain.cues()) >= 0.3
     assert score("") == 0
 
 
-def test_insults_are_learned_from_labels(spark):
+@pytest.mark.parametrize("toxic_in_ten", [1, 2, 5, 9])
+def test_insults_are_learned_from_labels(spark, toxic_in_ten):
     rng = np.random.default_rng(4)
     rows, labels = [], []
-    for i in range(600):
-        toxic = int(i % 5 == 0)  # blorgen is an insult made up for this test
-        words = list(rng.choice(WORDS, 30)) + ["Blorgenish", "blorgenly"] * toxic
+    for i in range(1800):
+        toxic = int(i % 10 < toxic_in_ten)  # blorgen is an insult made up for this test
+        words = list(rng.choice(WORDS, 30)) + ["Blorgenish", "blorgenly"] * toxic + ["clown"] * (not toxic)
         rows.append((i, " ".join(words), "en", "a"))
         labels.append((i, toxic))
-    model = toxicity.train(documents(spark, rows[:400]), spark.createDataFrame([*labels, (None, 1), (5, None)], "doc_id bigint, toxic int"))
+    model = toxicity.train(documents(spark, rows[:1400]), spark.createDataFrame([*labels, (None, 1), (5, None)], "doc_id bigint, toxic int"))
+    assert model.stems["clown"] < 0.1 < model.stems["idiot"]
     got = {r.doc_id: r.score for r in toxicity.score(documents(spark, rows), model).collect()}
     assert all((got[i] >= 0.3) == bool(toxic) for i, toxic in labels)
     kept = toxicity.drop_toxic(documents(spark, [*rows, (-1, None, None, None)]), model)
-    assert kept.count() == 481 and len(kept.columns) == 5
+    assert kept.count() == 1 + 180 * (10 - toxic_in_ten) and len(kept.columns) == 5
 
 
 def test_licenses_by_ordered_sentences(spark):
