@@ -132,8 +132,9 @@ def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096) ->
     large = materialize(ends.groupBy("mid").agg(*parts).where("parts_in > 1 OR parts_out > 1"), "large-nodes")
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        cells = side.join(large, "mid", "left").withColumn(
-            own, F.pmod(F.monotonically_increasing_id(), F.greatest(F.coalesce(own, F.lit(1)), F.lit(1))).cast("int"))
+        # Numbered before the join, in the order of the scan: a repeated task deals its rows alike.
+        cells = side.withColumn("__id", F.monotonically_increasing_id()).join(large, "mid", "left").withColumn(
+            own, F.pmod("__id", F.greatest(F.coalesce(own, F.lit(1)), F.lit(1))).cast("int")).drop("__id")
         return cells.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(F.coalesce(other, F.lit(1)), F.lit(1)) - 1)))
 
     a = cut(first.select(F.col("src").alias("person"), F.col("dst").alias("mid"), F.col("c").alias("c1")),
@@ -267,7 +268,7 @@ def circle_ties(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     pairs = materialize(pairs, "linked-pairs")
     size = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
     sized = spread_join(pairs, size.select(F.col("node").alias("a"), F.col("size").alias("size_a")), ["a"])
-    sized = spread_join(sized, size.select(F.col("node").alias("b"), F.col("size").alias("size_b")), ["b"])
+    sized = spread_join(sized, size.select(F.col("node").alias("b"), F.col("size").alias("size_b")), ["b"], tell_apart=["a"])
     a_is_low = F.col("size_a") <= F.col("size_b")  # a sorts before b, which settles equal sizes
     ranked = materialize(sized.select(
         F.when(a_is_low, F.col("a")).otherwise(F.col("b")).alias("low"),

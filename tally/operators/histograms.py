@@ -64,7 +64,7 @@ def min_max(
     return out.where(F.col(lo).isNotNull())
 
 
-def _attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str], keep_all: bool) -> DataFrame:
+def _attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str], keep_all: bool, tell_apart: Sequence[str]) -> DataFrame:
     """Join each row to its group's (lo, hi).
 
     Rows whose group has no bounds (including a null group key) get null
@@ -75,21 +75,27 @@ def _attach_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str], keep_all
     if not by:
         # One row of bounds: a nested-loop join against a broadcast single row.
         return df.join(F.broadcast(b), on=F.lit(True), how=how)
-    return spread_join(df, b, by, how)
+    return spread_join(df, b, by, how, tell_apart)
 
 
 SPREAD = 32  # parts that each key of a large side is dealt into
 
 
-def spread_join(df: DataFrame, per_key: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(df: DataFrame, per_key: DataFrame, by: Sequence[str], how: str = "inner", tell_apart: Sequence[str] = ()) -> DataFrame:
     """Join ``df`` with ``per_key`` (one small row per key), each key in ``SPREAD`` parts.
 
     A key with a large share of all rows then reaches many tasks, and what
     follows does not inherit a partitioning by the key alone. The small rows
     are copied to every part.
+
+    Rows are dealt in the order of a scan, which is the same when a lost task
+    is repeated. The order after a shuffle need not be: name the columns that
+    ``tell_apart`` a key's rows where ``df`` comes from one, and rows are dealt
+    by these.
     """
     copies = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    parts = df.withColumn("__part", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int"))
+    place = F.xxhash64(*tell_apart) if tell_apart else F.monotonically_increasing_id()
+    parts = df.withColumn("__part", F.pmod(place, F.lit(SPREAD)).cast("int"))
     return parts.join(copies, [*by, "__part"], how).drop("__part")
 
 
@@ -103,6 +109,7 @@ def assign_bars(
     cap: bool = False,
     bar: str = "bar",
     keep_unbounded: bool = True,
+    tell_apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add the zero-based bar of ``col`` against ``bounds`` (columns by…, lo, hi).
 
@@ -113,11 +120,12 @@ def assign_bars(
     outside the bounds get bars below 0 or from n up unless ``cap``. In
     float32 precision values and bounds are 32-bit floats and the bar is
     computed as floor((x - lo) / ((hi - lo) / n)) rounding every step.
+    ``tell_apart`` is needed for rows from a shuffle (see :func:`spread_join`).
     """
     n = check_n_bars(n_bars)
     check_precision(precision)
     x = _value(col, precision)
-    joined = _attach_bounds(df.withColumn("__x", x), bounds, by, keep_all=keep_unbounded)
+    joined = _attach_bounds(df.withColumn("__x", x), bounds, by, keep_unbounded, tell_apart)
     lo, hi = F.col("__lo"), F.col("__hi")
     if precision == "float32":
         b = bar_index_float32(F.col("__x"), lo, hi, n)

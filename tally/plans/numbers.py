@@ -9,6 +9,8 @@ large share of all lines is spread over every task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from tally.sources.tables import (
     read_if_written,
     saved_bounds,
 )
-from tally.session import materialize
+from tally.session import checkpoint_dir, materialize
 from tally.sources.writers import bounds_line, check_not_input
 
 
@@ -55,16 +57,17 @@ def dataset_bounds(number_lines: DataFrame, precision: str = "double") -> DataFr
     return stats.where((F.col("__bad") == 0) & F.col("lo").isNotNull()).select("dataset", "lo", "hi")
 
 
-def own_range_bars(number_lines: DataFrame, n_bars: int = 5, precision: str = "double") -> DataFrame:
+def own_range_bars(number_lines: DataFrame, n_bars: int = 5, precision: str = "double", tell_apart: tuple[str, ...] = ()) -> DataFrame:
     """dataset, bar, n: each clean dataset binned over its own range.
 
     Datasets with a bad line give no rows. Double precision caps bars at
-    n - 1; float32 precision keeps the 32-bit arithmetic uncapped.
+    n - 1; float32 precision keeps the 32-bit arithmetic uncapped. Lines that
+    come from a shuffle need columns that ``tell_apart`` them.
     """
     n = check_n_bars(n_bars)
     bounds = dataset_bounds(number_lines, precision)
-    v = number_values(number_lines, precision).where(is_finite("x")).select("dataset", "x")
-    lab = assign_bars(v, "x", bounds, n, by=["dataset"], precision=precision, cap=(precision == "double"), keep_unbounded=False)
+    v = number_values(number_lines, precision).where(is_finite("x")).select("dataset", "x", *tell_apart)
+    lab = assign_bars(v, "x", bounds, n, by=["dataset"], precision=precision, cap=(precision == "double"), keep_unbounded=False, tell_apart=tell_apart)
     return count_bars(lab, ["dataset"])
 
 
@@ -487,7 +490,7 @@ def request_bars_with(requests: DataFrame, values: DataFrame, bounds: DataFrame)
         F.when(is_own, F.col("hi_f")).otherwise(F.col("shi_f")).alias("hif"),
     ).where(F.col("lo").isNotNull() | F.col("lof").isNotNull())
 
-    j = spread_join(vals, params, ["dataset"])
+    j = spread_join(vals, params, ["dataset"], tell_apart=["x", "xf"])
     n = F.col("n_bars")
     nd = n.cast("double")
     x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
@@ -559,71 +562,56 @@ def refreshed_datasets(number_lines: DataFrame, seen_files: DataFrame) -> DataFr
     return files.join(seen_files.select("dataset", "file"), ["dataset", "file"], "left_anti").select("dataset").distinct()
 
 
-def histograms_with_refresh_flags(number_lines: DataFrame, seen_files: DataFrame, n_bars: int = 5) -> DataFrame:
-    """Current 5-bar histograms with refreshed = dataset received unseen files."""
-    fresh = refreshed_datasets(number_lines, seen_files).withColumn("refreshed", F.lit(True))
-    bars = own_range_bars(number_lines, n_bars)
-    return bars.join(fresh, "dataset", "left").select(
-        "dataset", "bar", "n", F.coalesce("refreshed", F.lit(False)).alias("refreshed")
-    )
-
-
-def histogram_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Histograms after a restart; the last complete run saw files landed before 2026-05-01."""
-    nl = load_table(spark, folder, "number_lines")
-    # A file's lines share one landing time, so the files the last run
-    # saw are those with a line landed before the cutoff.
-    seen = nl.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")).select("dataset", "file").distinct()
-    return histograms_with_refresh_flags(nl, seen)
-
-
-def _replace_bars(spark: SparkSession, root: str) -> None:
-    """Replace ``root``/bars by the complete table in ``root``/bars.next."""
-    bars = spark.read.parquet(f"{root}/bars.next")
-    bars.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(f"{root}/bars")
-
-
-def _mark_pending(spark: SparkSession, root: str, pending: bool) -> None:
-    spark.range(1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{root}/pending")
+MANIFEST = "dataset string, file string, run string, nth bigint"
 
 
 def refresh_histograms(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
     """Bring saved histograms in ``out_dir`` up to date, recomputing only refreshed datasets.
 
-    ``out_dir``/manifest lists the (dataset, file) pairs the last
-    complete run saw and ``out_dir``/bars holds bar counts partitioned
-    by dataset. Only datasets with unseen files are recomputed; one that
-    now fails loses its bars. The new table is first written beside the old
-    one and marked as pending, so a stop while it takes the old one's place
-    is made good by the next run. The manifest is replaced last, so a stop
-    before it redoes the same datasets. Returns the refreshed datasets.
+    Each run writes the bars of the datasets with unseen files to a folder of
+    its own, ``out_dir``/bars/run=<id>, and then adds these datasets and their
+    files to ``out_dir``/manifest. What earlier runs wrote stays as it is. A run
+    that stops before its manifest rows are there leaves bars that nothing
+    names, and the next one recomputes the same datasets. Returns the refreshed
+    datasets; :func:`read_histograms` gives the current bars.
     """
     spark = number_lines.sparkSession
     check_not_input(number_lines, out_dir)
     root = out_dir.rstrip("/")
-    pending = read_if_written(spark, f"{root}/pending")
-    if pending is not None and pending.where("pending").count():
-        _replace_bars(spark, root)
-        _mark_pending(spark, root, False)
     seen = read_if_written(spark, f"{root}/manifest")
     if seen is None:
-        seen = spark.createDataFrame([], "dataset string, file string")
+        seen = spark.createDataFrame([], MANIFEST)
     fresh = materialize(refreshed_datasets(number_lines, seen), "refreshed")
     if fresh.isEmpty():
         return fresh
-    bars = own_range_bars(number_lines.join(fresh, "dataset", "left_semi"), n_bars)
-    saved = read_if_written(spark, f"{root}/bars", bars.schema)
-    if saved is not None:
-        bars = bars.unionByName(saved.join(fresh, "dataset", "left_anti"))
-    bars.write.mode("overwrite").parquet(f"{root}/bars.next")
-    _mark_pending(spark, root, True)
-    _replace_bars(spark, root)
-    number_lines.select("dataset", "file").distinct().write.mode("overwrite").parquet(f"{root}/manifest.next")
-    spark.read.parquet(f"{root}/manifest.next").write.mode("overwrite").parquet(f"{root}/manifest")
-    _mark_pending(spark, root, False)
+    run, nth = uuid.uuid4().hex, (seen.agg(F.max("nth")).first()[0] or 0) + 1
+    lines = number_lines.join(fresh, "dataset", "left_semi")
+    own_range_bars(lines, n_bars, tell_apart=("line_id",)).write.parquet(f"{root}/bars/run={run}")
+    files = lines.select("dataset", "file").distinct()
+    files.withColumns({"run": F.lit(run), "nth": F.lit(nth).cast("bigint")}).write.mode("append").parquet(f"{root}/manifest")
     return fresh
 
 
+def read_histograms(spark: SparkSession, out_dir: str) -> DataFrame:
+    """dataset, bar, n, refreshed: the current bars, and whether the last run with new files wrote them."""
+    root = out_dir.rstrip("/")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
+    last = manifest.agg(F.max("nth").alias("last"))  # one row
+    current = manifest.groupBy("dataset").agg(F.max(F.struct("nth", "run")).alias("at")).crossJoin(F.broadcast(last))
+    current = current.select("dataset", "at.run", (F.col("at.nth") == F.col("last")).alias("refreshed"))
+    bars = spark.read.schema("dataset string, bar bigint, n bigint, run string").parquet(f"{root}/bars")
+    return bars.join(current, ["dataset", "run"]).select("dataset", "bar", "n", "refreshed")
+
+
+def histogram_refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms after a restart; the last complete run saw files landed before 2026-05-01."""
+    lines = load_table(spark, folder, "number_lines")
+    out = f"{checkpoint_dir(spark).rstrip('/')}/tally-histograms-{uuid.uuid4().hex}"
+    refresh_histograms(lines.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")), out)
+    refresh_histograms(lines, out)
+    return read_histograms(spark, out)
+
+
 # ------------------------------------------------------------- job runners
 
 

@@ -122,3 +122,21 @@ def test_reversed_bounds_raise_and_equal_bounds_leave_other_values_unbinned(spar
     same = spark.createDataFrame([(5.0, 5.0)], "lo double, hi double")
     lab = assign_bars(d, "x", same, 5)
     assert sorted((r.x, r.bar) for r in lab.collect()) == [(1.0, None), (5.0, 4)]
+
+
+def test_rows_from_a_shuffle_keep_their_part_in_any_order(spark):
+    from pyspark.sql import functions as F
+
+    from tally.operators.histograms import spread_join
+    rows = [("k", i) for i in range(500)]
+    keys = spark.createDataFrame([("k", 1)], "key string, w int")
+
+    def parts(ordered):
+        joined = spread_join(spark.createDataFrame(ordered, "key string, x int"), keys.hint("merge"), ["key"], tell_apart=["x"])
+        return {r.x: r.p for r in joined.withColumn("p", F.spark_partition_id()).collect()}
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert parts(rows) == parts(rows[::-1])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,11 @@ def test_histogram_flow_runner_writes_bounds_bars_and_failures(spark, tmp_out):
         numbers.run_histogram_flow(nl, tmp_out)
 
 
+def files_below(folder):
+    """Path and time of change of every file that holds rows."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
 def test_refresh_recomputes_only_datasets_with_new_files(spark, tmp_out):
     import datetime as dt
     early, late = dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 3)
@@ -48,13 +54,17 @@ def test_refresh_recomputes_only_datasets_with_new_files(spark, tmp_out):
     out = f"{tmp_out}/hist"
     fresh = numbers.refresh_histograms(first, out)
     assert sorted(r.dataset for r in fresh.collect()) == ["a", "b"]
+    written = files_below(out)
     later = number_table(spark, rows + [("b", "2.txt", 1, "100", late)])
     fresh = numbers.refresh_histograms(later, out)
     assert [r.dataset for r in fresh.collect()] == ["b"]
-    bars = {(r.dataset, r.bar): r.n for r in spark.read.parquet(f"{out}/bars").collect()}
-    assert bars == {("a", 0): 1, ("a", 4): 1, ("b", 0): 2, ("b", 4): 1}
-    # Nothing new: nothing is recomputed.
+    bars = {(r.dataset, r.bar): (r.n, r.refreshed) for r in numbers.read_histograms(spark, out).collect()}
+    assert bars == {("a", 0): (1, False), ("a", 4): (1, False), ("b", 0): (2, True), ("b", 4): (1, True)}
+    # What the first run wrote is still there, and nothing new is written without new files.
+    now = files_below(out)
+    assert written.items() <= now.items()
     assert numbers.refresh_histograms(later, out).count() == 0
+    assert files_below(out) == now
 
 
 def test_friends_runner_writes_one_line_per_walk(spark, tmp_out):
@@ -167,21 +177,19 @@ def test_binning_job_reports_datasets_without_bounds(spark, tmp_out):
 def test_refresh_drops_bars_of_a_dataset_that_now_fails(spark, tmp_out):
     rows = [("a", "f1", "1"), ("a", "f1", "2"), ("007", "f1", "3"), ("007", "f1", "4")]
     numbers.refresh_histograms(_lines(spark, rows), tmp_out)
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     numbers.refresh_histograms(_lines(spark, [*rows, ("a", "f2", "not a number")]), tmp_out)
-    schema = "bar bigint, n bigint, dataset string"
-    assert {r.dataset for r in spark.read.schema(schema).parquet(f"{tmp_out}/bars").collect()} == {"007"}
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
-
-
-def test_refresh_finishes_an_interrupted_replacement(spark, tmp_out):
-    lines = _lines(spark, [("a", "f1", "1"), ("a", "f1", "2")])
-    numbers.refresh_histograms(lines, tmp_out)
-    whole = spark.read.parquet(f"{tmp_out}/bars").count()
-    numbers._mark_pending(spark, tmp_out, True)
-    spark.read.parquet(f"{tmp_out}/bars.next").limit(0).write.mode("overwrite").parquet(f"{tmp_out}/bars")
-    numbers.refresh_histograms(lines, tmp_out)
-    assert spark.read.parquet(f"{tmp_out}/bars").count() == whole > 0
+    assert {r.dataset for r in numbers.read_histograms(spark, tmp_out).collect()} == {"007"}
+
+
+def test_refresh_redoes_what_a_stopped_run_left_without_manifest(spark, tmp_out):
+    rows = [("a", "f1", "1"), ("a", "f1", "2")]
+    numbers.refresh_histograms(_lines(spark, rows), tmp_out)
+    stopped = spark.createDataFrame([("a", 0, 99)], "dataset string, bar bigint, n bigint")
+    stopped.write.parquet(f"{tmp_out}/bars/run=stopped")
+    assert {(r.bar, r.n) for r in numbers.read_histograms(spark, tmp_out).collect()} == {(0, 1), (4, 1)}
+    later = _lines(spark, [*rows, ("a", "f2", "2")])
+    assert numbers.refresh_histograms(later, tmp_out).count() == 1
+    assert {(r.bar, r.n) for r in numbers.read_histograms(spark, tmp_out).collect()} == {(0, 1), (4, 2)}
 
 
 def test_price_histogram_runner_writes_one_file_in_bar_order(spark, tmp_out):
