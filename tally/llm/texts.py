@@ -14,10 +14,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def portions(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of few rows, so that few texts are Python objects at a time."""
+    """The batches in parts of few rows, so that few texts are Python objects at a time.
+
+    What earlier batches took goes back to the system, as idle workers keep it otherwise.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
