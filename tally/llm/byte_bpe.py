@@ -29,13 +29,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 1 << 15
 
 # Places no match of the pattern above runs across: from a character that is
-# not white space to white space, and from a letter to a punctuation mark
-# (for scripts written without spaces). A piece that ends there does not end
-# in white space, so the pattern's look-ahead finds the same in it.
+# not white space to white space, from a letter to a digit or a punctuation
+# mark (for scripts written without spaces), and from a digit to a letter or a
+# punctuation mark (for encoded data). A piece that ends there does not end in
+# white space, so the pattern's look-ahead finds the same in it.
 _RESYNC = re.compile(
     r"(?<=\S)(?=[ \t\n\r])"
     r"|(?<=[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁぁ-ゖァ-ヺ一-龥가-힣])"
-    r"(?=[.,;:!?、。！，：；？])"
+    r"(?=[0-9.,;:!?、。！，：；？])"
+    r"|(?<=[0-9])(?=[A-Za-z.,;:!?])"
 )
 
 
@@ -80,12 +82,16 @@ def overlapping_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     """Chunks of a text; each but the first starts one character early.
 
     Every chunk runs on to the first resynchronising place at or after its
-    nominal end, however far away that is.
+    nominal end, however far away that is. Nominal starts on the way there are
+    skipped, so all chunks together hold at most twice the text.
     """
-    for start in range(0, len(text), chunk_chars):
+    start = 0
+    while start < len(text):
         stop = start + chunk_chars
         found = _RESYNC.search(text, stop) if stop < len(text) else None
-        yield text[max(0, start - 1) : found.start() if found else len(text)]
+        end = found.start() if found else len(text)
+        yield text[max(0, start - 1) : end]
+        start = end - end % chunk_chars if found else end
 
 
 def own_piece(chunk: str, first: bool) -> str:

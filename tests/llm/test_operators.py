@@ -85,7 +85,8 @@ def test_a_repeated_id_loses_only_copies(spark):
 
 @pytest.mark.parametrize("chunk", [64, 1000, byte_bpe.CHUNK_CHARS])
 def test_chunked_ids_equal_those_of_the_whole_text(spark, chunk):
-    rows = [*odd_rows(), (10, "don't  stop\n\n now…  12ab,c'est l'été!?  " * 300, "fr", "a")]
+    rows = [*odd_rows(), (10, "don't  stop\n\n now…  12ab,c'est l'été!?  " * 300, "fr", "a"),
+            (11, "0f3Ab9=x7,'s3//٣é" * 400, None, "a")]  # made-up encoded data
     codec = byte_bpe.Codec(spark, vocabulary_path())
     encoding = codec.encoding()
     got = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), codec, chunk_chars=chunk), codec).collect()
@@ -96,6 +97,13 @@ def test_chunked_ids_equal_those_of_the_whole_text(spark, chunk):
     assert sorted(key(*r) for r in got) == sorted(key(i, encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t, _, _ in rows)
 
 
+@pytest.mark.parametrize("text", ["a" * 100_000, "7" * 100_000 + " end", "0f3A" * 25_000, "x" * 70_000 + " " + "word " * 9_000])
+def test_chunks_hold_at_most_twice_the_text(text):
+    chunks = list(byte_bpe.overlapping_chunks(text, 1000))
+    assert sum(map(len, chunks)) <= 2 * len(text)
+    assert "".join(byte_bpe.own_piece(c, i == 0) for i, c in enumerate(chunks)) == text
+
+
 def test_unknown_ids_decode_to_null(spark):
     codec = byte_bpe.Codec(spark, vocabulary_path())
     rows = spark.createDataFrame([([10**6],), (None,), ([None],), ([],)], "token_ids array<int>")
@@ -302,12 +310,39 @@ BSD_3 = BSD_2 + """
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission."""
 
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details."""
+AGPL = GPL.replace("GNU General", "GNU Affero General")
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 
 def test_official_notices_and_usual_statements(spark):
-    notices = {GPL: "GPL-3.0", APACHE: "Apache-2.0", MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause"}
+    notices = {GPL_2: "GPL-2.0", LGPL: "LGPL-2.1", AGPL: "AGPL-3.0", MPL: "MPL-2.0", ISC: "ISC", UNLICENSE: "Unlicense", GPL: "GPL-3.0", APACHE: "Apache-2.0", MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause"}
     expected = [(text, [name]) for text, name in notices.items()]
     for mark in ("#", " *"):  # a holder made up for the test, in a comment block
-        expected += [("\n".join(f"{mark} {x}".rstrip() for x in f"Copyright (c) 2020 Example Works\n\n{text}".split("\n")), [name]) for text, name in notices.items()]
+        expected += [("\n".join(f"{mark} {x}".rstrip() for x in f"Copyright (c) 2020 Example Works\nAll rights reserved.\n\n{text}".split("\n")), [name]) for text, name in notices.items()]
     expected += [(text, [name] if name else []) for text, name in {
         "This project is licensed under the MIT License.": "MIT",
         "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
@@ -320,6 +355,12 @@ def test_official_notices_and_usual_statements(spark):
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
         "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
         "All rights reserved.": "Proprietary",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main() { return 0; }": "GPL-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "Licensed under the GNU Affero General Public License v3.0.": "AGPL-3.0",
+        "Released under the Mozilla Public License 2.0.": "MPL-2.0",
         "This project is not licensed under the MIT License.": None,
     }.items()]
     got = {r.doc_id: r.licenses for r in licenses.scan(documents(spark, [(i, t, None, None) for i, (t, _) in enumerate(expected)])).collect()}
