@@ -1,14 +1,17 @@
 """Approximate nearest neighbours by a robust-pruned directed graph.
 
-Each shard of vectors gets a graph of its own. A greedy search from the
+Each shard of vectors gets graphs of its own, one for vectors of about the
+same length. A greedy search from the
 shard's central vector proposes neighbours for a vector; relaxed distance
 pruning keeps a proposal only if no kept neighbour is clearly closer to
 it, so the edges point in different directions. Queries run a beam search
-over every shard's graph, and the best of all shards are merged.
+over every shard, and the best of all shards are merged.
 
 The nearest vectors are those with the largest inner product. One more
-component gives all vectors of a shard the same length, which makes the
-largest inner product the smallest distance.
+component gives all vectors of a graph the same length, which makes the
+largest inner product the smallest distance. That component must stay small
+for the search to find its way, so lengths in a graph differ little. A query
+leaves out graphs whose vectors are too short to reach its best matches.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ DEGREE = 32
 BEAM = 96
 BUILD_BEAM = 48
 RELAX = 1.2
+LENGTH_RATIO = 1.2  # of the longest to the shortest vector of a graph
 SHARD_ROWS = 4096
 BATCH_QUERIES = 1 << 12
 _TOGETHER = 512  # searches that run in step
@@ -132,7 +136,7 @@ def index_vectors(rows: DataFrame) -> tuple[DataFrame, int]:
     """The stored graphs of all shards, a row for each distinct vector, and their number.
 
     ``rows`` has (vec_id, vector). Equal vectors of a shard are one node with
-    all of their ids, in order.
+    all of their ids, in order. Graph 0 of a shard has its longest vectors.
     """
     shared, shards = dealt(rows, "shard", SHARD_ROWS)
 
@@ -141,18 +145,35 @@ def index_vectors(rows: DataFrame) -> tuple[DataFrame, int]:
         full = matrix(held["vector"], max(map(len, held["vector"])))
         distinct, which = np.unique(full, axis=0, return_inverse=True)
         ids = held["vec_id"].groupby(which.ravel()).apply(list)
-        edges, start = build_graph(_same_length(distinct))
-        return pd.DataFrame({
-            "shard": key[0], "node": np.arange(len(distinct)), "start": start, "ids": ids.to_list(), "vector": list(distinct), "edges": list(edges.astype(np.int32))})
+        ids = np.array([*ids, None], object)[:-1]  # lists as elements, also where all are of one size
+        size = lengths(distinct)
+        graph = np.floor((np.log(size.max()) - np.log(size)) / np.log(LENGTH_RATIO)).astype(int)
+        out = []
+        for number in np.unique(graph):
+            own = graph == number
+            edges, start = build_graph(_same_length(distinct[own]))
+            out.append(pd.DataFrame({
+                "shard": key[0], "graph": number, "node": np.arange(own.sum()), "start": start, "ids": ids[own], "vector": list(distinct[own]), "edges": list(edges.astype(np.int32))}))
+        return pd.concat(out)
 
-    schema = "shard int, node int, start int, ids array<bigint>, vector array<double>, edges array<int>"
+    schema = "shard int, graph int, node int, start int, ids array<bigint>, vector array<double>, edges array<int>"
     return materialize(shared.groupBy("shard").applyInPandas(build, schema), "vector-graphs"), shards
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths of non-zero vectors, without overflow of their squares."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _same_length(vectors: np.ndarray) -> np.ndarray:
-    squares = (vectors**2).sum(axis=1)
-    scale = np.sqrt(squares.max()) or 1.0
-    return np.concatenate([vectors / scale, np.sqrt(np.maximum(0, 1 - squares / scale**2))[:, None]], axis=1).astype(np.float32)
+    scaled = vectors / lengths(vectors).max()
+    return np.concatenate([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))[:, None]], axis=1).astype(np.float32)
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
 
 
 def nearest_neighbors(table: DataFrame, is_query: Callable, k: int = 20, beam: int = BEAM, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -174,26 +195,33 @@ def nearest_neighbors(table: DataFrame, is_query: Callable, k: int = 20, beam: i
     def cell(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
-        held = held.sort_values("node")
-        vectors = np.stack(held["vector"])
-        points, edges, ids = _same_length(vectors), np.stack(held["edges"]), held["ids"].to_list()
+        graphs = []
+        for _, one in held.sort_values("node").groupby("graph"):  # the longest vectors first
+            vectors = np.stack(one["vector"])
+            graphs.append((vectors, _same_length(vectors), np.stack(one["edges"]), int(one["start"].iloc[0]), one["ids"].to_list(), lengths(vectors).max()))
         out = []
         for at in range(0, len(asked), _TOGETHER):
             part = asked.iloc[at : at + _TOGETHER]
-            exact = matrix(part["vector"], vectors.shape[1])
-            size = np.linalg.norm(exact, axis=1, keepdims=True)
-            aimed = np.pad(exact / np.where(size > 0, size, 1), ((0, 0), (0, 1))).astype(np.float32)
-            found, _ = beam_search(points, edges, int(held["start"].iloc[0]), aimed, max(beam, k + 1))
-            for query_id, query, nodes in zip(part["vec_id"], exact, found):
-                nodes = nodes[nodes >= 0]
-                scores = np.array([(vectors[i] * query).sum() for i in nodes])
-                # So many ids of equal vectors are enough, the query's own among them.
-                near = [ids[i][: k + 1] for i in nodes]
-                named, scores = np.concatenate(near), np.repeat(scores, [len(x) for x in near])
-                other = named != query_id
-                named, scores = named[other], scores[other]
-                best = np.lexsort((named, -scores))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": named[best], "score": scores[best]}))
+            query_ids, exact = part["vec_id"].to_numpy(), matrix(part["vector"], graphs[0][0].shape[1])
+            # A query whose components all lie beyond this shard's vectors scores 0 with each of them.
+            size = np.where(exact.any(axis=1), lengths(np.where(exact.any(axis=1, keepdims=True), exact, 1)), 0)
+            aimed = np.pad(exact / np.where(size > 0, size, 1)[:, None], ((0, 0), (0, 1))).astype(np.float32)
+            best = [(np.empty(0, np.int64), np.empty(0))] * len(part)
+            for vectors, points, edges, start, ids, longest in graphs:
+                reach = size * longest * (1 + 1e-9)
+                asking = np.array([i for i, (_, scores) in enumerate(best) if len(scores) < k or reach[i] >= scores[-1]], int)
+                if not len(asking):
+                    continue
+                found, _ = beam_search(points, edges, start, aimed[asking], max(beam, k + 1))
+                for i, nodes in zip(asking, found):
+                    nodes = nodes[nodes >= 0]
+                    scores = np.array([(vectors[n] * exact[i]).sum() for n in nodes])
+                    # So many ids of equal vectors are enough, the query's own among them.
+                    near = [ids[n][: k + 1] for n in nodes]
+                    named, scores = np.concatenate(near), np.repeat(scores, [len(x) for x in near])
+                    other = named != query_ids[i]
+                    best[i] = _best(np.concatenate([best[i][0], named[other]]), np.concatenate([best[i][1], scores[other]]), k)
+            out += [pd.DataFrame({"query_id": q, "vec_id": ids, "score": scores}) for q, (ids, scores) in zip(query_ids, best)]
         return pd.concat(out)
 
     found = left.cogroup(right).applyInPandas(cell, "query_id bigint, vec_id bigint, score double")

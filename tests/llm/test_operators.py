@@ -164,6 +164,21 @@ def test_graph_search_finds_nine_in_ten(spark):
     assert neighbor_graph.nearest_neighbors(table.limit(0), lambda i: i % 20 == 0).count() == 0
 
 
+def test_graph_search_of_varied_lengths_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_graph, "SHARD_ROWS", 1000)
+    rng = np.random.default_rng(8)
+    v = rng.normal(size=(3000, 48)) * rng.lognormal(0, 1, (3000, 1))
+    v[7], v[8] = v[7] * 1e-200, v[8] * 1e-9
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in neighbor_graph.nearest_neighbors(table, lambda i: i % 20 == 0, k=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = v[::20] @ v.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[20 * q] & set(best.tolist())) for q, best in enumerate(true)) >= 0.9 * true.size
+
+
 def test_mix_meets_capped_targets(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(n)), "en", s) for i, (n, s) in enumerate(zip(rng.integers(0, 60, 3000), rng.choice(["a", "a", "a", "b", "c", None], 3000)))]
