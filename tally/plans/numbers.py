@@ -22,6 +22,7 @@ from tally.functions.numbers import (
     is_number_text,
     strict_integer,
 )
+from tally.operators.breaks import natural_breaks
 from tally.operators.histograms import assign_bars, check_n_bars, count_bars, histogram, min_max, spread_join
 from tally.operators.ordering import totals_before
 from tally.operators.similar_sets import near_equal_sets
@@ -135,6 +136,16 @@ def equal_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return equal_count_bars(load_table(spark, folder, "number_lines"), 5)
 
 
+def natural_break_bars(number_lines: DataFrame, n_bars: int = 5) -> DataFrame:
+    """dataset, bar, lo, hi, n: each dataset cut where its values leave gaps, bad lines skipped."""
+    return natural_breaks(number_values(number_lines).where(~F.col("bad")), "x", n_bars, ["dataset"])
+
+
+def natural_break_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """5 bars per dataset with the least spread inside each, for lists with clusters of values."""
+    return natural_break_bars(load_table(spark, folder, "number_lines"), 5)
+
+
 def daily_ranges(number_lines: DataFrame) -> DataFrame:
     """Per dataset and landing day: the day's range, the range so far, and whether it widened.
 
@@ -684,7 +695,17 @@ def run_histogram_drop_bad_lines(number_lines: DataFrame, out_dir: str, n_bars:
     check_not_input(number_lines, out_dir)
     root = out_dir.rstrip("/")
     v = number_values(number_lines).where(~F.col("bad"))
-    _write_dataset_lines(_bar_lines(histogram(v, "x", n_bars, by=["dataset"])), f"{root}/bars", ["bar"])
+    return _write_lenient_bars(histogram(v, "x", n_bars, by=["dataset"]), number_lines, root)
+
+
+def run_natural_break_histogram(number_lines: DataFrame, out_dir: str, n_bars: int = 5) -> DataFrame:
+    """The natural-break job with the outputs of :func:`run_histogram_drop_bad_lines`."""
+    check_not_input(number_lines, out_dir)
+    return _write_lenient_bars(natural_break_bars(number_lines, n_bars), number_lines, out_dir.rstrip("/"))
+
+
+def _write_lenient_bars(bars: DataFrame, number_lines: DataFrame, root: str) -> DataFrame:
+    _write_dataset_lines(_bar_lines(bars), f"{root}/bars", ["bar"])
     bad = number_quarantine(number_lines)
     bad.write.mode("overwrite").parquet(f"{root}/quarantine")
     return bad
