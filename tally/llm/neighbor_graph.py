@@ -31,9 +31,10 @@ BEAM = 96
 BUILD_BEAM = 48
 RELAX = 1.2
 LENGTH_RATIO = 1.2  # of the longest to the shortest vector of a graph
-SHARD_ROWS = 4096
+SHARD_ROWS = 1 << 13
 BATCH_QUERIES = 1 << 12
 _TOGETHER = 512  # searches that run in step
+_DISTANCES = 1 << 22  # held at a time
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +72,27 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     return nodes, far
 
 
-def robust_prune(distances: np.ndarray, of: np.ndarray, proposed: np.ndarray, degree: int, relax: float) -> np.ndarray:
+def robust_prune(points: np.ndarray, of: np.ndarray, proposed: np.ndarray, degree: int, relax: float) -> np.ndarray:
     """Up to ``degree`` neighbours for each node in ``of`` from its row of proposals (-1: none).
 
-    ``distances`` has the squared distance of every two nodes of the shard.
+    Distances are taken among the proposals of a few nodes at a time, the
+    nodes with most proposals first, so memory does not grow with the graph.
     """
-    to_own = distances[of[:, None], proposed]
+    kept = np.full((len(of), degree), -1)
+    widths = proposed.shape[1] - (proposed[:, ::-1] >= 0).argmax(axis=1)
+    order, at = np.argsort(-widths, kind="stable"), 0
+    while at < len(order):
+        width = widths[order[at]]
+        now = order[at : at + max(1, _DISTANCES // width**2)]
+        kept[now] = _prune(points, of[now], proposed[now, :width], degree, relax)
+        at += len(now)
+    return kept
+
+
+def _prune(points: np.ndarray, of: np.ndarray, proposed: np.ndarray, degree: int, relax: float) -> np.ndarray:
+    near = points[proposed] - points[of][:, None]
+    to_own = (near**2).sum(axis=2)
+    among = to_own[:, :, None] + to_own[:, None] - 2 * near @ near.transpose(0, 2, 1)
     to_own[(proposed < 0) | (proposed == of[:, None])] = np.inf
     kept, rows = np.full((len(of), degree), -1), np.arange(len(of))
     open_to = to_own.copy()
@@ -85,14 +101,13 @@ def robust_prune(distances: np.ndarray, of: np.ndarray, proposed: np.ndarray, de
         some = np.isfinite(open_to[rows, pick])
         if not some.any():
             break
-        picked = proposed[rows, pick]
-        kept[some, i] = picked[some]
-        open_to[relax**2 * distances[picked[:, None], proposed] <= to_own] = np.inf
+        kept[some, i] = proposed[rows, pick][some]
+        open_to[relax**2 * among[rows, pick] <= to_own] = np.inf
         open_to[rows, pick] = np.inf
     return kept
 
 
-def _add_reverse(distances: np.ndarray, edges: np.ndarray, sources: np.ndarray, relax: float) -> None:
+def _add_reverse(points: np.ndarray, edges: np.ndarray, sources: np.ndarray, relax: float) -> None:
     """Let the neighbours of ``sources`` point back, pruning those that then have too many."""
     degree = edges.shape[1]
     made = edges[sources]
@@ -109,15 +124,13 @@ def _add_reverse(distances: np.ndarray, edges: np.ndarray, sources: np.ndarray,
     both = np.take_along_axis(both, np.argsort(both < 0, axis=1, kind="stable"), axis=1)
     full = (both >= 0).sum(axis=1) > degree
     edges[to[~full]] = both[~full, :degree]
-    edges[to[full]] = robust_prune(distances, to[full], both[full], degree, relax)
+    edges[to[full]] = robust_prune(points, to[full], both[full], degree, relax)
 
 
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM, relax: float = RELAX) -> tuple[np.ndarray, int]:
     """The neighbours of each point, filled up with -1, and the node searches start from."""
     n = len(points)
     random = np.random.default_rng(n)
-    norms = (points**2).sum(axis=1)
-    distances = np.maximum(norms[:, None] + norms - 2 * points @ points.T, 0)
     start = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
     edges = np.full((n, degree), -1)
     edges[:, : degree // 4] = random.integers(0, n, (n, degree // 4))
@@ -127,8 +140,8 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
         for at in range(0, n, _TOGETHER):
             now = order[at : at + _TOGETHER]
             proposed, _ = beam_search(points, edges, start, points[now], beam)
-            edges[now] = robust_prune(distances, now, np.concatenate([proposed, edges[now]], axis=1), degree, factor)
-            _add_reverse(distances, edges, now, factor)
+            edges[now] = robust_prune(points, now, np.concatenate([proposed, edges[now]], axis=1), degree, factor)
+            _add_reverse(points, edges, now, factor)
     return edges, start
 
 
