@@ -198,3 +198,23 @@ def test_page_rank_and_ties_of_no_edges(spark):
     none = spark.createDataFrame([], "src string, dst string")
     assert g.page_rank(none).count() == 0
     assert g.circle_ties(none).count() == 0
+
+
+def rows_joined(monkeypatch, run):
+    """How many rows the two-hop joins of ``run`` give in all."""
+    join, sizes = g.two_hop_join, []
+
+    def counted(*args, **kwargs):
+        rows = join(*args, **kwargs)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(g, "two_hop_join", counted)
+    return run(), sum(sizes)
+
+
+def test_exact_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch):
+    e = edges(spark, [(f"f{i}", "hub") for i in range(300)] + [("hub", f"t{i}") for i in range(300)] + [("f0", "t0"), ("t0", "t1"), ("t0", "new")])
+    got, rows = rows_joined(monkeypatch, lambda: {r.person: (r.walks, r.reach) for r in g.fof_reach(e).collect()})
+    assert got == {"f0": (302, 301), "hub": (2, 2)} | {f"f{i}": (300, 300) for i in range(1, 300)}
+    assert rows < 1000  # 90,000 walks lead through the hub
