@@ -203,15 +203,16 @@ def fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> D
 def approx_fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", log_registers: int = 14, **skew) -> DataFrame:
     """Per person with a walk: distinct friends of friends, estimated.
 
-    One sketch per person is built inside each task and merged, so (person,
-    fof) pairs are never shuffled or deduplicated for large reaches. Names
-    are hashed first, which counts an empty name too. The estimate's
-    relative error is about 1 / sqrt(2^log_registers), and small reaches
-    are exact but for hash collisions.
+    Everyone's list of friends becomes one sketch, and a person's sketch is
+    the union of their friends' sketches. So a walk is never a row, however
+    many lead through a hub. Names are hashed first, which counts an empty
+    name too. The estimate's relative error is about 1 / sqrt(2^log_registers),
+    and small reaches are exact but for hash collisions.
     """
     m = materialize(edge_multiplicity(edges, src, dst), "edges")
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("fof"), log_registers))
-    return two_hop_join(m, m, **skew).groupBy("person").agg(sketch.cast("double").alias("reach"))
+    sketches = materialize(m.groupBy("src").agg(F.hll_sketch_agg(F.xxhash64("dst"), log_registers).alias("dst"), F.lit(1).alias("c")), "sketches")
+    return two_hop_join(m, sketches, **skew).groupBy("person").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("fof")).cast("double").alias("reach"))
 
 
 def hop_distances(

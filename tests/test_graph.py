@@ -218,3 +218,10 @@ def test_exact_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch):
     got, rows = rows_joined(monkeypatch, lambda: {r.person: (r.walks, r.reach) for r in g.fof_reach(e).collect()})
     assert got == {"f0": (302, 301), "hub": (2, 2)} | {f"f{i}": (300, 300) for i in range(1, 300)}
     assert rows < 1000  # 90,000 walks lead through the hub
+
+
+def test_estimated_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch):
+    e = edges(spark, [(f"f{i}", "hub") for i in range(300)] + [("hub", f"t{i}") for i in range(300)])
+    got, rows = rows_joined(monkeypatch, lambda: [r.reach for r in g.approx_fof_reach(e).collect()])
+    assert len(got) == 300 and all(abs(reach - 300) <= 15 for reach in got)
+    assert rows < 1000
