@@ -225,3 +225,22 @@ def test_estimated_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch)
     got, rows = rows_joined(monkeypatch, lambda: [r.reach for r in g.approx_fof_reach(e).collect()])
     assert len(got) == 300 and all(abs(reach - 300) <= 15 for reach in got)
     assert rows < 1000
+
+
+def planned(monkeypatch, run):
+    """The plans of all tables that ``run`` stores, by name."""
+    store, plans = g.materialize, []
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, name)
+
+    monkeypatch.setattr(g, "materialize", noted)
+    run()
+    return plans
+
+
+def test_ranks_are_not_broadcast_in_every_round(spark, monkeypatch):
+    e = edges(spark, [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")])
+    rounds = [plan for name, plan in planned(monkeypatch, lambda: g.page_rank(e).collect()) if name == "ranks"]
+    assert rounds and not any("BroadcastHashJoin" in plan for plan in rounds)
