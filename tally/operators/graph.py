@@ -276,15 +276,18 @@ def circle_ties(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     with the fewest neighbours: seen from there, no node has more than about
     sqrt(2 · edges) neighbours to pair up, however large a hub it is.
     """
-    e = _edges(edges, src, dst).where("src <> dst").distinct()
+    e = _edges(edges, src, dst).where("src <> dst")
     first = F.col("src") < F.col("dst")
     pairs = e.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
         F.bit_or(F.when(first, _FORTH).otherwise(_BACK)).alias("links")
     )
     pairs = materialize(pairs, "linked-pairs")
     size = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
-    sized = spread_join(pairs, size.select(F.col("node").alias("a"), F.col("size").alias("size_a")), ["a"])
-    sized = spread_join(sized, size.select(F.col("node").alias("b"), F.col("size").alias("size_b")), ["b"], tell_apart=["a"])
+    # Joined like edges, so that only a hub's size is copied to several tasks.
+    size = materialize(size.select(F.col("node").alias("src"), F.col("size").alias("dst"), F.lit(1).alias("c")), "neighbor-counts")
+    sized = materialize(two_hop_join(pairs.select(F.struct("b", "links").alias("src"), F.col("a").alias("dst"), F.lit(1).alias("c")), size).select(
+        F.struct(F.col("mid").alias("a"), F.col("fof").alias("size_a"), "person.links").alias("src"), F.col("person.b").alias("dst"), F.lit(1).alias("c")), "sized-pairs")
+    sized = two_hop_join(sized, size).select("person.*", F.col("mid").alias("b"), F.col("fof").alias("size_b"))
     a_is_low = F.col("size_a") <= F.col("size_b")  # a sorts before b, which settles equal sizes
     ranked = materialize(sized.select(
         F.when(a_is_low, F.col("a")).otherwise(F.col("b")).alias("low"),
@@ -310,7 +313,9 @@ def circle_ties(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
         ties("person", has("c1", _BACK), has("links", _FORTH), F.col("c2")),
         ties("fof", has("c2", _BACK), has("links", _BACK), F.col("c1")),
     ))).groupBy("person").agg(F.sum("ties").alias("ties"))
-    friends = e.groupBy(F.col("src").alias("person")).agg(F.count(F.lit(1)).alias("friends"))
+    ends = F.array(F.struct(F.col("a").alias("person"), has("links", _FORTH).alias("follows")),
+                   F.struct(F.col("b").alias("person"), has("links", _BACK).alias("follows")))
+    friends = pairs.select(F.inline(ends)).where("follows").groupBy("person").agg(F.count(F.lit(1)).alias("friends"))
     return friends.join(found, "person", "left").select(
         "person", "friends", F.coalesce("ties", F.lit(0)).cast("bigint").alias("ties")
     )

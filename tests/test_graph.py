@@ -240,6 +240,12 @@ def planned(monkeypatch, run):
     return plans
 
 
+def test_neighbor_counts_are_not_copied_for_every_node(spark, monkeypatch):
+    e = edges(spark, [("A", "B"), ("B", "C"), ("A", "C")])
+    plans = planned(monkeypatch, lambda: g.circle_ties(e).collect())
+    assert not any("sequence(0, 31" in plan or "[0,1,2,3" in plan for _, plan in plans)
+
+
 def test_ranks_are_not_broadcast_in_every_round(spark, monkeypatch):
     e = edges(spark, [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")])
     rounds = [plan for name, plan in planned(monkeypatch, lambda: g.page_rank(e).collect()) if name == "ranks"]
