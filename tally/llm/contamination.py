@@ -18,11 +18,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.histograms import spread_join
 from tally.session import materialize
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # all ASCII but digits and letters
-BROADCAST_RUNS = 1 << 20  # of 12 bytes each; more are joined in parts
+BROADCAST_RUNS = 1 << 20  # texts with runs of shared words that a broadcast may name, at 8 bytes each
 
 
 def _words(text: Column) -> Column:
@@ -104,10 +103,11 @@ def contamination(
     hits = materialize(hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "length")).alias("runs")), "hits")
 
     # The windows of the texts with hits, each compared with whole windows of items.
+    # Only their hashes are broadcast: lists of places take little room in a file, but much in the driver.
     near = docs.select(key.alias("key"), text.alias("text"))
-    runs = hits.agg(F.sum(F.size("runs") + 4)).first()[0] or 0
-    near = near.join(F.broadcast(hits), "key") if runs <= BROADCAST_RUNS else spread_join(near, hits, ["key"])
-    near = near.dropDuplicates(["key"])
+    if hits.count() <= BROADCAST_RUNS:
+        near = near.withColumn("h", F.xxhash64("key")).join(F.broadcast(hits.select(F.xxhash64("key").alias("h"))), "h", "left_semi")
+    near = near.select("key", "text").dropDuplicates(["key"]).join(hits.hint("merge"), "key")
     near = near.select("key", "runs", _words(F.col("text")).alias("words"))
     cut = F.flatten(F.transform("runs", lambda r: F.transform(F.sequence(r["first"], r["last"]), lambda i: F.struct(
         i.alias("first"), r["length"].alias("length"), F.array_join(F.slice("words", i + 1, r["length"]), " ").alias("window")))))
@@ -120,10 +120,10 @@ def contamination(
     # Texts that share the same windows share their list of items.
     lists = found.groupBy("shared").agg(F.any_value("windows").alias("windows")).select("shared", F.explode("windows").alias("mark"))
     lists = lists.join(windows.select(mark.alias("mark"), "item"), "mark").groupBy("shared").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    results = materialize(found.join(lists, "shared").select("key", _covered(F.col("spans")).alias("n_hit"), "spans", "items"), "contaminated-texts")
+    results = materialize(found.hint("merge").join(lists, "shared").select("key", _covered(F.col("spans")).alias("n_hit"), "spans", "items"), "contaminated-texts")
 
     rows = docs.select(F.col(id_col).alias("doc_id"), key.alias("key"), F.size(F.array_remove(F.split(text, BETWEEN_WORDS), "")).cast("bigint").alias("n_words"))
-    return rows.join(results, "key", "left").select(
+    return rows.join(results.hint("merge"), "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("spans", F.array().cast("array<struct<first:int,length:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -62,3 +62,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "one")], "item_id bigint, text string")
     assert contamination.contamination(docs.limit(0), items).count() == 0
     assert [tuple(r) for r in contamination.contamination(docs, items.limit(0)).collect()] == [(1, 2, 0, [], [])]
+
+
+def test_lists_of_places_are_not_broadcast(spark):
+    words = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, words), (2, "other words"), (3, words)], "doc_id long, text string")
+    found = contamination.contamination(docs, spark.createDataFrame([("a", words)], "item_id string, text string"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {1: 12, 2: 0, 3: 12}
