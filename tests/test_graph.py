@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict, deque
 
+import pytest
+
 from tally.operators import graph as g
 
 
@@ -250,3 +252,18 @@ def test_ranks_are_not_broadcast_in_every_round(spark, monkeypatch):
     e = edges(spark, [("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")])
     rounds = [plan for name, plan in planned(monkeypatch, lambda: g.page_rank(e).collect()) if name == "ranks"]
     assert rounds and not any("BroadcastHashJoin" in plan for plan in rounds)
+
+
+@pytest.mark.parametrize("unknown_only", [False, True])
+def test_walks_through_a_hub_are_counted_without_being_shuffled(spark, unknown_only):
+    # Made up: everyone follows the hub, which follows everyone; some also know each other.
+    names = ["", *[f"p{i}" for i in range(60)]]
+    edges = [e for n in names for e in ((n, "hub"), ("hub", n))] + [(names[i], names[i * 7 % 61]) for i in range(61)] * 2
+    df = spark.createDataFrame(edges, "src string, dst string")
+    want = Counter((a, d) for a, b in edges for c, d in edges if b == c)
+    if unknown_only:
+        want = {pair: n for pair, n in want.items() if pair[0] != pair[1] and pair not in set(edges)}
+    counts = g.fof_walk_counts(df, unknown_only=unknown_only, cell_walks=500)
+    assert {(r.person, r.fof): r.walks for r in counts.collect()} == want
+    # The cells' tasks finish the counts: no exchange by person and friend of friend.
+    assert "hashpartitioning(person" not in counts._jdf.queryExecution().executedPlan().toString()
