@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tally.operators import groups
 from tally.plans.graph import run_follow_communities
+from tally.session import checkpoint_dir
 
 EDGE = "src string, dst string"
 
@@ -96,6 +99,25 @@ def test_core_numbers_equal_peeling(spark):
     assert groups.core_numbers(spark.createDataFrame([], EDGE)).count() == 0
 
 
+@pytest.mark.parametrize("few_nodes", [0, 12])
+def test_core_numbers_do_not_depend_on_when_few_nodes_change(spark, few_nodes):
+    rng = random.Random(5)
+    edges = [(f"n{int(50 * rng.random() ** 2)}", f"n{rng.randrange(50)}") for _ in range(200)] + [(f"c{i}", f"c{i + 1}") for i in range(8)]
+    assert {tuple(r) for r in groups.core_numbers(spark.createDataFrame(edges, EDGE), few_nodes=few_nodes).collect()} == peeled(edges)
+
+
+def test_core_number_rounds_write_only_what_changes(spark):
+    def tables():
+        return {path for path in Path(checkpoint_dir(spark).removeprefix("file:")).iterdir() if path.name.startswith("tally-")}
+
+    ring, chain = [(f"r{i}", f"r{(i + 1) % 3000}") for i in range(3000)], [(f"c{i}", f"c{i + 1}") for i in range(24)]
+    before = tables()
+    cores = {r.node: r.core for r in groups.core_numbers(spark.createDataFrame(ring + chain, EDGE)).collect()}
+    assert set(cores.values()) == {1, 2} and cores["c12"] == 1
+    # A chain settles from its ends, one node a round; the ring is not written again each time.
+    assert sum(pq.read_table(path).num_rows for path in tables() - before) < 10 * len(cores)
+
+
 def test_components_name_the_smallest_node(spark):
     chain = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 70), (8, 8)]
     got = dict(tuple(r) for r in groups.connected_components(spark.createDataFrame(chain, "a int, b int")).collect())
