@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.session import materialize
 
+BLOCK = 4096  # positions of a document that are looked at together
+
+
+def _neighbours(places: DataFrame) -> DataFrame:
+    """(doc, pos, first, rest): the ids at neighbouring positions of (doc, pos, id).
+
+    A block of positions is one group, so a long document is spread over many
+    tasks; the first place of a block is also the last of the block before.
+    """
+    block = F.floor(F.col("pos") / BLOCK)
+    blocks = F.when(F.col("pos") % BLOCK == 0, F.array(block - 1, block)).otherwise(F.array(block))
+    along = Window.partitionBy("doc", "block").orderBy("pos")
+    both = places.withColumn("block", F.explode(blocks)).select(
+        "doc", "pos", F.col("id").alias("first"), F.lead("id").over(along).alias("rest"), F.lead("pos").over(along).alias("next"),
+        "block")
+    # The copy from the next block has no place after it in this one.
+    return both.where("next = pos + 1").select("doc", "pos", "first", "rest")
+
 
 def shared_phrases(words: DataFrame, min_docs: int) -> DataFrame:
     """(phrase, words, docs, n): adjacent words that at least ``min_docs`` documents hold.
@@ -19,26 +37,25 @@ def shared_phrases(words: DataFrame, min_docs: int) -> DataFrame:
     Phrases grow by one word per round: two frequent phrases at neighbouring
     positions overlap in all but one word each and form the next longer one. So
     only places where frequent phrases stand are looked at again, and the
-    rounds are as many as the longest phrase has words. Places are joined by
-    document and position, which spreads a long document over all tasks.
+    rounds are as many as the longest phrase has words. Frequent phrases are few
+    and get numbers, which stand for them at their places.
     """
 
-    def frequent(places: DataFrame, keep: list[str]) -> DataFrame:
-        per_doc = places.groupBy("id", *keep, "doc").agg(F.count(F.lit(1)).alias("n"))
-        return per_doc.groupBy("id", *keep).agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n")).where(F.col("docs") >= min_docs)
+    def frequent(places: DataFrame, key: list[str]) -> DataFrame:
+        per_doc = places.groupBy(*key, "doc").agg(F.count(F.lit(1)).alias("n"))
+        return per_doc.groupBy(*key).agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n")).where(F.col("docs") >= min_docs)
 
-    places = materialize(words.select("doc", "pos", F.md5("word").alias("id"), "word"), "phrase-places")
-    found = materialize(frequent(places, ["word"]).select("id", F.col("word").alias("phrase"), F.col("word").alias("last"), "docs", "n"), "phrases")
+    number = F.monotonically_increasing_id().alias("id")
+    places, key = materialize(words.select("doc", "pos", "word"), "phrase-places"), ["word"]
+    found = materialize(frequent(places, key).select(number, "word", F.col("word").alias("phrase"), F.col("word").alias("last"), "docs", "n"), "phrases")
     length, out = 1, None
     while not found.isEmpty():
-        here = places.select("doc", "pos", "id").join(found.select("id"), "id", "left_semi")
-        after = here.select("doc", (F.col("pos") - 1).alias("pos"), F.col("id").alias("rest"))
-        both = here.withColumnRenamed("id", "first").join(after, ["doc", "pos"])
-        places = materialize(both.select("doc", "pos", F.md5(F.concat("first", "rest")).alias("id"), "first", "rest"), "phrase-places")
+        here = places.join(found.select("id", *key), key).select("doc", "pos", "id")
+        places, key = materialize(_neighbours(here), "phrase-places"), ["first", "rest"]
         begin = found.select(F.col("id").alias("first"), F.col("phrase").alias("begin"))
         end = found.select(F.col("id").alias("rest"), F.col("last").alias("last"))
-        longer = frequent(places, ["first", "rest"]).join(begin, "first").join(end, "rest")
-        longer = materialize(longer.select("id", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "docs", "n", "first", "rest"), "phrases")
+        longer = frequent(places, key).join(begin, "first").join(end, "rest")
+        longer = materialize(longer.select(number, F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "docs", "n", *key), "phrases")
         if length > 1:
             parts = longer.select(F.explode(F.array("first", "rest")).alias("id"), "docs")
             whole = found.join(parts, ["id", "docs"], "left_anti").select("phrase", F.lit(length).alias("words"), "docs", "n")

@@ -106,8 +106,11 @@ def recurring_phrases(lines: DataFrame, share: int = 10) -> DataFrame:
     ``lines`` has (line_id, doc, line_no, text); phrases go on across line ends,
     and documents without words count as documents.
     """
-    docs = lines.select("doc").distinct().count()
-    return shared_phrases(doc_word_stream(lines), max(2, -(-docs // share)))
+    names = lines.select("doc").distinct()
+    numbers = materialize(names.select("doc", F.monotonically_increasing_id().alias("number")), "doc-numbers")
+    # A number per word takes less room than a document's name.
+    numbered = lines.join(numbers, "doc").drop("doc").withColumnRenamed("number", "doc")
+    return shared_phrases(doc_word_stream(numbered), max(2, -(-numbers.count() // share)))
 
 
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from tally.operators import phrases
 from tally.operators.phrases import shared_phrases
 from tally.operators.similar_sets import near_equal_sets
 
@@ -39,7 +40,7 @@ def test_a_share_must_be_below_one(spark):
         near_equal_sets(spark.createDataFrame([], "name string, x double"), "name", "x", (1, 1))
 
 
-def test_phrases_are_as_long_as_documents_share_them(spark):
+def test_phrases_are_as_long_as_documents_share_them(spark, monkeypatch):
     rng = random.Random(6)
     passage = "these eight words stand in several of them"
     docs = [" ".join(rng.choice("abcd") for _ in range(25)) + (f" {passage} " if i % 3 == 0 else " ") + "x x x" for i in range(12)]
@@ -58,4 +59,7 @@ def test_phrases_are_as_long_as_documents_share_them(spark):
     got = [tuple(r) for r in shared_phrases(words, 4).collect()]
     assert len(got) == len(want) and set(got) == want
     assert any(passage in r[0] for r in got)
+    with monkeypatch.context() as small:  # phrases that go on from one block of positions to the next
+        small.setattr(phrases, "BLOCK", 3)
+        assert {tuple(r) for r in shared_phrases(words, 4).collect()} == want
     assert shared_phrases(words.limit(0), 2).count() == 0
