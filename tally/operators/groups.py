follow_core_numbers: read the links once a round and drop settled ones

Symptom: follow_core_numbers read all links of the graph twice in each of its 36 rounds, though most rounds change a few nodes.
Evidence: Over 2,000,000 follow lines it read 330.8 million rows; over 200,000 lines 29.5 million.
Fix: Each pair of neighbours is stored once. The links of nodes looked at in a round are kept and tell who looks again, which saves the second pass; every fourth round, links that can't change a result any more are dropped.
Effect: at 1 GB of input CPU 2271 -> 2140 s, shuffle 8.51 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 29.22 -> 7.74 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 12340 -> 11630 s, shuffle 70.81 -> 68.22 GB, spill 0.71 -> 0.53 GB, read 175.51 -> 46.53 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1678 -> 1711 MB; with hot keys, at 1 GB of input CPU 2059 -> 2059 s, shuffle 8.51 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 29.22 -> 7.74 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -8,7 +8,9 @@ are joined one by one, and counted as a stream of small rows or added up in part
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.session import materialize
@@ -149,14 +151,29 @@ def communities(edges: DataFrame, src: str = "src", dst: str = "dst", min_gain:
 
 
 FEW_NODES = 300_000  # that changed in a round, from which only their neighbours are looked at
+DROP_EVERY = 4  # rounds, after which links that can change nothing more are dropped
 
 
-def _standing(near: DataFrame) -> DataFrame:
-    """(id, core) from the neighbours' values (id, at): the largest k that k neighbours reach."""
-    counts = near.groupBy("id", "at").agg(F.count(F.lit(1)).alias("n"))
+def _standing(near: DataFrame, *keep: str) -> DataFrame:
+    """(id, keep…, core, links) from the neighbours' values (id, keep…, at): the largest k that k neighbours reach, and all their number."""
+    counts = near.groupBy("id", *keep, "at").agg(F.count(F.lit(1)).alias("n"))
     down = Window.partitionBy("id").orderBy(F.col("at").desc())
     # Of the neighbours at ``at`` or above, as many as ``at`` count at most.
-    return counts.withColumn("k", F.least("at", F.sum("n").over(down))).groupBy("id").agg(F.max("k").alias("core"))
+    return counts.withColumn("k", F.least("at", F.sum("n").over(down))).groupBy("id", *keep).agg(F.max("k").alias("core"), F.sum("n").alias("links"))
+
+
+def _from_both(pairs: DataFrame, **values: tuple[str, str]) -> DataFrame:
+    """(id, b, values…): pairs of neighbours (a, b), each seen from both of its ends. A value names the columns of b and of a that hold it."""
+    def seen(a: str, b: str, side: int) -> Column:
+        return F.struct(F.col(a).alias("id"), F.col(b).alias("b"), *[F.col(columns[side]).alias(name) for name, columns in values.items()])
+
+    return pairs.select(F.inline(F.array(seen("a", "b", 0), seen("b", "a", 1))))
+
+
+def _updated(rows: DataFrame, node: str, value: str, falls: DataFrame) -> DataFrame:
+    """``rows`` with the ``value`` that ``node`` has after ``falls`` (id, core)."""
+    now = falls.select(F.col("id").alias(node), F.col("core").alias("now"))
+    return rows.join(now, node, "left").withColumn(value, F.coalesce("now", value)).drop("now")
 
 
 def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", few_nodes: int = FEW_NODES) -> DataFrame:
@@ -176,45 +193,73 @@ def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", few_nodes
     names = materialize(_nodes(edges, src, dst).select("node", F.monotonically_increasing_id().alias("id")), "node-ids")
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src <> dst").distinct()
     pairs = pairs.join(names.toDF("src", "a"), "src").join(names.toDF("dst", "b"), "dst")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = materialize(pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))), "neighbors")
-    sizes = materialize(links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("neighbors")), "neighbor-counts")
+    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "neighbors")
+    sizes = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbors")), "neighbor-counts")
 
     cores, changed = sizes.select("id", F.col("neighbors").alias("core")), None
     while changed is None or changed > few_nodes:
-        near = links.join(cores.select(F.col("id").alias("b"), F.col("core").alias("at")), "b").select(F.col("a").alias("id"), "at")
+        near = _from_both(pairs).join(cores.select(F.col("id").alias("b"), F.col("core").alias("at")), "b").select("id", "at")
         # Dealt by node first, the rows need no further shuffle.
-        reach = _standing(near.repartition("id")).join(cores.withColumnRenamed("core", "was"), "id")
-        cores = materialize(reach.select("id", "was", F.least("core", "was").alias("core")), "cores")
+        reach = _standing(near.repartition("id")).join(cores.select("id", F.col("core").alias("was")), "id")
+        cores = materialize(reach.select("id", "was", F.least("core", "was").alias("core"), "links"), "cores")
         changed = cores.where("core < was").count()
-        cores, moved = cores.select("id", "core"), cores.where("core < was")
 
     if changed:
-        moved = _settle_cores(links, cores, materialize(moved, "moved-cores"))
-        cores = cores.join(moved.select("id", F.col("core").alias("now")), "id", "left").select("id", F.coalesce("now", "core").alias("core"))
+        cores = _settle_cores(pairs, cores.select("id", F.col("was").alias("core")), cores.where("core < was"), few_nodes)
     none = F.lit(0).cast("bigint")
-    return names.join(sizes.join(cores, "id"), "id", "left").select(
+    return names.join(sizes.join(cores.select("id", "core"), "id"), "id", "left").select(
         "node", F.coalesce("neighbors", none).alias("neighbors"), F.coalesce("core", none).alias("core"))
 
 
-def _settle_cores(links: DataFrame, cores: DataFrame, moved: DataFrame) -> DataFrame:
-    """(id, was, core) of all nodes that changed from ``moved`` on, the nodes of the last round, until none does.
+def _settle_cores(pairs: DataFrame, cores: DataFrame, fell: DataFrame, few_nodes: int) -> DataFrame:
+    """(id, core) of all nodes, from ``cores`` and the nodes that ``fell`` from there (id, was, core, links) on, until none does.
+
+    The links of the nodes looked at in a round are stored. They also tell who
+    counted on the nodes that fell, so each round reads the other links once.
 
-    The links are stored once with where both ends stand. Nodes that have changed
-    since are a small table that every task gets, so the links are not shuffled.
+    No node falls below the lowest value that one fell to in the last round, so
+    nodes at that value are settled. Every few rounds, links among settled nodes
+    and all links of lower ones are dropped.
     """
-    ends = links.join(cores.toDF("b", "at"), "b").join(cores.toDF("a", "own"), "a")
-    ends = materialize(ends.select("a", "b", "own", "at"), "standing-neighbors")
+    def sent(rows: DataFrame, count: int) -> DataFrame:
+        """Few rows are sent to those they are joined with, which then need no shuffle."""
+        return F.broadcast(rows) if count <= few_nodes else rows
+
+    ends = pairs.join(cores.toDF("a", "own"), "a").join(cores.toDF("b", "at"), "b")
+    ends = materialize(ends.select("a", "own", "b", "at"), "standing-neighbors")
+    near = _from_both(ends, at=("at", "own"))
+    falls, changed = [fell], 0  # since these links were stored
+    rounds, settled = 0, 1
     while True:
-        own = F.broadcast(moved.select(F.col("id").alias("a"), F.col("core").alias("own_now")))
-        at = F.broadcast(moved.select(F.col("id").alias("b"), F.col("core").alias("at_now"), "was"))
-        # A node changes only if a neighbour fell from its own level or above to below it.
-        lost = ends.join(at.where("at_now < was"), "b").join(own, "a", "left").withColumn("own", F.coalesce("own_now", "own"))
-        lost = materialize(lost.where("was >= own AND own > at_now").select("a", "own").distinct(), "lost-neighbors")
-        if lost.isEmpty():
-            return moved
-        near = ends.select("a", "b", "at").join(lost.select("a"), "a").join(at, "b", "left")
-        near = near.select(F.col("a").alias("id"), F.coalesce("at_now", "at").alias("at"))
-        fell = _standing(near).join(lost.toDF("id", "was"), "id").select("id", "was", F.least("core", "was").alias("core"))
-        both = moved.select("id", F.col("core").alias("was"), "core").unionByName(fell)
-        moved = materialize(both.groupBy("id").agg(F.max("was").alias("was"), F.min("core").alias("core")), "moved-cores")
+        count, low, links = fell.agg(F.count(F.lit(1)), F.min("core"), F.sum("links")).first()
+        if not count:
+            return _updated(cores, "id", "core", _lowest(falls))
+        changed += count
+        # A node looks again only if a neighbour fell from its own value or above to below it.
+        lost = _updated(near.select("id", "b", "at").join(sent(fell, count), "id"), "b", "at", sent(fell, count))
+        lost = lost.where("was >= at AND at > core").select(F.col("b").alias("id"), F.col("at").alias("own")).distinct()
+        if links > few_nodes:  # the nodes can be far fewer
+            lost = materialize(lost, "lost-neighbors")
+            links = lost.count()
+
+        rounds += 1
+        if rounds % DROP_EVERY == 0:
+            now = materialize(_lowest(falls), "falls")
+            if low > settled:
+                ends = _updated(_updated(ends, "a", "own", sent(now, changed)), "b", "at", sent(now, changed))
+                ends = ends.where((F.least("own", "at") >= low) & (F.greatest("own", "at") > low))
+                ends = materialize(ends.select("a", "own", "b", "at"), "standing-neighbors")
+                cores = materialize(_updated(cores, "id", "core", now), "cores")
+                now, changed, settled = fell, count, low
+            falls = [now]
+
+        near = _from_both(ends, at=("at", "own")).join(sent(lost, links), "id")
+        near = materialize(_updated(near, "b", "at", sent(_lowest(falls), changed)), "neighbors-looked-at")
+        fell = _standing(near, "own").where("core < own").select("id", F.col("own").alias("was"), "core", "links")
+        fell = materialize(fell, "falls")
+        falls.append(fell)
+
+
+def _lowest(falls: list[DataFrame]) -> DataFrame:
+    """(id, core) of all nodes that fell, with the last value each fell to."""
+    return reduce(DataFrame.unionByName, [f.select("id", "core") for f in falls]).groupBy("id").agg(F.min("core").alias("core"))

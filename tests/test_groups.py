@@ -118,6 +118,21 @@ def test_core_number_rounds_write_only_what_changes(spark):
     assert sum(pq.read_table(path).num_rows for path in tables() - before) < 10 * len(cores)
 
 
+def test_core_number_rounds_read_links_once_and_drop_settled_ones(spark, monkeypatch):
+    store, read = groups.materialize, []
+
+    def counted(df, name):
+        read.append(sum(pq.read_metadata(file.removeprefix("file:")).num_rows for file in df.inputFiles()))
+        return store(df, name)
+
+    monkeypatch.setattr(groups, "materialize", counted)
+    # A strip settles from its ends, one node a round; the leaves of the star are settled from the first round on.
+    strip = [(f"s{i}", f"s{i + n}") for i in range(60) for n in (1, 2)]
+    edges = strip + [("hub", f"leaf{i}") for i in range(3000)]
+    assert {tuple(r) for r in groups.core_numbers(spark.createDataFrame(edges, EDGE)).collect()} == peeled(edges)
+    assert len(read) > 40 and sum(read) < 20 * len(edges)
+
+
 def test_components_name_the_smallest_node(spark):
     chain = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 70), (8, 8)]
     got = dict(tuple(r) for r in groups.connected_components(spark.createDataFrame(chain, "a int, b int")).collect())
