@@ -115,7 +115,7 @@ def neighbor_lists(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     )
 
 
-def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096) -> DataFrame:
+def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096, second_sizes: DataFrame | None = None) -> DataFrame:
     """Paths (person, mid, fof, c1, c2, walks) joining collapsed edges A→B of
     ``first`` with B→C of ``second`` (both src, dst, c).
 
@@ -123,11 +123,13 @@ def two_hop_join(first: DataFrame, second: DataFrame, side_rows: int = 4096) ->
     its rows on either side. Both sides are dealt into parts of about
     ``side_rows`` rows, and each pair of parts is a key of its own, so no
     task gets more than a bounded piece of a node's paths. The copies this
-    takes are few beside the paths themselves.
+    takes are few beside the paths themselves. ``second_sizes`` (src, rows) has
+    the rows of each src in ``second``, if they were counted before.
     """
     # Rows each node has on either side of the join, in one aggregate.
+    sizes = second.select("src", F.lit(1).alias("rows")) if second_sizes is None else second_sizes
     ends = first.select(F.col("dst").alias("mid"), F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
-        second.select(F.col("src").alias("mid"), F.lit(0).alias("i"), F.lit(1).alias("o"))
+        sizes.select(F.col("src").alias("mid"), F.lit(0).alias("i"), F.col("rows").alias("o"))
     )
     parts = [F.ceil(F.sum(c) / F.lit(side_rows)).cast("int").alias(n) for c, n in (("i", "parts_in"), ("o", "parts_out"))]
     # Stored, so that its size is known when the joins with it are planned.
@@ -258,7 +260,7 @@ def fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> D
     pair up everyone around it, costs little more than its edges.
     """
     m = materialize(edge_multiplicity(edges, src, dst), "edges")
-    sizes = m.groupBy("src").agg(F.count(F.lit(1)).alias("dst"), F.sum("c").alias("c"))
+    sizes = materialize(m.groupBy("src").agg(F.count(F.lit(1)).alias("dst"), F.sum("c").alias("c")), "list-sizes")
     lists = materialize(two_hop_join(m, sizes, **skew).select("person", "mid", F.col("fof").alias("size"), "walks"), "friend-lists")
     longest = materialize(lists.groupBy("person").agg(
         F.max(F.struct("size", "mid")).alias("longest"), F.sum("walks").cast("bigint").alias("walks")), "longest-lists")
@@ -266,7 +268,7 @@ def fof_reach(edges: DataFrame, src: str = "src", dst: str = "dst", **skew) -> D
     others = lists.select("person", "mid").join(longest.select("person", "longest"), "person").where(F.col("mid") != F.col("longest.mid"))
     others = materialize(others.select(
         F.struct("person", F.col("longest.mid").alias("longest")).alias("src"), F.col("mid").alias("dst"), F.lit(1).alias("c")), "other-lists")
-    names = two_hop_join(others, m, **skew).select("person.person", F.col("person.longest").alias("src"), F.col("fof").alias("dst"))
+    names = two_hop_join(others, m, second_sizes=sizes.select("src", F.col("dst").alias("rows")), **skew).select("person.person", F.col("person.longest").alias("src"), F.col("fof").alias("dst"))
     more = names.join(m.select("src", "dst"), ["src", "dst"], "left_anti").distinct().groupBy("person").agg(F.count(F.lit(1)).alias("more"))
     return longest.join(more, "person", "left").select(
         "person", "walks", (F.col("longest.size") + F.coalesce("more", F.lit(0))).cast("bigint").alias("reach"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict, deque
 
+import pyarrow.parquet as pq
 import pytest
 
 from tally.operators import graph as g
@@ -222,6 +223,20 @@ def test_exact_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch):
     assert rows < 1000  # 90,000 walks lead through the hub
 
 
+def test_exact_reach_reads_the_edges_once_to_find_large_nodes(spark, monkeypatch):
+    store, read = g.materialize, []
+
+    def counted(df, name):
+        if name == "large-nodes":
+            read.append(sum(pq.read_metadata(file.removeprefix("file:")).num_rows for file in df.inputFiles()))
+        return store(df, name)
+
+    monkeypatch.setattr(g, "materialize", counted)
+    e = edges(spark, [("q", f"p{i}") for i in range(10)] + [(f"p{i}", f"t{i + j}") for i in range(10) for j in range(100)])
+    assert [tuple(r) for r in g.fof_reach(e).collect()] == [("q", 1000, 109)]
+    assert len(read) == 2 and sum(read) < 1100
+
+
 def test_estimated_reach_makes_no_row_per_walk_through_a_hub(spark, monkeypatch):
     e = edges(spark, [(f"f{i}", "hub") for i in range(300)] + [("hub", f"t{i}") for i in range(300)])
     got, rows = rows_joined(monkeypatch, lambda: [r.reach for r in g.approx_fof_reach(e).collect()])
